@@ -22,7 +22,7 @@ class Interval:
     end: dt.date
 
 
-def _add_months(d: dt.date, months: int) -> dt.date:
+def add_months(d: dt.date, months: int) -> dt.date:
     total = d.year * 12 + (d.month - 1) + months
     y, m = divmod(total, 12)
     day = min(d.day, calendar.monthrange(y, m + 1)[1])
@@ -53,24 +53,24 @@ def time_intervals(as_of: dt.date, train_value: int = 3, train_unit: str = "year
     """
     anchor = as_of.replace(day=1)
     if delay_one_month:
-        anchor = _add_months(anchor, -1)
+        anchor = add_months(anchor, -1)
     n_test = _months(test_value, test_unit)
     n_train = _months(train_value, train_unit)
-    test_start = _add_months(anchor, -n_test)
-    train_start = _add_months(test_start, -n_train)
+    test_start = add_months(anchor, -n_test)
+    train_start = add_months(test_start, -n_train)
     return (Interval(train_start, test_start - dt.timedelta(days=1)),
             Interval(test_start, anchor - dt.timedelta(days=1)))
 
 
 def scan_bounds(train: Interval, test: Interval, max_lag: int = 12) -> Interval:
     """Daily rows a feature table needs: lag warm-up, one change month, one label month."""
-    return Interval(_add_months(train.start, -(max_lag + 1)),
-                    month_end(_add_months(test.end.replace(day=1), 1)))
+    return Interval(add_months(train.start, -(max_lag + 1)),
+                    month_end(add_months(test.end.replace(day=1), 1)))
 
 
 def refresh_window(as_of: dt.date) -> Interval:
     """Default refresh window: first day of last month to the day before the run."""
-    return Interval(_add_months(as_of.replace(day=1), -1), as_of - dt.timedelta(days=1))
+    return Interval(add_months(as_of.replace(day=1), -1), as_of - dt.timedelta(days=1))
 
 
 def forecast_month(d: str | Column) -> Column:
@@ -84,7 +84,7 @@ def month_ends_between(first: dt.date, last: dt.date) -> list[dt.date]:
     out, cur = [], first.replace(day=1)
     while cur <= last:
         out.append(month_end(cur))
-        cur = _add_months(cur, 1)
+        cur = add_months(cur, 1)
     return out
 
 

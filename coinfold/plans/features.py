@@ -43,15 +43,15 @@ def feature_names(lags: Sequence[int] = DEFAULT_LAGS,
 FEATURES = feature_names()
 
 
-def monthly_measures(daily: DataFrame) -> DataFrame:
-    """The 17 monthly measures per asset from a filled daily table."""
-    monthly = resample_mean(daily, KEYS, TIME, DAILY_COLUMNS, "month", TIME)
+def monthly_measures(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The 17 monthly measures per series from a filled daily table."""
+    monthly = resample_mean(daily, keys, TIME, DAILY_COLUMNS, "month", TIME)
     return monthly.select(
-        "asset", TIME, *[c for c in DAILY_COLUMNS if c != "premium_rate"],
+        *keys, TIME, *[c for c in DAILY_COLUMNS if c != "premium_rate"],
         premium_rate("futures_close", "spot_close").alias("premium_rate"),
         (F.col("spot_high") - F.col("spot_low")).alias("spot_high_low_range"),
         (F.col("futures_high") - F.col("futures_low")).alias("futures_high_low_range"),
-    ).select("asset", TIME, *MONTHLY_MEASURES)
+    ).select(*keys, TIME, *MONTHLY_MEASURES)
 
 
 def monthly_feature_table(bars: DataFrame, quotes: DataFrame, as_of: dt.date,
@@ -67,15 +67,18 @@ def monthly_feature_table(bars: DataFrame, quotes: DataFrame, as_of: dt.date,
 
 
 def feature_table_from_daily(daily: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
-                             drop_incomplete: bool = True) -> DataFrame:
-    monthly = monthly_measures(daily)
-    with_changes = add_changes(monthly, KEYS, TIME, MONTHLY_MEASURES)
+                             drop_incomplete: bool = True,
+                             keys: Sequence[str] = KEYS) -> DataFrame:
+    """Monthly measures, changes and lags from a filled daily table (series ``keys``)."""
+    keys = list(keys)
+    monthly = monthly_measures(daily, keys)
+    with_changes = add_changes(monthly, keys, TIME, MONTHLY_MEASURES)
     base = MONTHLY_MEASURES + [f"{m}_change" for m in MONTHLY_MEASURES]
-    table = add_lags(with_changes, KEYS, TIME, base, lags) if lags else with_changes
+    table = add_lags(with_changes, keys, TIME, base, lags) if lags else with_changes
     features = feature_names(lags)
     if drop_incomplete:
         table = table.na.drop("any", subset=features)
-    return table.select("asset", TIME, *features)
+    return table.select(*keys, TIME, *features)
 
 
 def assign_split(df: DataFrame, train: Interval, test: Interval) -> DataFrame:
@@ -87,7 +90,7 @@ def assign_split(df: DataFrame, train: Interval, test: Interval) -> DataFrame:
 
 
 def labelled_rows(table: DataFrame, train: Interval, test: Interval,
-                  target: str = TARGET) -> DataFrame:
+                  target: str = TARGET, keys: Sequence[str] = KEYS) -> DataFrame:
     """Feature rows with next month's target as label, split by time window.
 
     The label is the target of the following calendar month's row; rows
@@ -95,7 +98,8 @@ def labelled_rows(table: DataFrame, train: Interval, test: Interval,
     a row with a later month's label.
     """
     label = f"{target}_next"
-    labelled = next_period_label(table, KEYS, TIME, target, label).where(F.col(label).isNotNull())
+    labelled = next_period_label(table, list(keys), TIME, target, label).where(
+        F.col(label).isNotNull())
     return assign_split(labelled, train, test)
 
 

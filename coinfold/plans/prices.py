@@ -62,7 +62,8 @@ def calendar_spine(bars: DataFrame, as_of: dt.date) -> DataFrame:
     return daily_spine(ends, KEYS, F.lit(start), F.col("_hi"), TIME)
 
 
-def join_and_fill(prices: DataFrame, macro: DataFrame) -> DataFrame:
+def join_and_fill(prices: DataFrame, macro: DataFrame,
+                  keys: list[str] | None = None) -> DataFrame:
     """Attach each day's macro row to each asset's daily prices, then forward fill.
 
     Macro rows on dates without a price row are never used (this is not an
@@ -70,9 +71,10 @@ def join_and_fill(prices: DataFrame, macro: DataFrame) -> DataFrame:
     bound fixed by the calendar, so it is broadcast; the fill is one window
     per asset ordered by date.
     """
+    keys = keys or KEYS
     joined = prices.join(F.broadcast(macro.select(TIME, *MACRO_SERIES)), TIME, "left")
-    filled = forward_fill(joined, KEYS, TIME, DAILY_COLUMNS)
-    return filled.select("asset", TIME, *DAILY_COLUMNS)
+    filled = forward_fill(joined, keys, TIME, DAILY_COLUMNS)
+    return filled.select(*keys, TIME, *DAILY_COLUMNS)
 
 
 def monthly_resample(prices: DataFrame, period: str = "month") -> DataFrame:

@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -58,3 +59,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's output."""
     return os.path.join(checkpoint_root(spark), "coinfold", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Grouped-map and pandas UDF functions refer to this package's modules, so
+    executors need it on their path.  The package is zipped into the shared
+    work folder and registered with ``addPyFile``, which distributes it to
+    every executor, including ones started after an executor loss.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "coinfold"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="coinfold")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
