@@ -29,3 +29,21 @@ def top_k(df: DataFrame, keys: Sequence[str], k: int = 5, score: str = "importan
         df = df.where(F.col(score) >= min_score)
     w = Window.partitionBy(*keys).orderBy(F.col(score).desc(), F.col(name).asc())
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+# Reference SQL (DuckDB) for run importances, used to test them.
+ENSEMBLE_IMPORTANCE_SQL = """
+WITH m AS (SELECT run_id, count(DISTINCT member) AS members FROM model_importances
+           GROUP BY run_id)
+SELECT i.run_id, i.feature, sum(i.importance) / m.members AS importance, m.members
+FROM model_importances i JOIN m USING (run_id)
+GROUP BY i.run_id, i.feature, m.members
+"""
+
+TOP_K_FEATURES_SQL = f"""
+WITH e AS ({ENSEMBLE_IMPORTANCE_SQL}),
+r AS (SELECT run_id, feature, importance,
+             CAST(row_number() OVER (PARTITION BY run_id ORDER BY importance DESC, feature)
+                  AS INTEGER) AS rank FROM e)
+SELECT * FROM r WHERE rank <= 5
+"""

@@ -19,6 +19,7 @@ from coinfold.functions.dates import refresh_window
 from coinfold.operators.timeseries import (add_changes, daily_spine, forward_fill,
                                            resample_mean, running_window, series_window)
 from coinfold.schemas import BAR_FIELDS, MACRO_SERIES, PRICE_COLUMNS
+from coinfold.sources.bars import RESOLVED_BARS_CTE
 from coinfold.sources.macro import daily_macro
 
 KEYS = ["asset"]
@@ -127,3 +128,90 @@ def daily_feature_input(bars: DataFrame, quotes: DataFrame, start: dt.date | Non
 __all__ = ["daily_prices", "calendar_spine", "join_and_fill", "monthly_resample",
            "monthly_premium_spread", "monthly_price_change", "monthly_change_all_measures",
            "daily_feature_input", "series_window", "running_window"]
+
+
+# Reference SQL (DuckDB) for the daily and monthly price queries, used to test them.
+
+_DAILY_CTE = RESOLVED_BARS_CTE + """,
+bounds AS (SELECT asset, min(bar_date) AS lo, max(bar_date) AS hi FROM resolved
+           WHERE market = 'spot' GROUP BY asset),
+spine AS (SELECT asset, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS trade_date
+          FROM bounds),
+daily AS (
+  SELECT s.asset, s.trade_date,
+         sp.open AS spot_open, sp.high AS spot_high, sp.low AS spot_low, sp.close AS spot_close,
+         sp.volume AS spot_volume,
+         fu.open AS futures_open, fu.high AS futures_high, fu.low AS futures_low,
+         fu.close AS futures_close, fu.volume AS futures_volume,
+         CASE WHEN sp.close = 0 THEN NULL ELSE (fu.close - sp.close) / sp.close * 100 END
+           AS premium_rate
+  FROM spine s
+  LEFT JOIN resolved sp ON sp.asset = s.asset AND sp.bar_date = s.trade_date AND sp.market = 'spot'
+  LEFT JOIN resolved fu ON fu.asset = s.asset AND fu.bar_date = s.trade_date
+                       AND fu.market = 'futures')
+"""
+
+DAILY_PRICES_SQL = "WITH " + _DAILY_CTE + "SELECT * FROM daily"
+
+CALENDAR_SPINE_SQL = """
+WITH ends AS (SELECT asset, max(bar_date) AS hi FROM price_bars WHERE market = 'spot'
+              GROUP BY asset)
+SELECT asset, CAST(unnest(generate_series(DATE '2025-02-01', hi, INTERVAL 1 DAY)) AS DATE)
+       AS trade_date
+FROM ends WHERE hi >= DATE '2025-02-01'
+"""
+
+_PRICE_AVGS = ", ".join(f"avg({c}) AS {c}" for c in PRICE_COLUMNS)
+
+
+def _resample_sql(label: str, step: str, start: str) -> str:
+    return "WITH " + _DAILY_CTE + f""",
+period_means AS (SELECT asset, {label} AS trade_date, {_PRICE_AVGS} FROM daily GROUP BY ALL),
+period_bounds AS (SELECT asset, min(trade_date) AS lo, max(trade_date) AS hi
+                  FROM period_means GROUP BY asset),
+periods AS (SELECT asset, unnest(generate_series({start}, hi, INTERVAL {step})) AS p
+            FROM period_bounds),
+period_spine AS (SELECT asset, CAST({label.replace('trade_date', 'p')} AS DATE) AS trade_date
+                 FROM periods)
+SELECT s.asset, s.trade_date, {', '.join(PRICE_COLUMNS)}
+FROM period_spine s LEFT JOIN period_means USING (asset, trade_date)
+"""
+
+
+MONTHLY_RESAMPLE_SQL = _resample_sql("last_day(trade_date)", "1 MONTH",
+                                     "CAST(date_trunc('month', lo) AS DATE)")
+YEARLY_RESAMPLE_SQL = _resample_sql("make_date(year(trade_date), 12, 31)", "1 YEAR", "lo")
+
+MONTHLY_PREMIUM_SPREAD_SQL = f"""
+WITH m AS ({MONTHLY_RESAMPLE_SQL})
+SELECT asset, trade_date,
+       CASE WHEN spot_close = 0 THEN NULL ELSE (futures_close - spot_close) / spot_close * 100 END
+         AS premium_rate,
+       premium_rate AS mean_daily_premium,
+       spot_high - spot_low AS spot_high_low_range,
+       futures_high - futures_low AS futures_high_low_range
+FROM m
+"""
+
+MONTHLY_PRICE_CHANGE_SQL = "WITH " + RESOLVED_BARS_CTE + """,
+spot AS (SELECT asset, last_day(bar_date) AS trade_date, avg(close) AS spot_close
+         FROM resolved WHERE market = 'spot' GROUP BY ALL),
+month_bounds AS (SELECT asset, min(trade_date) AS lo, max(trade_date) AS hi FROM spot
+                 GROUP BY asset),
+months AS (SELECT asset, unnest(generate_series(CAST(date_trunc('month', lo) AS DATE), hi,
+                                                INTERVAL 1 MONTH)) AS p FROM month_bounds),
+month_spine AS (SELECT asset, CAST(last_day(p) AS DATE) AS trade_date FROM months),
+m AS (SELECT s.asset, s.trade_date, spot.spot_close FROM month_spine s LEFT JOIN spot
+      USING (asset, trade_date)),
+f AS (SELECT *, last_value(spot_close IGNORE NULLS) OVER w AS x FROM m
+      WINDOW w AS (PARTITION BY asset ORDER BY trade_date
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+p AS (SELECT *, lag(x) OVER (PARTITION BY asset ORDER BY trade_date) AS prev FROM f)
+SELECT asset, trade_date, spot_close,
+       CASE WHEN x IS NULL OR prev IS NULL THEN 0.0
+            WHEN prev = 0 AND x > 0 THEN 'infinity'::DOUBLE
+            WHEN prev = 0 AND x < 0 THEN '-infinity'::DOUBLE
+            WHEN prev = 0 THEN 0.0
+            ELSE (x / prev - 1) * 100 END AS spot_close_change
+FROM p
+"""

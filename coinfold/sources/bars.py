@@ -58,3 +58,41 @@ def latest_row_per_series(bars: DataFrame) -> DataFrame:
     latest = resolved.groupBy("asset", "market").agg(
         F.max_by(F.struct("bar_date", *BAR_FIELDS), "bar_date").alias("r"))
     return latest.select("asset", "market", "r.*")
+
+
+# Reference SQL (DuckDB) for the bar queries, used to test them.
+RESOLVED_BARS_CTE = """
+d AS (SELECT DISTINCT * FROM price_bars),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, market, bar_date
+                               ORDER BY ingested_at DESC, bar_id DESC) AS rn_last,
+            row_number() OVER (PARTITION BY asset, market, bar_date
+                               ORDER BY ingested_at ASC, bar_id ASC) AS rn_first
+  FROM d),
+versions AS (SELECT asset, market, bar_date, count(DISTINCT bar_id) AS versions
+             FROM d GROUP BY asset, market, bar_date),
+resolved AS (SELECT r.*, v.versions FROM ranked r JOIN versions v USING (asset, market, bar_date)
+             WHERE rn_last = 1)
+"""
+
+LATEST_BAR_VERSION_SQL = "WITH " + RESOLVED_BARS_CTE + """
+SELECT asset, market, bar_date, open, high, low, close, volume, ingested_at, versions
+FROM resolved
+"""
+
+LATEST_ROW_PER_SERIES_SQL = "WITH " + RESOLVED_BARS_CTE + """,
+newest AS (SELECT *, row_number() OVER (PARTITION BY asset, market ORDER BY bar_date DESC) AS k
+           FROM resolved)
+SELECT asset, market, bar_date, open, high, low, close, volume FROM newest WHERE k = 1
+"""
+
+RESTATEMENT_AUDIT_SQL = "WITH " + RESOLVED_BARS_CTE + """,
+firsts AS (SELECT asset, market, bar_date, close AS first_close, ingested_at AS first_ingested_at
+           FROM ranked WHERE rn_first = 1)
+SELECT r.asset, r.market, r.bar_date, r.versions, f.first_close, r.close AS last_close,
+       CASE WHEN f.first_close IS NULL OR f.first_close = 0 OR r.close IS NULL THEN NULL
+            ELSE (r.close / f.first_close - 1) * 100 END AS close_change_pct,
+       f.first_ingested_at, r.ingested_at AS last_ingested_at
+FROM resolved r JOIN firsts f USING (asset, market, bar_date)
+WHERE r.versions >= 2
+"""

@@ -39,3 +39,12 @@ def store_feature_sets(stored: DataFrame, new_sets: DataFrame) -> DataFrame:
     """Store selections under (name, run date); a same-day earlier one is replaced."""
     return upsert(stored.select(*FEATURE_SET_COLUMNS), new_sets.select(*FEATURE_SET_COLUMNS),
                   FEATURE_SET_KEY)
+
+
+# Reference SQL (DuckDB) for the newest feature set per name, used to test it.
+LATEST_FEATURE_SET_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY version_date DESC) AS k
+           FROM feature_sets)
+SELECT name, version_date, x_cols, CAST(len(x_cols) AS INTEGER) AS n_features, y_col, time_col
+FROM r WHERE k = 1
+"""

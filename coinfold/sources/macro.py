@@ -63,3 +63,43 @@ def macro_asof_daily(quotes: DataFrame) -> DataFrame:
     return (filled.groupBy("trade_date")
             .agg(*[F.max(F.when(F.col("series") == s, F.col("value"))).alias(s)
                    for s in MACRO_SERIES]))
+
+
+# Reference SQL (DuckDB) for the macro queries, used to test them.
+_QUOTES_CTE = """
+q AS (SELECT DISTINCT * FROM macro_quotes),
+d AS (SELECT series, CAST(timezone('UTC', quote_time) AS DATE) AS trade_date, value, quote_id
+      FROM q)
+"""
+
+DAILY_MACRO_SQL = "WITH " + _QUOTES_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY series, trade_date ORDER BY quote_id DESC) AS k
+      FROM d),
+p AS (SELECT series, trade_date, value FROM r WHERE k = 1)
+SELECT f.trade_date, f.value AS fed_rate, s.value AS sp500_index, v.value AS vix_index,
+       x.value AS dxy_index
+FROM p f
+LEFT JOIN p s ON s.series = 'sp500_index' AND s.trade_date = f.trade_date
+LEFT JOIN p v ON v.series = 'vix_index' AND v.trade_date = f.trade_date
+LEFT JOIN p x ON x.series = 'dxy_index' AND x.trade_date = f.trade_date
+WHERE f.series = 'fed_rate'
+"""
+
+MACRO_ASOF_DAILY_SQL = "WITH " + _QUOTES_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY series, trade_date ORDER BY quote_id DESC) AS k
+      FROM d WHERE value IS NOT NULL),
+p AS (SELECT series, trade_date, value FROM r WHERE k = 1),
+cal AS (SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))
+                    AS DATE) AS trade_date FROM p),
+fed AS (SELECT * FROM p WHERE series = 'fed_rate'),
+spx AS (SELECT * FROM p WHERE series = 'sp500_index'),
+vix AS (SELECT * FROM p WHERE series = 'vix_index'),
+dxy AS (SELECT * FROM p WHERE series = 'dxy_index'),
+a AS (SELECT cal.trade_date, fed.value AS fed_rate FROM cal
+      ASOF LEFT JOIN fed ON cal.trade_date >= fed.trade_date),
+b AS (SELECT a.*, spx.value AS sp500_index FROM a
+      ASOF LEFT JOIN spx ON a.trade_date >= spx.trade_date),
+c AS (SELECT b.*, vix.value AS vix_index FROM b
+      ASOF LEFT JOIN vix ON b.trade_date >= vix.trade_date)
+SELECT c.*, dxy.value AS dxy_index FROM c ASOF LEFT JOIN dxy ON c.trade_date >= dxy.trade_date
+"""

@@ -121,3 +121,17 @@ def snapshot_documents(assembled: DataFrame, numbering: DataFrame) -> DataFrame:
                             ["asset", "poll_ts"])
     return joined.select("asset", "poll_ts", "local_date", "file_name",
                          F.to_json(doc, {"ignoreNullFields": "false"}).alias("body"))
+
+
+# Reference SQL (DuckDB) for poll file numbering, used to test it.
+SNAPSHOT_FILE_NUMBERING_SQL = """
+WITH p AS (SELECT DISTINCT asset, poll_ts FROM provider_payloads),
+l AS (SELECT asset, poll_ts, CAST(timezone('Asia/Taipei', poll_ts) AS DATE) AS local_date
+      FROM p),
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY asset, local_date ORDER BY poll_ts)
+                     AS INTEGER) AS file_number FROM l)
+SELECT asset, poll_ts, local_date, file_number,
+       strftime(local_date, '%Y%m%d') || '_' || lower(asset) || '_data_'
+         || CAST(file_number AS VARCHAR) || '.json' AS file_name
+FROM n
+"""

@@ -184,3 +184,15 @@ def read_snapshot_json(spark: SparkSession, path: str) -> DataFrame:
                        & F.col("snapshot_time").isNotNull())
             .withColumn("trade_date", F.to_date("snapshot_time"))
             .select(*SCAN_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the file-name based closed-day selection, used to test it.
+CLOSED_DAY_FILTER_SQL = """
+WITH n AS (SELECT DISTINCT doc_id, asset, path, regexp_extract(path, '([^/]*)$', 1) AS name
+           FROM snapshot_files),
+d AS (SELECT doc_id, asset, path,
+             CASE WHEN regexp_matches(name, '^2[0-9]{7}')
+                  THEN CAST(try_strptime(substr(name, 1, 8), '%Y%m%d') AS DATE) END AS file_date
+      FROM n)
+SELECT doc_id, asset, path, file_date FROM d WHERE file_date < DATE '2025-03-31'
+"""
