@@ -110,9 +110,8 @@ def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None =
     ship_package(spark)
     out_dir = out_dir or work_path(spark, "snapshot-ingest")
     table_dir, ckpt = os.path.join(out_dir, "market_daily"), os.path.join(out_dir, "_checkpoint")
-    snaps = (valid_snapshots_stream(table_stream(spark, root, "snapshot_files"))
-             .withWatermark("landed_at", "0 seconds")
-             .dropDuplicates(["doc_id", "landed_at"]))
+    landed = table_stream(spark, root, "snapshot_files").withWatermark("landed_at", "0 seconds")
+    snaps = valid_snapshots_stream(landed).dropDuplicates(["doc_id", "landed_at"])
     limit_us = late_limit_micros("trade_date", grace_hours)
     counted = (snaps.where(F.unix_micros("landed_at") <= limit_us)
                .withColumn("limit_ms", (limit_us / 1000).cast("long"))
