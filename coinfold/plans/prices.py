@@ -20,7 +20,7 @@ from coinfold.operators.timeseries import (add_changes, daily_spine, forward_fil
                                            resample_mean, running_window, series_window)
 from coinfold.schemas import BAR_FIELDS, MACRO_SERIES, PRICE_COLUMNS
 from coinfold.sources.bars import RESOLVED_BARS_CTE
-from coinfold.sources.macro import daily_macro
+from coinfold.sources.macro import DAILY_MACRO_CTE, daily_macro
 
 KEYS = ["asset"]
 TIME = "trade_date"
@@ -215,3 +215,43 @@ SELECT asset, trade_date, spot_close,
             ELSE (x / prev - 1) * 100 END AS spot_close_change
 FROM p
 """
+
+_FILL = ",\n".join(
+    f"last_value({c} IGNORE NULLS) OVER fill_w AS {c}" for c in DAILY_COLUMNS)
+
+JOIN_AND_FILL_SQL = ("WITH " + _DAILY_CTE + ",\n" + DAILY_MACRO_CTE + f""",
+joined AS (SELECT d.*, m.fed_rate, m.sp500_index, m.vix_index, m.dxy_index
+           FROM daily d LEFT JOIN daily_macro m USING (trade_date))
+SELECT asset, trade_date, {_FILL}
+FROM joined
+WINDOW fill_w AS (PARTITION BY asset ORDER BY trade_date
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")
+
+_DAILY_AVGS = ", ".join(f"avg({c}) AS {c}" for c in DAILY_COLUMNS)
+_PADS = ", ".join(f"last_value({c} IGNORE NULLS) OVER pad_w AS {c}" for c in DAILY_COLUMNS)
+_CHANGES = ",\n".join(
+    f"""CASE WHEN {c} IS NULL OR prev_{c} IS NULL THEN 0.0
+            WHEN prev_{c} = 0 AND {c} > 0 THEN 'infinity'::DOUBLE
+            WHEN prev_{c} = 0 AND {c} < 0 THEN '-infinity'::DOUBLE
+            WHEN prev_{c} = 0 THEN 0.0
+            ELSE ({c} / prev_{c} - 1) * 100 END AS {c}_change""" for c in DAILY_COLUMNS)
+_PREVS = ", ".join(f"lag({c}) OVER lag_w AS prev_{c}" for c in DAILY_COLUMNS)
+
+MONTHLY_CHANGE_ALL_MEASURES_SQL = f"""
+WITH filled AS ({JOIN_AND_FILL_SQL}),
+means AS (SELECT asset, last_day(trade_date) AS trade_date, {_DAILY_AVGS} FROM filled GROUP BY ALL),
+mb AS (SELECT asset, min(trade_date) AS lo, max(trade_date) AS hi FROM means GROUP BY asset),
+ms AS (SELECT asset, CAST(last_day(unnest(generate_series(CAST(date_trunc('month', lo) AS DATE),
+                                                         hi, INTERVAL 1 MONTH))) AS DATE)
+              AS trade_date FROM mb),
+spine AS (SELECT s.asset, s.trade_date, {', '.join(DAILY_COLUMNS)}
+          FROM ms s LEFT JOIN means USING (asset, trade_date)),
+padded AS (SELECT asset, trade_date, {_PADS} FROM spine
+           WINDOW pad_w AS (PARTITION BY asset ORDER BY trade_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+withprev AS (SELECT *, {_PREVS} FROM padded
+             WINDOW lag_w AS (PARTITION BY asset ORDER BY trade_date))
+SELECT asset, trade_date, {_CHANGES}
+FROM withprev
+"""

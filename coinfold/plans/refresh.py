@@ -17,8 +17,9 @@ from coinfold.plans.prices import daily_prices
 from coinfold.session import work_path
 from coinfold.sources.macro import daily_macro
 from coinfold.sources.sinks import upsert, write_partitioned_upsert
-from coinfold.sources.snapshots import (classify_documents, daily_market_rollup,
-                                        SCAN_COLUMNS)
+from coinfold.sources.snapshots import (ROLLUP_SELECT_SQL, SCAN_COLUMNS, SNAPSHOT_DOCS_CTE,
+                                        FEAR_GREED_BAND_SQL, classify_documents,
+                                        daily_market_rollup)
 from coinfold.sources.tables import read_table
 
 MARKET_KEY = ["asset", "trade_date"]
@@ -90,3 +91,14 @@ def monthly_data_update(spark: SparkSession, root: str, as_of: dt.date,
     counts = [("market_daily", market.count()), ("price_daily", prices.count()),
               ("macro_daily", macro.count())]
     return spark.createDataFrame(counts, "table string, n_rows long")
+
+
+# Reference SQL (DuckDB) for the market-table refresh at the default run date, used to test it.
+REFRESH_MARKET_METRICS_SQL = "WITH " + SNAPSHOT_DOCS_CTE + f""",
+daily AS ({ROLLUP_SELECT_SQL} FROM docs WHERE reason IS NULL AND file_date < DATE '2025-03-31'
+          GROUP BY asset, trade_date),
+upd AS (SELECT *, {FEAR_GREED_BAND_SQL} AS fear_greed_cls FROM daily)
+SELECT * FROM upd
+UNION ALL
+SELECT m.* FROM market_daily m ANTI JOIN upd USING (asset, trade_date)
+"""

@@ -67,27 +67,30 @@ def macro_asof_daily(quotes: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the macro queries, used to test them.
 _QUOTES_CTE = """
-q AS (SELECT DISTINCT * FROM macro_quotes),
-d AS (SELECT series, CAST(timezone('UTC', quote_time) AS DATE) AS trade_date, value, quote_id
-      FROM q)
+quotes_once AS (SELECT DISTINCT * FROM macro_quotes),
+quotes_dated AS (SELECT series, CAST(timezone('UTC', quote_time) AS DATE) AS trade_date, value,
+                        quote_id FROM quotes_once)
 """
 
-DAILY_MACRO_SQL = "WITH " + _QUOTES_CTE + """,
-r AS (SELECT *, row_number() OVER (PARTITION BY series, trade_date ORDER BY quote_id DESC) AS k
-      FROM d),
-p AS (SELECT series, trade_date, value FROM r WHERE k = 1)
-SELECT f.trade_date, f.value AS fed_rate, s.value AS sp500_index, v.value AS vix_index,
-       x.value AS dxy_index
-FROM p f
-LEFT JOIN p s ON s.series = 'sp500_index' AND s.trade_date = f.trade_date
-LEFT JOIN p v ON v.series = 'vix_index' AND v.trade_date = f.trade_date
-LEFT JOIN p x ON x.series = 'dxy_index' AND x.trade_date = f.trade_date
-WHERE f.series = 'fed_rate'
+DAILY_MACRO_CTE = _QUOTES_CTE + """,
+macro_ranked AS (SELECT *, row_number() OVER (PARTITION BY series, trade_date
+                                              ORDER BY quote_id DESC) AS k FROM quotes_dated),
+macro_day AS (SELECT series, trade_date, value FROM macro_ranked WHERE k = 1),
+daily_macro AS (
+  SELECT f.trade_date, f.value AS fed_rate, s.value AS sp500_index, v.value AS vix_index,
+         x.value AS dxy_index
+  FROM macro_day f
+  LEFT JOIN macro_day s ON s.series = 'sp500_index' AND s.trade_date = f.trade_date
+  LEFT JOIN macro_day v ON v.series = 'vix_index' AND v.trade_date = f.trade_date
+  LEFT JOIN macro_day x ON x.series = 'dxy_index' AND x.trade_date = f.trade_date
+  WHERE f.series = 'fed_rate')
 """
 
+DAILY_MACRO_SQL = "WITH " + DAILY_MACRO_CTE + "SELECT * FROM daily_macro"
+
 MACRO_ASOF_DAILY_SQL = "WITH " + _QUOTES_CTE + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY series, trade_date ORDER BY quote_id DESC) AS k
-      FROM d WHERE value IS NOT NULL),
+      FROM quotes_dated WHERE value IS NOT NULL),
 p AS (SELECT series, trade_date, value FROM r WHERE k = 1),
 cal AS (SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))
                     AS DATE) AS trade_date FROM p),

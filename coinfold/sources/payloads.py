@@ -135,3 +135,56 @@ SELECT asset, poll_ts, local_date, file_number,
          || CAST(file_number AS VARCHAR) || '.json' AS file_name
 FROM n
 """
+
+# Reference SQL (DuckDB) for value extraction and poll assembly, used to test them.
+PAYLOAD_VALUES_CTE = """
+pp AS (SELECT DISTINCT payload_id, asset, poll_ts, source, status, fetched_at, body
+       FROM provider_payloads),
+pj AS (SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END AS doc FROM pp),
+extracted AS (
+  SELECT payload_id, asset, poll_ts, source, fetched_at,
+         TRY_CAST(CASE source
+             WHEN 'funding_rate' THEN json_extract_string(doc, '$[0].fundingRate')
+             WHEN 'open_interest' THEN json_extract_string(doc, '$.openInterest')
+             WHEN 'leverage_ratio' THEN json_extract_string(doc, '$[0].longShortRatio')
+             WHEN 'fear_greed_index' THEN json_extract_string(doc, '$.data[0].value')
+             WHEN 'spot_price' THEN json_extract_string(doc, '$.price')
+             WHEN 'usdt_supply' THEN json_extract_string(doc, '$.market_data.circulating_supply')
+           END AS DOUBLE) AS value,
+         CASE source
+             WHEN 'fear_greed_index' THEN json_extract_string(doc, '$.data[0].value_classification')
+             WHEN 'usdt_supply' THEN upper(json_extract_string(doc, '$.symbol')) END AS label,
+         CASE WHEN source = 'usdt_supply'
+              THEN TRY_CAST(json_extract_string(doc, '$.market_data.market_cap.usd') AS DOUBLE)
+              END AS market_cap
+  FROM pj)
+"""
+
+PAYLOAD_EXTRACT_SQL = "WITH " + PAYLOAD_VALUES_CTE + """
+SELECT payload_id, asset, poll_ts, source, value, label, market_cap FROM extracted
+"""
+
+SNAPSHOT_ASSEMBLY_SQL = "WITH " + PAYLOAD_VALUES_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY asset, poll_ts, source
+                                        ORDER BY fetched_at, payload_id) AS k
+           FROM extracted WHERE value IS NOT NULL),
+firsts AS (SELECT * FROM ranked WHERE k = 1),
+polls AS (SELECT DISTINCT asset, poll_ts FROM provider_payloads)
+SELECT p.asset, p.poll_ts,
+       strftime(timezone('Asia/Taipei', p.poll_ts), '%Y/%m/%d %H:%M:%S') AS snapshot_time,
+       sp.value AS spot_price, fr.value AS funding_rate, oi.value AS open_interest,
+       lr.value AS leverage_ratio, CAST(trunc(fg.value) AS INTEGER) AS fear_greed_value,
+       fg.label AS fear_greed_cls, us.label AS usdt_symbol, us.value AS usdt_supply,
+       us.market_cap AS usdt_market_cap
+FROM polls p
+LEFT JOIN firsts sp ON sp.asset = p.asset AND sp.poll_ts = p.poll_ts AND sp.source = 'spot_price'
+LEFT JOIN firsts fr ON fr.asset = p.asset AND fr.poll_ts = p.poll_ts
+                   AND fr.source = 'funding_rate'
+LEFT JOIN firsts oi ON oi.asset = p.asset AND oi.poll_ts = p.poll_ts
+                   AND oi.source = 'open_interest'
+LEFT JOIN firsts lr ON lr.asset = p.asset AND lr.poll_ts = p.poll_ts
+                   AND lr.source = 'leverage_ratio'
+LEFT JOIN firsts fg ON fg.asset = p.asset AND fg.poll_ts = p.poll_ts
+                   AND fg.source = 'fear_greed_index'
+LEFT JOIN firsts us ON us.asset = p.asset AND us.poll_ts = p.poll_ts AND us.source = 'usdt_supply'
+"""

@@ -196,3 +196,95 @@ d AS (SELECT doc_id, asset, path,
       FROM n)
 SELECT doc_id, asset, path, file_date FROM d WHERE file_date < DATE '2025-03-31'
 """
+
+# Reference SQL (DuckDB) for the snapshot queries, used to test them: DuckDB's own
+# JSON reader classifies and flattens every distinct document.
+SNAPSHOT_DOCS_CTE = r"""
+f AS (SELECT DISTINCT doc_id, asset, path, landed_at, body FROM snapshot_files),
+n AS (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS name FROM f),
+c AS (
+  SELECT doc_id, asset, path, landed_at,
+         CASE WHEN regexp_matches(name, '^[0-9]{8}_[a-z0-9]+_data_[0-9]+\.json$')
+              THEN CAST(try_strptime(substr(name, 1, 8), '%Y%m%d') AS DATE) END AS file_date,
+         CASE WHEN regexp_matches(name, '^[0-9]{8}_[a-z0-9]+_data_[0-9]+\.json$')
+              THEN TRY_CAST(regexp_extract(name, '_data_([0-9]+)\.json$', 1) AS BIGINT)
+              END AS file_number,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM n),
+g AS (
+  SELECT *,
+         CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR'
+               AND regexp_matches(json_extract_string(doc, '$.timestamp'),
+                                  '^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(json_extract_string(doc, '$.timestamp'), '%Y/%m/%d %H:%M:%S')
+              END AS snapshot_time,
+         TRY_CAST(json_extract_string(doc, '$.spot_price') AS DOUBLE) AS sp,
+         TRY_CAST(json_extract_string(doc, '$.open_interest') AS DOUBLE) AS oi,
+         TRY_CAST(json_extract_string(doc, '$.leverage_ratio') AS DOUBLE) AS lr,
+         TRY_CAST(json_extract_string(doc, '$.funding_rate.fundingRate') AS DOUBLE)
+           AS funding_rate,
+         TRY_CAST(json_extract_string(doc, '$.fear_greed_index.value') AS INTEGER)
+           AS fear_greed_value,
+         json_extract_string(doc, '$.fear_greed_index.value_classification') AS fear_greed_cls,
+         TRY_CAST(json_extract_string(doc, '$.usdt_supply.circulating_supply') AS DOUBLE)
+           AS usdt_supply,
+         TRY_CAST(json_extract_string(doc, '$.usdt_supply.market_cap') AS DOUBLE)
+           AS usdt_market_cap
+  FROM c),
+docs AS (
+  SELECT doc_id, asset, path, landed_at, file_date, file_number, snapshot_time,
+         CAST(snapshot_time AS DATE) AS trade_date,
+         CASE WHEN sp <> 0 THEN sp END AS spot_price, funding_rate,
+         CASE WHEN oi <> 0 THEN oi END AS open_interest,
+         CASE WHEN lr <> 0 THEN lr END AS leverage_ratio,
+         fear_greed_value, fear_greed_cls, usdt_supply, usdt_market_cap,
+         CASE WHEN file_date IS NULL OR file_number IS NULL THEN 'name'
+              WHEN NOT is_object THEN 'json'
+              WHEN snapshot_time IS NULL THEN 'timestamp' END AS reason
+  FROM g)
+"""
+
+SNAPSHOT_SCAN_SQL = "WITH " + SNAPSHOT_DOCS_CTE + f"""
+SELECT {', '.join(SCAN_COLUMNS)} FROM docs WHERE reason IS NULL
+"""
+
+SNAPSHOT_QUARANTINE_SQL = "WITH " + SNAPSHOT_DOCS_CTE + """
+SELECT doc_id, asset, path, reason FROM docs WHERE reason IS NOT NULL
+"""
+
+SNAPSHOT_COVERAGE_REPORT_SQL = "WITH " + SNAPSHOT_DOCS_CTE + """
+SELECT asset, file_date, count(*) AS n_files,
+       count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+       count(*) FILTER (WHERE epoch_us(landed_at)
+                              > epoch_us(CAST(file_date AS TIMESTAMP)) + 40 * 3600000000)
+         AS n_late,
+       count(*) FILTER (WHERE reason IS NULL AND spot_price IS NULL) AS n_spot_missing,
+       max(file_number) AS max_file_number
+FROM docs WHERE reason IS NULL OR reason <> 'name'
+GROUP BY asset, file_date
+"""
+
+FEAR_GREED_BAND_SQL = """CASE WHEN fear_greed_value >= 75 THEN 'Extreme Greed'
+            WHEN fear_greed_value >= 55 THEN 'Greed'
+            WHEN fear_greed_value >= 45 THEN 'Neutral'
+            WHEN fear_greed_value >= 25 THEN 'Fear' ELSE 'Extreme Fear' END"""
+
+ROLLUP_SELECT_SQL = f"""
+SELECT asset, trade_date, avg(funding_rate) AS funding_rate, avg(open_interest) AS open_interest,
+       avg(leverage_ratio) AS leverage_ratio, avg(fear_greed_value) AS fear_greed_value,
+       avg(usdt_supply) AS usdt_supply, avg(usdt_market_cap) AS usdt_market_cap
+"""
+
+DAILY_MARKET_ROLLUP_SQL = "WITH " + SNAPSHOT_DOCS_CTE + f""",
+daily AS ({ROLLUP_SELECT_SQL} FROM docs WHERE reason IS NULL GROUP BY asset, trade_date)
+SELECT *, {FEAR_GREED_BAND_SQL} AS fear_greed_cls FROM daily
+"""
+
+LATEST_SNAPSHOT_SQL = "WITH " + SNAPSHOT_DOCS_CTE + f""",
+r AS (SELECT *, row_number() OVER (PARTITION BY asset
+                                   ORDER BY file_date DESC, file_number DESC, doc_id DESC) AS k
+      FROM docs WHERE reason IS NULL)
+SELECT {', '.join(SCAN_COLUMNS)} FROM r WHERE k = 1
+"""
