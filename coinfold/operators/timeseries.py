@@ -56,28 +56,57 @@ def period_end(time_col: str, period: str) -> Column:
     raise ValueError(f"period must be 'month' or 'year', got {period!r}")
 
 
+def fill_gaps(df: DataFrame, keys: Sequence[str], time_col: str, step: str = "day",
+              cols: Sequence[str] | None = None, lo: str | None = None,
+              hi: str | None = None) -> DataFrame:
+    """Add rows (other columns NULL) for every missing day, month or year of each series.
+
+    Each row carries the periods since the previous row of its series
+    (``lag`` over the key partition) and is exploded into them, its own
+    values landing on its own period only.  One pass, no calendar joined
+    back, and the output keeps the key partitioning for later windows.  For
+    days, optional ``lo``/``hi`` columns (constant per series) extend the
+    series to those bounds before its first and after its last row.
+    """
+    bound_cols = [c for c in (lo, hi) if c]
+    cols = [c for c in (cols or df.columns) if c not in (*keys, time_col, *bound_cols)]
+    w = Window.partitionBy(*keys).orderBy(time_col)
+    t, p = F.col(time_col), F.col("_prev")
+    if step == "day":
+        first = F.date_add(p, 1)
+        first = F.coalesce(first, F.least(F.col(lo), t)) if lo else F.coalesce(first, t)
+        last = F.when(F.col("_next").isNull(), F.greatest(F.col(hi), t)).otherwise(t) if hi else t
+        periods = F.sequence(first, last, F.expr("interval 1 day"))
+    elif step == "month":
+        n = F.coalesce(F.months_between(t, p).cast("int"), F.lit(1))
+        periods = F.transform(F.sequence(F.lit(1), n),
+                              lambda k: F.last_day(F.add_months(F.coalesce(p, F.add_months(t, -1)),
+                                                                k)))
+    elif step == "year":
+        first = F.coalesce(F.year(p) + 1, F.year(t))
+        periods = F.transform(F.sequence(first, F.year(t)),
+                              lambda y: F.make_date(y, F.lit(12), F.lit(31)))
+    else:
+        raise ValueError(f"step must be 'day', 'month' or 'year', got {step!r}")
+    prev = df.select(*keys, time_col, *cols, *bound_cols,
+                     F.lag(time_col).over(w).alias("_prev"), F.lead(time_col).over(w).alias("_next"))
+    spread = prev.select(*keys, time_col, *cols, F.explode(periods).alias("_period"))
+    own = F.col("_period") == t
+    return spread.select(*keys, F.col("_period").alias(time_col),
+                         *[F.when(own, F.col(c)).alias(c) for c in cols])
+
+
 def resample_mean(df: DataFrame, keys: Sequence[str], time_col: str, cols: Sequence[str],
                   period: str = "month", out_col: str = "trade_date") -> DataFrame:
     """Mean of every column per key and period, labelled by the period's last day.
 
     Every period from a key's first to its last appears; a period without
-    values (or without rows) has NULL means.
+    values (or without rows) has NULL means.  Grouping by (keys, period)
+    reuses an input already partitioned by the keys.
     """
     labelled = df.select(*keys, period_end(time_col, period).alias(out_col), *cols)
     agg = labelled.groupBy(*keys, out_col).agg(*[F.avg(c).alias(c) for c in cols])
-    step = "interval 1 month" if period == "month" else "interval 1 year"
-    bounds = agg.groupBy(*keys).agg(F.min(out_col).alias("_lo"), F.max(out_col).alias("_hi"))
-    # Sequences of month ends are built from month starts so that every label
-    # is a real last day (Feb 29, Apr 30, ...).
-    if period == "month":
-        spine = bounds.select(*keys, F.explode(F.sequence(F.trunc("_lo", "MM"),
-                                                          F.trunc("_hi", "MM"),
-                                                          F.expr(step))).alias("_p"))
-        spine = spine.select(*keys, F.last_day("_p").alias(out_col))
-    else:
-        spine = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(step)))
-                              .alias(out_col))
-    return spine.join(agg, [*keys, out_col], "left")
+    return fill_gaps(agg, keys, out_col, period, cols)
 
 
 def add_changes(df: DataFrame, keys: Sequence[str], time_col: str, cols: Sequence[str],

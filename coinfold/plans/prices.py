@@ -13,10 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from coinfold.functions.columns import premium_rate
 from coinfold.functions.dates import refresh_window
-from coinfold.operators.timeseries import (add_changes, daily_spine, forward_fill,
+from coinfold.operators.timeseries import (add_changes, daily_spine, fill_gaps, forward_fill,
                                            resample_mean, running_window, series_window)
 from coinfold.schemas import BAR_FIELDS, MACRO_SERIES, PRICE_COLUMNS
 from coinfold.sources.bars import RESOLVED_BARS_CTE
@@ -27,27 +28,40 @@ TIME = "trade_date"
 DAILY_COLUMNS = PRICE_COLUMNS + MACRO_SERIES
 
 
-def daily_prices(bars: DataFrame) -> DataFrame:
+def daily_prices(bars: DataFrame, start: dt.date | None = None,
+                 end: dt.date | None = None) -> DataFrame:
     """The aligned daily spot/futures table with premium, one row per (asset, day).
 
-    Gaps stay NULL; futures days outside the spot range are dropped; assets
-    without spot bars have no rows.
+    Every day from an asset's first to last spot bar (cut to ``start`` and
+    ``end`` when given); gaps stay NULL, futures days outside the spot range
+    are dropped, assets without spot bars have no rows.  Bars are resolved and
+    pivoted in one aggregation (partial aggregation collapses copies and
+    versions before the shuffle).  The spot range comes from a narrow
+    aggregate of (asset, market, bar_date); the date cut is applied to the
+    bar scan itself, so Parquet skips rows outside it; missing days are then
+    generated inside the asset partition, which later windows reuse.
     """
     order = F.struct("ingested_at", "bar_id")
 
     def market(m: str):
         return F.max_by(F.struct(*BAR_FIELDS), F.when(F.col("market") == m, order)).alias(m)
 
+    bounds = (bars.where(F.col("market") == "spot").groupBy("asset")
+              .agg(F.min("bar_date").alias("_lo"), F.max("bar_date").alias("_hi")))
+    if start is not None:
+        bars = bars.where(F.col("bar_date") >= F.lit(start))
+        bounds = bounds.withColumn("_lo", F.greatest("_lo", F.lit(start)))
+    if end is not None:
+        bars = bars.where(F.col("bar_date") <= F.lit(end))
+        bounds = bounds.withColumn("_hi", F.least("_hi", F.lit(end)))
     day = (bars.groupBy("asset", F.col("bar_date").alias(TIME))
-           .agg(market("spot"), market("futures"),
-                F.max(F.when(F.col("market") == "spot", 1)).alias("_has_spot")))
-    bounds = (day.where(F.col("_has_spot") == 1).groupBy("asset")
-              .agg(F.min(TIME).alias("_lo"), F.max(TIME).alias("_hi")))
-    spine = daily_spine(bounds, KEYS, "_lo", "_hi", TIME)
-    joined = spine.join(day, ["asset", TIME], "left")
+           .agg(market("spot"), market("futures")))
+    ranged = (day.join(bounds.where(F.col("_lo") <= F.col("_hi")), "asset")
+              .where(F.col(TIME).between(F.col("_lo"), F.col("_hi"))))
     cols = ([F.col(f"spot.{f}").alias(f"spot_{f}") for f in BAR_FIELDS]
             + [F.col(f"futures.{f}").alias(f"futures_{f}") for f in BAR_FIELDS])
-    out = joined.select("asset", TIME, *cols)
+    flat = ranged.select("asset", TIME, *cols, "_lo", "_hi")
+    out = fill_gaps(flat, KEYS, TIME, "day", lo="_lo", hi="_hi")
     return out.withColumn("premium_rate", premium_rate("futures_close", "spot_close"))
 
 
@@ -114,13 +128,11 @@ def daily_feature_input(bars: DataFrame, quotes: DataFrame, start: dt.date | Non
     The date range is applied before the fill, as the stored tables would be
     read, so Parquet-level pushdown of the range applies to both inputs.
     """
-    prices = daily_prices(bars)
+    prices = daily_prices(bars, start, end)
     macro = daily_macro(quotes)
     if start is not None:
-        prices = prices.where(F.col(TIME) >= F.lit(start))
         macro = macro.where(F.col(TIME) >= F.lit(start))
     if end is not None:
-        prices = prices.where(F.col(TIME) <= F.lit(end))
         macro = macro.where(F.col(TIME) <= F.lit(end))
     return join_and_fill(prices, macro)
 
