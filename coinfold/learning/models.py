@@ -30,6 +30,18 @@ MODEL_SCHEMA = ("asset string, features array<string>, means array<double>, "
 PRED_SCHEMA = "asset string, trade_date date, split string, y_true double, y_pred double"
 
 
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition rows by the group key over the cluster's task slots.
+
+    Model groups are small in bytes but heavy in compute, so a size-based
+    coalesce would pack every group into one task.  An explicit partition
+    count (the default parallelism, which grows with the cluster) keeps one
+    fit per slot; the grouping that follows reuses this partitioning.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys)
+
+
 def _matrix(pdf: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
     x = pdf[list(features)].to_numpy(dtype=float, na_value=np.nan)
     x[~np.isfinite(x)] = np.nan
@@ -103,7 +115,8 @@ def fit_and_predict(labelled: DataFrame, features: Sequence[str], label: str,
                              "y_pred": trees.predict_bagged(model, z)})
 
     ship_package(labelled.sparkSession)
-    return labelled.select(*cols).groupBy("asset").applyInPandas(run, PRED_SCHEMA)
+    return (spread_groups(labelled.select(*cols), ["asset"]).groupBy("asset")
+            .applyInPandas(run, PRED_SCHEMA))
 
 
 def fit_models(labelled: DataFrame, features: Sequence[str], label: str,
@@ -141,7 +154,8 @@ def fit_models(labelled: DataFrame, features: Sequence[str], label: str,
                              "importance": [trees.bagged_importance(model)], "n_train": [n]})
 
     ship_package(labelled.sparkSession)
-    return labelled.select(*cols).groupBy(*group_cols).applyInPandas(run, schema)
+    return (spread_groups(labelled.select(*cols), group_cols).groupBy(*group_cols)
+            .applyInPandas(run, schema))
 
 
 MODEL_SCHEMA_COLUMNS = ["asset", "features", "means", "sds", "model", "importance", "n_train"]
@@ -178,8 +192,9 @@ def score(rows: DataFrame, models: DataFrame, features: Sequence[str],
         return out
 
     ship_package(rows.sparkSession)
-    return (rows.select(*cols).groupBy(*group_cols)
-            .cogroup(models.groupBy(*group_cols)).applyInPandas(run, out_schema))
+    return (spread_groups(rows.select(*cols), group_cols).groupBy(*group_cols)
+            .cogroup(spread_groups(models, group_cols).groupBy(*group_cols))
+            .applyInPandas(run, out_schema))
 
 
 def model_importances(models: DataFrame) -> DataFrame:
@@ -222,4 +237,5 @@ def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
         return out
 
     ship_package(fold_rows.sparkSession)
-    return fold_rows.select(*cols).groupBy(*group).applyInPandas(run, schema)
+    return (spread_groups(fold_rows.select(*cols), group).groupBy(*group)
+            .applyInPandas(run, schema))

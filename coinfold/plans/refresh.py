@@ -25,27 +25,28 @@ from coinfold.sources.tables import read_table
 MARKET_KEY = ["asset", "trade_date"]
 
 
-def closed_day_snapshots(files: DataFrame, as_of: dt.date) -> DataFrame:
-    """Valid snapshots whose file-name date is before ``as_of`` (closed days)."""
-    docs = classify_documents(files)
+def closed_day_snapshots(docs: DataFrame, as_of: dt.date) -> DataFrame:
+    """Valid snapshots whose file-name date is before ``as_of`` (closed days).
+
+    ``docs`` is the output of ``classify_documents``.
+    """
     return (docs.where(F.col("reason").isNull() & (F.col("file_date") < F.lit(as_of)))
             .select(*SCAN_COLUMNS))
 
 
-def market_metrics_update(files: DataFrame, as_of: dt.date) -> DataFrame:
+def market_metrics_update(docs: DataFrame, as_of: dt.date) -> DataFrame:
     """Daily market rows of closed days, ready to upsert."""
-    return daily_market_rollup(closed_day_snapshots(files, as_of))
+    return daily_market_rollup(closed_day_snapshots(docs, as_of))
 
 
 def refresh_market_metrics(files: DataFrame, stored: DataFrame, as_of: dt.date) -> DataFrame:
     """The stored daily market table after upserting the closed days' rollup."""
-    update = market_metrics_update(files, as_of)
+    update = market_metrics_update(classify_documents(files), as_of)
     return upsert(stored, update.select(*stored.columns), MARKET_KEY)
 
 
-def quarantine(files: DataFrame) -> DataFrame:
+def quarantine(docs: DataFrame) -> DataFrame:
     """Rejected documents with their reason, for the quarantine table."""
-    docs = classify_documents(files)
     return docs.where(F.col("reason").isNotNull()).select("doc_id", "asset", "path", "reason",
                                                           "landed_at")
 
@@ -57,9 +58,13 @@ def _with_month(df: DataFrame, col: str = "trade_date") -> DataFrame:
 def upsert_job(spark: SparkSession, updates: DataFrame, table_dir: str,
                keys: list[str]) -> DataFrame:
     """Upsert rows into a month-partitioned table; empty updates are skipped."""
+    updates = _with_month(updates).cache()
     if updates.isEmpty():
+        updates.unpersist()
         return spark.read.parquet(table_dir) if _exists(table_dir) else updates
-    return write_partitioned_upsert(spark, _with_month(updates), table_dir, keys, "month")
+    out = write_partitioned_upsert(spark, updates, table_dir, keys, "month")
+    updates.unpersist()
+    return out
 
 
 def _exists(path: str) -> bool:
@@ -79,11 +84,12 @@ def monthly_data_update(spark: SparkSession, root: str, as_of: dt.date,
     out_dir = out_dir or work_path(spark, "daily-tables")
     market_dir, price_dir, macro_dir = (f"{out_dir}/market_daily", f"{out_dir}/price_daily",
                                         f"{out_dir}/macro_daily")
-    files = read_table(spark, root, "snapshot_files")
+    docs = classify_documents(read_table(spark, root, "snapshot_files")).cache()
     if not _exists(market_dir):
         upsert_job(spark, read_table(spark, root, "market_daily"), market_dir, MARKET_KEY)
-    market = upsert_job(spark, market_metrics_update(files, as_of), market_dir, MARKET_KEY)
-    quarantine(files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    market = upsert_job(spark, market_metrics_update(docs, as_of), market_dir, MARKET_KEY)
+    quarantine(docs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    docs.unpersist()
     prices = upsert_job(spark, daily_prices(read_table(spark, root, "price_bars")), price_dir,
                         MARKET_KEY)
     macro = upsert_job(spark, daily_macro(read_table(spark, root, "macro_quotes")), macro_dir,

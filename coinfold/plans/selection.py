@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coinfold.functions.columns import finite_or_null
 from coinfold.learning import trees
+from coinfold.learning.models import spread_groups
 from coinfold.learning.trees import BoostParams
 from coinfold.operators.importance import top_k
 from coinfold.operators.stats import threshold_screen
@@ -79,8 +80,9 @@ def importance_long(long: DataFrame, params: BoostParams | None = None) -> DataF
         return pd.DataFrame({"asset": pdf["asset"].iloc[0], "feature": names,
                              "importance": imp})
 
-    return (long.select("asset", TIME, "feature", "value", "label").groupBy("asset")
-            .applyInPandas(run, "asset string, feature string, importance double"))
+    rows = spread_groups(long.select("asset", TIME, "feature", "value", "label"), ["asset"])
+    return rows.groupBy("asset").applyInPandas(
+        run, "asset string, feature string, importance double")
 
 
 def importance_screen(long: DataFrame, threshold: float = IMPORTANCE_THRESHOLD,
@@ -119,9 +121,9 @@ def two_stage_selection(bars: DataFrame, quotes: DataFrame, as_of: dt.date,
     unlagged = feature_table_from_daily(daily, lags=(), drop_incomplete=False)
     base = MONTHLY_MEASURES + [f"{m}_change" for m in MONTHLY_MEASURES]
     candidates = [c for c in base if c != TARGET]
-    labelled = next_period_label(unlagged, KEYS, TIME, TARGET, LABEL)
+    labelled = next_period_label(unlagged, KEYS, TIME, TARGET, LABEL).cache()
     complete = labelled.na.drop("any", subset=[*base, LABEL])
-    window = assign_split(complete, train, test).cache()
+    window = assign_split(complete, train, test)
     stage1 = combined_screen(long_rows(window, candidates), params=params)
 
     lagged = add_lags(labelled, KEYS, TIME, candidates, lags)

@@ -124,6 +124,7 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
     """The monthly run for every asset; returns its result tables by name."""
     spark = bars.sparkSession
     run = FeatureRun(bars, quotes, as_of)
+    run.table.cache()
     run_id = run_id or f"run-{as_of.isoformat()}"
     chosen = asset_feature_sets(sets)
     labelled = run.labelled.join(chosen, "asset", "left").cache()

@@ -59,7 +59,6 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     the checkpoint root and then written with dynamic partition overwrite.
     Returns the table as read back.
     """
-    updates = updates.cache()
     exists = _table_exists(spark, table_dir)
     if exists:
         stored = spark.read.parquet(table_dir)
@@ -73,7 +72,6 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     (spark.read.parquet(stage).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).parquet(table_dir))
-    updates.unpersist()
     if _is_local(stage):
         shutil.rmtree(stage.replace("file:", ""), ignore_errors=True)
     return spark.read.parquet(table_dir)

@@ -62,38 +62,57 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ closed daily metrics
 
-STATE_SCHEMA = T.StructType(
-    [T.StructField(f"{s}_{c}", T.DoubleType()) for c in MARKET_MEASURES for s in ("sum", "n")]
-    + [T.StructField("limit_ms", T.LongType())])
+# Per asset, the open days' running sums and counts as parallel arrays.
+STATE_SCHEMA = T.StructType([
+    T.StructField("days", T.ArrayType(T.DateType())),
+    T.StructField("limits", T.ArrayType(T.LongType())),
+    T.StructField("sums", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    T.StructField("counts", T.ArrayType(T.ArrayType(T.LongType()))),
+])
 DAY_SCHEMA = T.StructType([T.StructField("asset", T.StringType()),
                            T.StructField("trade_date", T.DateType())]
                           + [T.StructField(c, T.DoubleType()) for c in MARKET_MEASURES])
 
 
 def _close_days(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Accumulate a day's sums and counts; emit the day when the watermark passes it."""
-    asset, day = key
-    if state.hasTimedOut:
-        st = state.get
-        names = [f.name for f in STATE_SCHEMA.fields]
-        acc = dict(zip(names, st))
-        means = {c: (acc[f"sum_{c}"] / acc[f"n_{c}"] if acc[f"n_{c}"] else None)
-                 for c in MARKET_MEASURES}
+    """Keep an asset's open days as running sums; emit each day once the watermark passes it.
+
+    State holds only days not yet closed, so it stays as small as the
+    lateness bound allows; the event-time timeout is the earliest open
+    day's limit.
+    """
+    (asset,) = key
+    open_days: dict = {}
+    if state.exists:
+        days, limits, sums, counts = state.get
+        for d, lim, sm, ct in zip(days, limits, sums, counts):
+            open_days[d] = [lim, list(sm), list(ct)]
+    if not state.hasTimedOut:
+        for pdf in batches:
+            vals = pdf[MARKET_MEASURES].apply(pd.to_numeric, errors="coerce")
+            grouped = vals.groupby(pdf["trade_date"])
+            sums, counts = grouped.sum(min_count=1).fillna(0.0), grouped.count()
+            limits = pdf.groupby("trade_date")["limit_ms"].max()
+            for d in sums.index:
+                cur = open_days.setdefault(d, [int(limits[d]), [0.0] * len(MARKET_MEASURES),
+                                               [0] * len(MARKET_MEASURES)])
+                cur[1] = [x + float(y) for x, y in zip(cur[1], sums.loc[d].tolist())]
+                cur[2] = [x + int(y) for x, y in zip(cur[2], counts.loc[d].tolist())]
+    watermark = state.getCurrentWatermarkMs() if state.hasTimedOut else -1
+    closed = {d: v for d, v in open_days.items() if v[0] < watermark}
+    remaining = {d: v for d, v in open_days.items() if d not in closed}
+    if remaining:
+        days = sorted(remaining)
+        state.update((days, [remaining[d][0] for d in days], [remaining[d][1] for d in days],
+                      [remaining[d][2] for d in days]))
+        state.setTimeoutTimestamp(min(v[0] for v in remaining.values()))
+    else:
         state.remove()
-        yield pd.DataFrame([{"asset": asset, "trade_date": day, **means}])
-        return
-    acc = ({f.name: v for f, v in zip(STATE_SCHEMA.fields, state.get)} if state.exists else
-           {f.name: 0.0 for f in STATE_SCHEMA.fields})
-    for pdf in batches:
-        for c in MARKET_MEASURES:
-            col = pd.to_numeric(pdf[c], errors="coerce")
-            acc[f"sum_{c}"] += float(col.sum(skipna=True))
-            acc[f"n_{c}"] += float(col.notna().sum())
-        acc["limit_ms"] = int(pdf["limit_ms"].iloc[0])
-    state.update(tuple(acc[f.name] for f in STATE_SCHEMA.fields))
-    state.setTimeoutTimestamp(int(acc["limit_ms"]))
-    return
-    yield
+    if closed:
+        rows = [{"asset": asset, "trade_date": d,
+                 **{c: (sm / ct if ct else None) for c, sm, ct in zip(MARKET_MEASURES, v[1], v[2])}}
+                for d, v in sorted(closed.items())]
+        yield pd.DataFrame(rows)
 
 
 def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -117,7 +136,7 @@ def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None =
                .withColumn("limit_ms", (limit_us / 1000).cast("long"))
                .select("asset", "trade_date", "landed_at", "limit_ms",
                        *[F.col(c).cast("double").alias(c) for c in MARKET_MEASURES]))
-    days = counted.groupBy("asset", "trade_date").applyInPandasWithState(
+    days = counted.groupBy("asset").applyInPandasWithState(
         _close_days, DAY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
