@@ -121,6 +121,62 @@ def column_drift_categorical(spark: SparkSession, root: str) -> DataFrame:
     return drift.js_drift(sided.withColumnRenamed("fear_greed_cls", "label"), ["asset"])
 
 
+# Reference SQL (DuckDB) for the market drift queries, used to test them.
+_MARKET_SIDES_CTE = sn.SNAPSHOT_DOCS_CTE + """,
+sided AS (SELECT *, CASE WHEN trade_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
+                         THEN 'ref'
+                         WHEN trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+                         THEN 'cur' END AS side
+          FROM docs WHERE reason IS NULL)
+"""
+
+COLUMN_DRIFT_WASSERSTEIN_SQL = "WITH " + _MARKET_SIDES_CTE + """,
+lv AS (UNPIVOT (SELECT asset, side, spot_price, funding_rate, open_interest, leverage_ratio
+                FROM sided WHERE side IS NOT NULL)
+       ON spot_price, funding_rate, open_interest, leverage_ratio
+       INTO NAME feature VALUE value),
+cnt AS (SELECT asset, feature, value, count(*) FILTER (WHERE side = 'ref') AS c_ref,
+               count(*) FILTER (WHERE side = 'cur') AS c_cur
+        FROM lv GROUP BY ALL),
+steps AS (SELECT *, sum(c_ref) OVER w AS cum_ref, sum(c_cur) OVER w AS cum_cur,
+                 sum(c_ref) OVER (PARTITION BY asset, feature) AS n_ref,
+                 sum(c_cur) OVER (PARTITION BY asset, feature) AS n_cur,
+                 lead(value) OVER (PARTITION BY asset, feature ORDER BY value) - value AS gap
+          FROM cnt WINDOW w AS (PARTITION BY asset, feature ORDER BY value
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+area AS (SELECT asset, feature, max(n_ref) AS n_ref, max(n_cur) AS n_cur,
+                sum(CASE WHEN n_ref > 0 AND n_cur > 0
+                         THEN abs(cum_ref / n_ref - cum_cur / n_cur) * gap END) AS w1
+         FROM steps GROUP BY asset, feature),
+sd AS (SELECT asset, feature, stddev_pop(value) AS sd FROM lv WHERE side = 'ref'
+       GROUP BY asset, feature),
+scored AS (SELECT a.asset, a.feature, CAST(a.n_ref AS BIGINT) AS n_ref,
+                  CAST(a.n_cur AS BIGINT) AS n_cur,
+                  CASE WHEN a.n_ref > 0 AND a.n_cur > 0 AND sd.sd > 0
+                       THEN coalesce(a.w1, 0) / sd.sd END AS score
+           FROM area a LEFT JOIN sd USING (asset, feature))
+SELECT *, coalesce(score >= 0.1, false) AS drifted FROM scored
+"""
+
+COLUMN_DRIFT_CATEGORICAL_SQL = "WITH " + _MARKET_SIDES_CTE + """,
+cnt AS (SELECT asset, fear_greed_cls, count(*) FILTER (WHERE side = 'ref') AS c_ref,
+               count(*) FILTER (WHERE side = 'cur') AS c_cur
+        FROM sided WHERE side IS NOT NULL AND fear_greed_cls IS NOT NULL GROUP BY ALL),
+tot AS (SELECT *, sum(c_ref) OVER (PARTITION BY asset) AS n_ref,
+               sum(c_cur) OVER (PARTITION BY asset) AS n_cur FROM cnt),
+sh AS (SELECT *, CASE WHEN n_ref > 0 THEN c_ref / n_ref END AS p,
+              CASE WHEN n_cur > 0 THEN c_cur / n_cur END AS q FROM tot),
+kl AS (SELECT asset, max(n_ref) AS n_ref, max(n_cur) AS n_cur,
+              sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END) AS kl_p,
+              sum(CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END) AS kl_q
+       FROM sh GROUP BY asset),
+d AS (SELECT asset, CAST(n_ref AS BIGINT) AS n_ref, CAST(n_cur AS BIGINT) AS n_cur,
+             CASE WHEN n_ref > 0 AND n_cur > 0 THEN sqrt(greatest((kl_p + kl_q) / 2, 0)) END
+               AS distance FROM kl)
+SELECT *, coalesce(distance >= 0.1, false) AS drifted FROM d
+"""
+
+
 # ---------------------------------------------------------------- payloads
 
 def payload_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,9 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     else:
         merged = updates
     stage = work_path(spark, "upsert-stage")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+    # One writer per partition value keeps one file per touched partition.
+    (merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+     .parquet(stage))
     (spark.read.parquet(stage).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).parquet(table_dir))

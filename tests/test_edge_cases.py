@@ -261,3 +261,24 @@ def test_alert_episode_hold_time(spark):
     assert (resolved - fired).total_seconds() == 60
     base = dt.datetime.fromtimestamp(t0 / 1e6, dt.timezone.utc).replace(tzinfo=None)
     assert (fired - base).total_seconds() == 180
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_bucketed_ecdf_is_exact(spark, buckets):
+    import random
+    rnd = random.Random(3)
+    rows = [("a", "x", "ref", float(rnd.randint(0, 40))) for _ in range(300)]
+    rows += [("a", "x", "cur", float(rnd.randint(10, 60))) for _ in range(200)]
+    rows += [("b", "x", "ref", 1.0), ("b", "x", "cur", 2.0)]
+    df = spark.createDataFrame(rows, "asset string, feature string, side string, value double")
+    got = {r.asset: r.score for r in wasserstein_drift(df, ["asset", "feature"], buckets=buckets)
+           .collect()}
+    ref = [r[3] for r in rows if r[0] == "a" and r[2] == "ref"]
+    cur = [r[3] for r in rows if r[0] == "a" and r[2] == "cur"]
+    grid = sorted(set(ref + cur))
+    area = sum(abs(sum(x <= g for x in ref) / len(ref) - sum(x <= g for x in cur) / len(cur))
+               * (h - g) for g, h in zip(grid, grid[1:]))
+    mean = sum(ref) / len(ref)
+    sd = (sum((x - mean) ** 2 for x in ref) / len(ref)) ** 0.5
+    assert got["a"] == pytest.approx(area / sd, rel=1e-9)
+    assert got["b"] is None
