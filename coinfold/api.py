@@ -10,6 +10,7 @@ defaults used for the monthly production run.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ from coinfold.sources import macro as mc
 from coinfold.sources import payloads as pl
 from coinfold.sources import snapshots as sn
 from coinfold.sources.feature_sets import latest_feature_set as _latest_sets
-from coinfold.sources.feature_sets import selections_to_sets, store_feature_sets
-from coinfold.sources.sinks import write_documents
+from coinfold.sources.feature_sets import selections_to_sets
+from coinfold.sources.sinks import write_documents, write_partitioned_upsert
 from coinfold.sources.tables import read_table
 
 RUN_DATE = dt.date(2025, 3, 31)
@@ -50,6 +51,19 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _store(spark: SparkSession, rows: DataFrame, table_dir: str, keys: list[str],
+           partition: F.Column, replace_groups_of: list[str] | None = None) -> DataFrame:
+    """Upsert ``rows`` into the table at ``table_dir`` and return the table's own columns."""
+    cols = rows.columns
+    tagged = rows.withColumn("part", partition)
+    write_partitioned_upsert(spark, tagged, table_dir, keys, "part", replace_groups_of)
+    return spark.read.parquet(table_dir).select(*cols)
+
+
+def _month(col: str = "trade_date") -> F.Column:
+    return F.date_format(col, "yyyy-MM")
+
+
 # ---------------------------------------------------------------- snapshots
 
 def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -57,9 +71,11 @@ def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     return sn.snapshot_scan(_t(spark, root, "snapshot_files"))
 
 
-def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Landed documents that are not usable snapshots, with the first failed check."""
-    return sn.snapshot_quarantine(_t(spark, root, "snapshot_files"))
+def snapshot_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Landed documents that are not usable snapshots, written to the quarantine table."""
+    rows = sn.snapshot_quarantine(_t(spark, root, "snapshot_files"))
+    table = os.path.join(out_dir or work_path(spark, "quarantine"), "quarantine")
+    return _store(spark, rows, table, ["doc_id"], F.col("asset"))
 
 
 def snapshot_coverage_report(spark: SparkSession, root: str) -> DataFrame:
@@ -82,11 +98,20 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return sn.latest_snapshot(snapshot_scan(spark, root))
 
 
-def refresh_market_metrics(spark: SparkSession, root: str,
-                           as_of: dt.date = RUN_DATE) -> DataFrame:
-    """The stored daily market table after upserting the closed days' rollup."""
-    return rf.refresh_market_metrics(_t(spark, root, "snapshot_files"),
-                                     _t(spark, root, "market_daily"), as_of)
+def refresh_market_metrics(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
+                           out_dir: str | None = None) -> DataFrame:
+    """The stored daily market table after upserting the closed days' rollup.
+
+    The table under ``out_dir`` starts as the landed ``market_daily`` state;
+    the closed days' rows then replace stored rows of the same key.
+    """
+    table = os.path.join(out_dir or work_path(spark, "market-daily"), "market_daily")
+    stored = _t(spark, root, "market_daily")
+    if not os.path.isdir(table):
+        _store(spark, stored, table, rf.MARKET_KEY, _month())
+    docs = sn.classify_documents(_t(spark, root, "snapshot_files"))
+    update = rf.market_metrics_update(docs, as_of).select(*stored.columns)
+    return _store(spark, update, table, rf.MARKET_KEY, _month())
 
 
 def _period_sides(scan: DataFrame, reference=DRIFT_REFERENCE, current=DRIFT_CURRENT):
@@ -224,11 +249,18 @@ def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
     return br.restatement_audit(_t(spark, root, "price_bars"))
 
 
-def refresh_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """The gap-aligned daily spot and futures table with premium."""
+def daily_price_table(spark: SparkSession, root: str) -> DataFrame:
+    """The gap-aligned daily spot and futures table with premium (lazy)."""
     return pr.daily_prices(_t(spark, root, "price_bars"))
 
 
+def refresh_price_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The daily price table, upserted by (asset, trade_date) into the stored price table."""
+    table = os.path.join(out_dir or work_path(spark, "price-daily"), "price_daily")
+    return _store(spark, daily_price_table(spark, root), table, ["asset", "trade_date"],
+                  _month())
+
+
 def calendar_spine(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Daily calendar per asset for the default refresh window."""
     return pr.calendar_spine(_t(spark, root, "price_bars"), as_of)
@@ -236,12 +268,12 @@ def calendar_spine(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) ->
 
 def monthly_resample(spark: SparkSession, root: str) -> DataFrame:
     """Monthly means of the daily price columns per asset."""
-    return pr.monthly_resample(refresh_price_history(spark, root), "month")
+    return pr.monthly_resample(daily_price_table(spark, root), "month")
 
 
 def yearly_resample(spark: SparkSession, root: str) -> DataFrame:
     """Yearly means of the daily price columns per asset."""
-    return pr.monthly_resample(refresh_price_history(spark, root), "year")
+    return pr.monthly_resample(daily_price_table(spark, root), "year")
 
 
 def monthly_premium_spread(spark: SparkSession, root: str) -> DataFrame:
@@ -254,11 +286,17 @@ def monthly_price_change(spark: SparkSession, root: str) -> DataFrame:
     return pr.monthly_price_change(br.resolved_bars(_t(spark, root, "price_bars")))
 
 
-def refresh_macro_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The daily macro table on the policy-rate calendar."""
+def daily_macro_table(spark: SparkSession, root: str) -> DataFrame:
+    """The daily macro table on the policy-rate calendar (lazy)."""
     return mc.daily_macro(_t(spark, root, "macro_quotes"))
 
 
+def refresh_macro_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The daily macro table, upserted by trade_date into the stored macro table."""
+    table = os.path.join(out_dir or work_path(spark, "macro-daily"), "macro_daily")
+    return _store(spark, daily_macro_table(spark, root), table, ["trade_date"], _month())
+
+
 def macro_asof_daily(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar day with each macro series' latest known quote."""
     return mc.macro_asof_daily(_t(spark, root, "macro_quotes"))
@@ -266,7 +304,7 @@ def macro_asof_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def join_and_fill(spark: SparkSession, root: str) -> DataFrame:
     """Daily prices with macro values attached and gaps carried forward."""
-    return pr.join_and_fill(refresh_price_history(spark, root), refresh_macro_metrics(spark, root))
+    return pr.join_and_fill(daily_price_table(spark, root), daily_macro_table(spark, root))
 
 
 def monthly_change_all_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -361,13 +399,19 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
                                            "smape")
 
 
-def run_metric_log(spark: SparkSession, root: str) -> DataFrame:
-    """The six evaluation metrics of every run in long form."""
+def run_metric_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The six evaluation metrics of every run, appended to the run log in long form.
+
+    A rerun of a run replaces all of that run's rows in the log.
+    """
     m = regression_metrics(spark, root)
     long = m.select("run_id", "split", "asset", F.expr(
         "stack(3, 'rmse', rmse, 'r2', r2, 'smape', smape) as (measure, value)"))
-    return long.select("run_id", F.concat_ws("_", "split", "measure").alias("metric"), "asset",
+    rows = long.select("run_id", F.concat_ws("_", "split", "measure").alias("metric"), "asset",
                        "value")
+    table = os.path.join(out_dir or work_path(spark, "run-log"), "run_log")
+    return _store(spark, rows, table, ["run_id", "metric"],
+                  F.pmod(F.xxhash64("run_id"), F.lit(16)), replace_groups_of=["run_id"])
 
 
 def ensemble_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -509,14 +553,21 @@ def feature_selection_two_stage(spark: SparkSession, root: str,
     """Two-stage selection stored as the run date's feature set per asset."""
     _, final = sel.two_stage_selection(_t(spark, root, "price_bars"),
                                        _t(spark, root, "macro_quotes"), as_of)
-    return sel.feature_selection_store(_t(spark, root, "feature_sets"), final, as_of)
+    return _store_sets(spark, _t(spark, root, "feature_sets"),
+                       selections_to_sets(final, as_of))
+
+
+def _store_sets(spark: SparkSession, stored: DataFrame, new_sets: DataFrame) -> DataFrame:
+    table = os.path.join(work_path(spark, "feature-sets"), "feature_sets")
+    _store(spark, stored, table, ["name", "version_date"], F.col("name"))
+    return _store(spark, new_sets, table, ["name", "version_date"], F.col("name"))
 
 
 def feature_set_store(spark: SparkSession, root: str,
                       as_of: dt.date = TRAINING_RUN_DATE) -> DataFrame:
     """Store the combined-screen selection under each asset's name and the run date."""
     picked = combined_screen(spark, root)
-    return store_feature_sets(_t(spark, root, "feature_sets"), selections_to_sets(picked, as_of))
+    return _store_sets(spark, _t(spark, root, "feature_sets"), selections_to_sets(picked, as_of))
 
 
 def train_evaluate_forecast(spark: SparkSession, root: str,

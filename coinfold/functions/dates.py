@@ -79,14 +79,5 @@ def forecast_month(d: str | Column) -> Column:
     return F.date_format(F.add_months(c, 1), "yyyy-MM")
 
 
-def month_ends_between(first: dt.date, last: dt.date) -> list[dt.date]:
-    """Month-end dates from ``first``'s month to ``last``'s month, inclusive."""
-    out, cur = [], first.replace(day=1)
-    while cur <= last:
-        out.append(month_end(cur))
-        cur = add_months(cur, 1)
-    return out
-
-
 def to_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

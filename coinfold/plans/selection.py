@@ -29,7 +29,6 @@ from coinfold.plans.features import LABEL, TARGET, assign_split, feature_table_f
 from coinfold.plans.prices import KEYS, TIME, daily_feature_input
 from coinfold.schemas import MONTHLY_MEASURES
 from coinfold.session import ship_package
-from coinfold.sources.feature_sets import selections_to_sets, store_feature_sets
 
 CORR_THRESHOLD = 0.05
 IMPORTANCE_THRESHOLD = 0.001
@@ -141,13 +140,3 @@ def two_stage_selection(bars: DataFrame, quotes: DataFrame, as_of: dt.date,
     stage2_input = pool.join(ok_rows.select("asset", TIME), ["asset", TIME], "left_semi")
     final = combined_screen(stage2_input, params=params)
     return stage1, final
-
-
-def feature_selection_store(stored_sets: DataFrame, final: DataFrame,
-                            as_of: dt.date) -> DataFrame:
-    """Store each asset's final selection as a feature set versioned by the run date.
-
-    Assets whose selection came out empty get no new version, so their last
-    stored set stays the newest.
-    """
-    return store_feature_sets(stored_sets, selections_to_sets(final, as_of))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import shutil
-import uuid
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -22,19 +21,13 @@ from pyspark.sql.window import Window
 from coinfold.session import work_path
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """Keep one row per key: the greatest by ``order_cols`` (last write wins)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order_cols])
-    return updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def upsert(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``stored`` whose key is absent from ``updates``, plus all updates.
 
     A stored row whose key the update carries is replaced whole, NULLs
     included; other stored rows stay and new keys are added.  Applying the
     same update twice gives the same table.  ``updates`` must be unique on
-    ``keys`` (see ``latest_per_key``).
+    ``keys``.
     """
     kept = stored.join(updates.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(updates.select(*stored.columns), allowMissingColumns=False)
@@ -51,20 +44,27 @@ def _is_local(path: str) -> bool:
 
 
 def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir: str,
-                             keys: list[str], partition_col: str) -> DataFrame:
+                             keys: list[str], partition_col: str,
+                             replace_groups_of: list[str] | None = None) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``table_dir``.
 
     Only partitions (values of ``partition_col``) present in the update are
     read, merged and rewritten; the merge is staged in a fresh folder under
     the checkpoint root and then written with dynamic partition overwrite.
-    Returns the table as read back.
+    With ``replace_groups_of`` every stored row of a group the update
+    carries is replaced (a rerun of a group replaces all its rows) instead
+    of matching row keys.  Returns the table as read back.
     """
     exists = _table_exists(spark, table_dir)
     if exists:
         stored = spark.read.parquet(table_dir)
         touched = updates.select(partition_col).distinct()
         stored_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
-        merged = upsert(stored_touched, updates.select(*stored.columns), keys)
+        if replace_groups_of:
+            merged = replace_groups(stored_touched, updates.select(*stored.columns),
+                                    replace_groups_of)
+        else:
+            merged = upsert(stored_touched, updates.select(*stored.columns), keys)
     else:
         merged = updates
     stage = work_path(spark, "upsert-stage")
@@ -122,5 +122,3 @@ def write_documents(docs: DataFrame, root: str, folder_col: str, name_col: str,
          .mapInPandas(_write, schema).agg(F.sum("written")).collect())
 
 
-def unique_name(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"
