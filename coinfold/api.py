@@ -31,7 +31,7 @@ from coinfold.plans import prices as pr
 from coinfold.plans import refresh as rf
 from coinfold.plans import selection as sel
 from coinfold.plans import training as tr
-from coinfold.session import work_path
+from coinfold.session import materialize, work_path
 from coinfold.sources import bars as br
 from coinfold.sources import macro as mc
 from coinfold.sources import payloads as pl
@@ -490,9 +490,10 @@ def cv_score(spark: SparkSession, root: str) -> DataFrame:
 
 def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 4) -> DataFrame:
     """Best boosted-tree family and setting per asset by cross-validated error."""
-    labelled = _fit_rows(spark, root).cache()
+    labelled = materialize(_fit_rows(spark, root))
     families = ["xgboost", "catboost", "lightgbm"]
     best, _, params_list, fams = tr.search(labelled, n_trials, families)
+    best = materialize(best)
     with_best = labelled.join(best.select("asset", "trial"), "asset")
     preds = fit_and_predict(with_best, fe.FEATURES, fe.LABEL, params_list=params_list,
                             trial_col="trial")
@@ -566,7 +567,7 @@ def _store_sets(spark: SparkSession, stored: DataFrame, new_sets: DataFrame) ->
 def feature_set_store(spark: SparkSession, root: str,
                       as_of: dt.date = TRAINING_RUN_DATE) -> DataFrame:
     """Store the combined-screen selection under each asset's name and the run date."""
-    picked = combined_screen(spark, root)
+    picked = materialize(combined_screen(spark, root))
     return _store_sets(spark, _t(spark, root, "feature_sets"), selections_to_sets(picked, as_of))
 
 

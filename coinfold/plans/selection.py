@@ -28,7 +28,7 @@ from coinfold.functions.dates import scan_bounds, time_intervals
 from coinfold.plans.features import LABEL, TARGET, assign_split, feature_table_from_daily
 from coinfold.plans.prices import KEYS, TIME, daily_feature_input
 from coinfold.schemas import MONTHLY_MEASURES
-from coinfold.session import ship_package
+from coinfold.session import materialize, ship_package
 
 CORR_THRESHOLD = 0.05
 IMPORTANCE_THRESHOLD = 0.001
@@ -120,10 +120,10 @@ def two_stage_selection(bars: DataFrame, quotes: DataFrame, as_of: dt.date,
     unlagged = feature_table_from_daily(daily, lags=(), drop_incomplete=False)
     base = MONTHLY_MEASURES + [f"{m}_change" for m in MONTHLY_MEASURES]
     candidates = [c for c in base if c != TARGET]
-    labelled = next_period_label(unlagged, KEYS, TIME, TARGET, LABEL).cache()
+    labelled = materialize(next_period_label(unlagged, KEYS, TIME, TARGET, LABEL))
     complete = labelled.na.drop("any", subset=[*base, LABEL])
     window = assign_split(complete, train, test)
-    stage1 = combined_screen(long_rows(window, candidates), params=params)
+    stage1 = materialize(combined_screen(long_rows(window, candidates), params=params))
 
     lagged = add_lags(labelled, KEYS, TIME, candidates, lags)
     lag_cols = [f"{c}_lag_{n}" for c in candidates for n in lags]
@@ -138,5 +138,5 @@ def two_stage_selection(bars: DataFrame, quotes: DataFrame, as_of: dt.date,
                       F.first("label").alias("_label")))
     ok_rows = n_missing.where((F.col("_nulls") == 0) & F.col("_label").isNotNull())
     stage2_input = pool.join(ok_rows.select("asset", TIME), ["asset", TIME], "left_semi")
-    final = combined_screen(stage2_input, params=params)
+    final = materialize(combined_screen(stage2_input, params=params))
     return stage1, final

@@ -40,6 +40,7 @@ from coinfold.plans.features import (FEATURES, LABEL, TARGET, FeatureRun,
 from coinfold.operators.timeseries import next_period_label
 from coinfold.plans.prices import TIME, daily_prices, join_and_fill, monthly_change_all_measures
 from coinfold.sources.feature_sets import latest_feature_set
+from coinfold.session import materialize
 from coinfold.sources.macro import daily_macro
 
 
@@ -124,16 +125,18 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
     """The monthly run for every asset; returns its result tables by name."""
     spark = bars.sparkSession
     run = FeatureRun(bars, quotes, as_of)
-    run.table.cache()
+    table = materialize(run.table)
     run_id = run_id or f"run-{as_of.isoformat()}"
     chosen = asset_feature_sets(sets)
-    labelled = run.labelled.join(chosen, "asset", "left").cache()
+    labelled = materialize(run.labelled.join(chosen, "asset", "left"))
     best, _, params_list, fams = search(labelled, n_trials, families, seed, n_splits,
                                         feature_col="x_cols")
+    best = materialize(best)
     with_best = labelled.join(best.select("asset", "trial"), "asset")
     models = fit_models(with_best, FEATURES, LABEL, members=bagging_n,
                         fraction=bagging_fraction, feature_col="x_cols",
-                        params_list=params_list, trial_col="trial").cache()
+                        params_list=params_list, trial_col="trial")
+    models = materialize(models)
     preds = score(labelled, models, FEATURES, keep=(TIME, "split", LABEL))
     preds = preds.withColumnRenamed(LABEL, "y_true")
     metrics = regression_metrics(preds, ["asset", "split"])
@@ -151,7 +154,7 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
                                             F.col("drift_score").alias("value"),
                                             F.col("feature").alias("feature_name")))
               .withColumn("run_id", F.lit(run_id)))
-    fc = forecast(run.table, models)
+    fc = forecast(table, models)
     ds = dataset_drift(drift.join(
         labelled.select("asset", F.explode_outer("x_cols").alias("feature")).distinct()
         .unionByName(labelled.select("asset", F.lit(LABEL).alias("feature")).distinct()),

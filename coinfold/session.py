@@ -84,3 +84,15 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="coinfold")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used at stage boundaries of multi-step jobs (selected features, fitted
+    models, labelled rows): later steps read the small written result
+    instead of replaying the whole lineage, and a lost executor costs only
+    the current stage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
