@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinfold.functions.columns import finite_or_null
 from coinfold.functions.dates import add_months, month_end
 from coinfold.learning.models import fit_and_predict, fit_models, score
 from coinfold.learning.trees import BoostParams
@@ -61,7 +62,8 @@ def _store(spark: SparkSession, rows: DataFrame, table_dir: str, keys: list[str]
 
 
 def _month(col: str = "trade_date") -> F.Column:
-    return F.date_format(col, "yyyy-MM")
+    """Partition value of a daily table: its year (a year of one asset's days is small)."""
+    return F.date_format(col, "yyyy")
 
 
 # ---------------------------------------------------------------- snapshots
@@ -361,10 +363,16 @@ def contiguous_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardise(spark: SparkSession, root: str) -> DataFrame:
-    """Every feature scaled by the training rows' mean and population deviation."""
-    z = standardised(_run(spark, root).labelled, ["asset"], fe.FEATURES)
-    return z.unpivot(["asset", "trade_date", "split"], fe.FEATURES, "feature", "z").select(
-        "asset", "trade_date", "feature", "split", "z")
+    """Every feature scaled by the training rows' mean and population deviation.
+
+    Worked in long form: one window per (asset, feature) series instead of
+    two hundred wide window expressions.
+    """
+    rows = _run(spark, root).labelled.select(
+        "asset", "trade_date", "split", *[finite_or_null(f).alias(f) for f in fe.FEATURES])
+    long = rows.unpivot(["asset", "trade_date", "split"], fe.FEATURES, "feature", "x")
+    return standardised(long, ["asset", "feature"], ["x"]).select(
+        "asset", "trade_date", "feature", "split", F.col("x").alias("z"))
 
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,8 @@ def quarantine(docs: DataFrame) -> DataFrame:
 
 
 def _with_month(df: DataFrame, col: str = "trade_date") -> DataFrame:
-    return df.withColumn("month", F.date_format(col, "yyyy-MM"))
+    """Partition daily tables by year: one asset's year of days is a small file."""
+    return df.withColumn("month", F.date_format(col, "yyyy"))
 
 
 def upsert_job(spark: SparkSession, updates: DataFrame, table_dir: str,
