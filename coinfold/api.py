@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coinfold.functions.columns import finite_or_null
 from coinfold.functions.dates import add_months, month_end
-from coinfold.learning.models import fit_and_predict, fit_models, score
+from coinfold.learning.models import bagged_predictions, fit_and_predict, fit_models, score
 from coinfold.learning.trees import BoostParams
 from coinfold.operators import alerts, drift
 from coinfold.operators.folds import contiguous_folds as _contiguous
@@ -486,8 +486,8 @@ def boosted_tree_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def bagged_ensemble(spark: SparkSession, root: str, members: int = 10) -> DataFrame:
     """Bootstrap-bagged boosted trees per asset, predictions averaged over members."""
-    return fit_and_predict(_fit_rows(spark, root), fe.FEATURES, fe.LABEL, BoostParams(),
-                           members=members, fraction=1.0)
+    return bagged_predictions(_fit_rows(spark, root), fe.FEATURES, fe.LABEL, BoostParams(),
+                              members=members, fraction=1.0)
 
 
 def cv_score(spark: SparkSession, root: str) -> DataFrame:

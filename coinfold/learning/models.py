@@ -239,3 +239,46 @@ def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
     ship_package(fold_rows.sparkSession)
     return (spread_groups(fold_rows.select(*cols), group).groupBy(*group)
             .applyInPandas(run, schema))
+
+
+def bagged_predictions(labelled: DataFrame, features: Sequence[str], label: str,
+                       params: BoostParams | None = None, members: int = 10,
+                       fraction: float = 1.0) -> DataFrame:
+    """Bootstrap-bagged predictions: one group per (asset, member), averaged by Spark.
+
+    Member ``m`` fits on a with-replacement sample of ``fraction`` of the
+    asset's training rows drawn with seed ``seed + m``, and predicts every
+    row; the ensemble prediction is the mean over members.  Members are
+    separate groups, so an asset's ensemble is fitted in parallel.
+    """
+    params = params or BoostParams()
+    cols = _columns(label, features, None)
+    tagged = labelled.select(*cols).withColumn(
+        "member", F.explode(F.sequence(F.lit(0), F.lit(members - 1))))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
+        m = int(pdf["member"].iloc[0])
+        x = _matrix(pdf, features)
+        y = pdf[label].to_numpy(dtype=float)
+        train = ((pdf["split"] == "train").to_numpy()) & np.isfinite(y)
+        out = pd.DataFrame({"asset": pdf["asset"], "trade_date": pdf["trade_date"],
+                            "split": pdf["split"], "y_true": pdf[label], "member": m})
+        if not train.any():
+            out["y_pred"] = np.nan
+            return out
+        mean, sd = fit_scaler(x[train])
+        z = (x - mean) / sd
+        idx = np.flatnonzero(train)
+        rng = np.random.default_rng(params.seed + m)
+        pick = idx[rng.integers(0, idx.size, size=max(1, int(round(fraction * idx.size))))]
+        member_params = BoostParams(**{**params.to_dict(), "seed": params.seed + m})
+        model = trees.fit_boosted(z[pick], y[pick], member_params)
+        out["y_pred"] = trees.predict_boosted(model, z)
+        return out
+
+    ship_package(labelled.sparkSession)
+    per_member = (spread_groups(tagged, ["asset", "member"]).groupBy("asset", "member")
+                  .applyInPandas(run, PRED_SCHEMA + ", member int"))
+    return (per_member.groupBy("asset", "trade_date", "split")
+            .agg(F.first("y_true").alias("y_true"), F.avg("y_pred").alias("y_pred")))

@@ -85,3 +85,14 @@ def test_kernel_handles_constant_and_missing_columns():
     m = fit_boosted(x, y, BoostParams(n_trees=50, max_depth=2, step=0.5))
     assert np.allclose(predict_boosted(m, x), y, atol=0.05)
     assert m["importance"][2] == 0.0
+
+
+def test_bagged_members_average_and_single_member_is_repeatable(planted):
+    from coinfold.learning.models import bagged_predictions
+    a = bagged_predictions(planted, FEATS, "y", BoostParams(n_trees=30), members=4).toPandas()
+    b = bagged_predictions(planted, FEATS, "y", BoostParams(n_trees=30), members=4).toPandas()
+    key = ["asset", "trade_date"]
+    a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
+    assert len(a) == planted.count()
+    assert np.isfinite(a["y_pred"]).all()
+    assert (a["y_pred"] == b["y_pred"]).all()
