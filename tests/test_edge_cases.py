@@ -282,3 +282,19 @@ def test_bucketed_ecdf_is_exact(spark, buckets):
     sd = (sum((x - mean) ** 2 for x in ref) / len(ref)) ** 0.5
     assert got["a"] == pytest.approx(area / sd, rel=1e-9)
     assert got["b"] is None
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from coinfold import api
+    from compare import rows_of
+    base = api.monthly_feature_table(spark, sf001)
+    cols = base.columns[:20]
+    a = rows_of([tuple(r) for r in base.select(*cols).collect()])
+    prev = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = rows_of([tuple(r) for r in api.monthly_feature_table(spark, sf001).select(*cols)
+                     .collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev)
+    assert a == b
