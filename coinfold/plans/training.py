@@ -64,8 +64,13 @@ def drift_rows(labelled: DataFrame, features: Sequence[str] = FEATURES, baseline
 
 
 def column_drift(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Exact two-sample KS drift per (asset, column) of the features and the label."""
-    return ks_drift(drift_rows(labelled, features), ["asset", "feature"])
+    """Exact two-sample KS drift per (asset, column) of the features and the label.
+
+    The long drift rows (a few months per asset and column) are written once,
+    so the statistic and the group listing do not each replay the feature
+    table.
+    """
+    return ks_drift(materialize(drift_rows(labelled, features)), ["asset", "feature"])
 
 
 def cv_scores(labelled: DataFrame, params: BoostParams | None = None,
