@@ -96,3 +96,20 @@ def test_bagged_members_average_and_single_member_is_repeatable(planted):
     assert len(a) == planted.count()
     assert np.isfinite(a["y_pred"]).all()
     assert (a["y_pred"] == b["y_pred"]).all()
+
+
+def test_walk_forward_tables_equal_single_date_tables(spark, sf001):
+    from coinfold.plans.features import monthly_feature_table
+    from coinfold.plans.training import walk_forward_feature_tables
+    from coinfold.sources.tables import read_table
+    from compare import assert_same, rows_of
+    bars, quotes = read_table(spark, sf001, "price_bars"), read_table(spark, sf001, "macro_quotes")
+    dates = [dt.date(2024, 9, 30), dt.date(2025, 1, 31)]
+    together = walk_forward_feature_tables(bars, quotes, dates).cache()
+    for d in dates:
+        single = monthly_feature_table(bars, quotes, d)
+        cols = single.columns
+        a = rows_of([tuple(r) for r in together.where(f"run_date = '{d}'").select(*cols).collect()])
+        b = rows_of([tuple(r) for r in single.collect()])
+        assert len(a) > 0
+        assert_same(a, b)
