@@ -383,7 +383,8 @@ def target_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_screen(spark: SparkSession, root: str) -> DataFrame:
     """Features whose absolute correlation with the label exceeds 0.05, ranked."""
-    return threshold_screen(target_correlation(spark, root), ["asset"], sel.CORR_THRESHOLD)
+    kept = threshold_screen(target_correlation(spark, root), ["asset"], sel.CORR_THRESHOLD)
+    return kept.select("asset", "feature", "abs_r", F.col("rank").cast("int").alias("rank"))
 
 
 def column_drift_ks(spark: SparkSession, root: str) -> DataFrame:

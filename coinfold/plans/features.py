@@ -128,3 +128,117 @@ def split_profile(labelled: DataFrame, features: Sequence[str] = FEATURES) -> Da
     n_columns = len(features) + 2
     return (labelled.groupBy("asset", "split").agg(F.count("*").alias("n_rows"))
             .withColumn("n_columns", F.lit(n_columns).cast("int")))
+
+
+# Reference SQL (DuckDB) for the feature table and the queries built on it, at the
+# default run date (2025-03-21, 3 training years, 3 test months, delayed); used to test them.
+def _reference_sql(as_of: dt.date = dt.date(2025, 3, 21)) -> dict[str, str]:
+    from coinfold.plans.prices import _DAILY_CTE
+    from coinfold.sources.macro import DAILY_MACRO_CTE
+
+    train, test = time_intervals(as_of)
+    scan = scan_bounds(train, test)
+    lo, hi = f"DATE '{scan.start}'", f"DATE '{scan.end}'"
+    base = MONTHLY_MEASURES + [f"{m}_change" for m in MONTHLY_MEASURES]
+    fill = ", ".join(f"last_value({c} IGNORE NULLS) OVER fw AS {c}" for c in DAILY_COLUMNS)
+    avgs = ", ".join(f"avg({c}) AS {c}" for c in DAILY_COLUMNS)
+    measures = ", ".join(
+        [c for c in DAILY_COLUMNS if c != "premium_rate"]
+        + ["CASE WHEN spot_close = 0 THEN NULL ELSE (futures_close - spot_close) / spot_close"
+           " * 100 END AS premium_rate",
+           "spot_high - spot_low AS spot_high_low_range",
+           "futures_high - futures_low AS futures_high_low_range"])
+    pads = ", ".join(f"last_value({m} IGNORE NULLS) OVER pw AS p_{m}" for m in MONTHLY_MEASURES)
+    changes = ", ".join(
+        f"""CASE WHEN p_{m} IS NULL OR q_{m} IS NULL THEN 0.0
+                 WHEN q_{m} = 0 AND p_{m} > 0 THEN 'infinity'::DOUBLE
+                 WHEN q_{m} = 0 AND p_{m} < 0 THEN '-infinity'::DOUBLE
+                 WHEN q_{m} = 0 THEN 0.0
+                 ELSE (p_{m} / q_{m} - 1) * 100 END AS {m}_change""" for m in MONTHLY_MEASURES)
+    prevs = ", ".join(f"lag(p_{m}) OVER lw AS q_{m}" for m in MONTHLY_MEASURES)
+    lags = ", ".join(f"lag({c}, {n}) OVER lw AS {c}_lag_{n}" for c in base for n in DEFAULT_LAGS)
+    complete = " AND ".join(f"{f} IS NOT NULL" for f in FEATURES)
+    table = ("WITH " + _DAILY_CTE + ",\n" + DAILY_MACRO_CTE + f""",
+cut AS (SELECT * FROM daily WHERE trade_date BETWEEN {lo} AND {hi}),
+mcut AS (SELECT * FROM daily_macro WHERE trade_date BETWEEN {lo} AND {hi}),
+joined AS (SELECT c.*, m.fed_rate, m.sp500_index, m.vix_index, m.dxy_index
+           FROM cut c LEFT JOIN mcut m USING (trade_date)),
+filled AS (SELECT asset, trade_date, {fill} FROM joined
+           WINDOW fw AS (PARTITION BY asset ORDER BY trade_date
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+means AS (SELECT asset, last_day(trade_date) AS trade_date, {avgs} FROM filled GROUP BY ALL),
+mb AS (SELECT asset, min(trade_date) AS mlo, max(trade_date) AS mhi FROM means GROUP BY asset),
+ms AS (SELECT asset, CAST(last_day(unnest(generate_series(CAST(date_trunc('month', mlo) AS DATE),
+                                                         mhi, INTERVAL 1 MONTH))) AS DATE)
+              AS trade_date FROM mb),
+monthly AS (SELECT s.asset, s.trade_date, {', '.join(DAILY_COLUMNS)}
+            FROM ms s LEFT JOIN means USING (asset, trade_date)),
+meas AS (SELECT asset, trade_date, {measures} FROM monthly),
+padded AS (SELECT *, {pads} FROM meas
+           WINDOW pw AS (PARTITION BY asset ORDER BY trade_date
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+prevd AS (SELECT *, {prevs} FROM padded WINDOW lw AS (PARTITION BY asset ORDER BY trade_date)),
+chg AS (SELECT asset, trade_date, {', '.join(MONTHLY_MEASURES)}, {changes} FROM prevd),
+lagged AS (SELECT *, {lags} FROM chg WINDOW lw AS (PARTITION BY asset ORDER BY trade_date)),
+feature_table AS (SELECT asset, trade_date, {', '.join(FEATURES)} FROM lagged
+                  WHERE {complete}),
+labelled AS (
+  SELECT *, CASE WHEN trade_date BETWEEN DATE '{train.start}' AND DATE '{train.end}'
+                 THEN 'train'
+                 WHEN trade_date BETWEEN DATE '{test.start}' AND DATE '{test.end}'
+                 THEN 'test' END AS split
+  FROM (SELECT *, CASE WHEN lead(trade_date) OVER lw2 = last_day(trade_date + INTERVAL 1 MONTH)
+                       THEN lead(spot_close_change) OVER lw2 END AS {LABEL}
+        FROM feature_table WINDOW lw2 AS (PARTITION BY asset ORDER BY trade_date))
+  WHERE {LABEL} IS NOT NULL),
+splits AS (SELECT * FROM labelled WHERE split IS NOT NULL)
+""")
+    finite = ", ".join(f"CASE WHEN isinf({f}) OR isnan({f}) THEN NULL ELSE {f} END AS {f}"
+                       for f in FEATURES)
+    long = f"""long AS (UNPIVOT (SELECT asset, trade_date, split, {LABEL}, {finite} FROM splits)
+               ON {', '.join(FEATURES)} INTO NAME feature VALUE x)"""
+    corr = f""",
+{long},
+agg AS (SELECT asset, feature, regr_count({LABEL}, x) AS n, regr_sxx({LABEL}, x) AS sxx,
+               regr_syy({LABEL}, x) AS syy, regr_sxy({LABEL}, x) AS sxy
+        FROM long GROUP BY asset, feature),
+corr AS (SELECT asset, feature,
+                CASE WHEN n >= 2 AND sxx > 0 AND syy > 0
+                     THEN least(greatest(sxy / sqrt(sxx * syy), -1.0), 1.0) END AS r FROM agg)
+"""
+    train_rows = "(SELECT * FROM splits WHERE split = 'train')"
+    return {
+        "monthly_feature_table": table + "SELECT * FROM feature_table",
+        "labelled_splits": table + f"SELECT asset, trade_date, split, {LABEL} FROM splits",
+        "split_profile": table + f"""SELECT asset, split, count(*) AS n_rows,
+            CAST({len(FEATURES) + 2} AS INTEGER) AS n_columns FROM splits GROUP BY ALL""",
+        "drift_baseline_rows": table + f"""SELECT asset, trade_date, recency FROM (
+            SELECT asset, trade_date, CAST(row_number() OVER (PARTITION BY asset
+                   ORDER BY trade_date DESC) AS INTEGER) AS recency FROM {train_rows})
+            WHERE recency <= 6""",
+        "contiguous_folds": table + f"""SELECT asset, trade_date,
+            CAST(ntile(5) OVER (PARTITION BY asset ORDER BY trade_date) - 1 AS INTEGER) AS fold
+            FROM {train_rows}""",
+        "expanding_folds": table + f""",
+pos AS (SELECT asset, trade_date, row_number() OVER (PARTITION BY asset ORDER BY trade_date) AS p,
+               count(*) OVER (PARTITION BY asset) AS n FROM {train_rows}),
+f AS (SELECT pos.*, CAST(k AS INTEGER) AS fold, n - 3 + k AS v
+      FROM pos, (SELECT unnest([1, 2, 3]) AS k))
+SELECT asset, fold, trade_date, CASE WHEN p = v THEN 'validate' ELSE 'train' END AS role
+FROM f WHERE v >= 2 AND p <= v""",
+        "target_correlation": table + corr + "SELECT asset, feature, r, abs(r) AS abs_r FROM corr",
+        "correlation_screen": table + corr + """SELECT asset, feature, abs(r) AS abs_r,
+            CAST(row_number() OVER (PARTITION BY asset ORDER BY abs(r) DESC, feature)
+                 AS INTEGER) AS rank
+            FROM corr WHERE abs(r) > 0.05""",
+        "standardise": table + f""",
+{long},
+st AS (SELECT *, avg(CASE WHEN split = 'train' THEN x END) OVER w AS mu,
+              stddev_pop(CASE WHEN split = 'train' THEN x END) OVER w AS sd
+       FROM long WINDOW w AS (PARTITION BY asset, feature))
+SELECT asset, trade_date, feature, split,
+       (x - mu) / CASE WHEN sd > 0 THEN sd ELSE 1.0 END AS z FROM st""",
+    }
+
+
+FEATURE_QUERIES_SQL = _reference_sql()
