@@ -242,3 +242,12 @@ SELECT asset, trade_date, feature, split,
 
 
 FEATURE_QUERIES_SQL = _reference_sql()
+MONTHLY_FEATURE_TABLE_SQL = FEATURE_QUERIES_SQL["monthly_feature_table"]
+LABELLED_SPLITS_SQL = FEATURE_QUERIES_SQL["labelled_splits"]
+SPLIT_PROFILE_SQL = FEATURE_QUERIES_SQL["split_profile"]
+DRIFT_BASELINE_ROWS_SQL = FEATURE_QUERIES_SQL["drift_baseline_rows"]
+CONTIGUOUS_FOLDS_SQL = FEATURE_QUERIES_SQL["contiguous_folds"]
+EXPANDING_FOLDS_SQL = FEATURE_QUERIES_SQL["expanding_folds"]
+TARGET_CORRELATION_SQL = FEATURE_QUERIES_SQL["target_correlation"]
+CORRELATION_SCREEN_SQL = FEATURE_QUERIES_SQL["correlation_screen"]
+STANDARDISE_SQL = FEATURE_QUERIES_SQL["standardise"]
