@@ -13,12 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from coinfold.functions.columns import premium_rate
 from coinfold.functions.dates import refresh_window
 from coinfold.operators.timeseries import (add_changes, daily_spine, fill_gaps, forward_fill,
-                                           resample_mean, running_window, series_window)
+                                           resample_mean)
 from coinfold.schemas import BAR_FIELDS, MACRO_SERIES, PRICE_COLUMNS
 from coinfold.sources.bars import RESOLVED_BARS_CTE
 from coinfold.sources.macro import DAILY_MACRO_CTE, daily_macro
@@ -139,7 +138,7 @@ def daily_feature_input(bars: DataFrame, quotes: DataFrame, start: dt.date | Non
 
 __all__ = ["daily_prices", "calendar_spine", "join_and_fill", "monthly_resample",
            "monthly_premium_spread", "monthly_price_change", "monthly_change_all_measures",
-           "daily_feature_input", "series_window", "running_window"]
+           "daily_feature_input"]
 
 
 # Reference SQL (DuckDB) for the daily and monthly price queries, used to test them.

@@ -39,7 +39,7 @@ def file_name(path: str | Column) -> Column:
     return F.regexp_extract(p, r"([^/]*)$", 1)
 
 
-def _name_fields(path_col: str = "path") -> list[Column]:
+def file_name_fields(path_col: str = "path") -> list[Column]:
     name = file_name(path_col)
     date_text = F.regexp_extract(name, NAME_PATTERN, 1)
     file_date = F.when(date_text != "", F.try_to_date(date_text, "yyyyMMdd"))
@@ -50,7 +50,7 @@ def _name_fields(path_col: str = "path") -> list[Column]:
     ]
 
 
-def _flatten_variant(v: Column) -> list[Column]:
+def flatten_snapshot_fields(v: Column) -> list[Column]:
     def get(name: str) -> Column:
         path, typ = SNAPSHOT_FIELDS[name]
         return F.try_variant_get(v, path, typ)
@@ -81,8 +81,8 @@ def classify_documents(files: DataFrame) -> DataFrame:
     v = F.try_parse_json("body")
     is_object = v.isNotNull() & (F.regexp_extract("body", r"^\s*(.)", 1) == "{")
     parsed = files.select(
-        "doc_id", "asset", "path", "landed_at", *_name_fields("path"),
-        is_object.alias("_is_object"), *_flatten_variant(v))
+        "doc_id", "asset", "path", "landed_at", *file_name_fields("path"),
+        is_object.alias("_is_object"), *flatten_snapshot_fields(v))
     reason = (F.when(F.col("file_date").isNull() | F.col("file_number").isNull(), F.lit("name"))
               .when(~F.col("_is_object"), F.lit("json"))
               .when(F.col("snapshot_time").isNull(), F.lit("timestamp")))
@@ -170,7 +170,7 @@ def read_snapshot_json(spark: SparkSession, path: str) -> DataFrame:
     flat = raw.select(
         F.lit(None).cast("long").alias("doc_id"),
         F.lit(None).cast("string").alias("asset"),
-        "path", *_name_fields("path"),
+        "path", *file_name_fields("path"),
         snapshot_time.alias("snapshot_time"),
         nonzero_or_null("spot_price").alias("spot_price"),
         F.col("funding_rate.fundingRate").try_cast("double").alias("funding_rate"),

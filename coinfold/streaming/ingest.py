@@ -25,8 +25,7 @@ from coinfold.functions.columns import fear_greed_band
 from coinfold.schemas import MARKET_MEASURES, TABLE_SCHEMAS
 from coinfold.session import ship_package, work_path
 from coinfold.sources.sinks import write_partitioned_upsert
-from coinfold.sources.snapshots import (SCAN_COLUMNS, _flatten_variant, _name_fields,
-                                        late_limit_micros)
+from coinfold.sources.snapshots import flatten_snapshot_fields, file_name_fields, late_limit_micros
 
 MARKET_OUT = ["asset", "trade_date", *MARKET_MEASURES, "fear_greed_cls"]
 
@@ -47,8 +46,8 @@ def valid_snapshots_stream(files: DataFrame) -> DataFrame:
     """Per-row validation and flattening of streamed snapshot documents."""
     v = F.try_parse_json("body")
     is_object = v.isNotNull() & (F.regexp_extract("body", r"^\s*(.)", 1) == "{")
-    parsed = files.select("doc_id", "asset", "path", "landed_at", *_name_fields("path"),
-                          is_object.alias("_ok"), *_flatten_variant(v))
+    parsed = files.select("doc_id", "asset", "path", "landed_at", *file_name_fields("path"),
+                          is_object.alias("_ok"), *flatten_snapshot_fields(v))
     valid = (F.col("file_date").isNotNull() & F.col("file_number").isNotNull() & F.col("_ok")
              & F.col("snapshot_time").isNotNull())
     return (parsed.where(valid).drop("_ok")
@@ -230,4 +229,4 @@ def drift_alert_stream(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 __all__ = ["snapshot_ingest_stream", "latest_metrics_stream", "drift_alert_stream",
-           "table_stream", "valid_snapshots_stream", "SCAN_COLUMNS"]
+           "table_stream", "valid_snapshots_stream"]
