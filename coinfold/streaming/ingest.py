@@ -68,19 +68,26 @@ STATE_SCHEMA = T.StructType([
     T.StructField("sums", T.ArrayType(T.ArrayType(T.DoubleType()))),
     T.StructField("counts", T.ArrayType(T.ArrayType(T.LongType()))),
 ])
+# Partial sums and counts of a closed day from one (asset, salt) state group.
+PARTIAL_SCHEMA = T.StructType([T.StructField("asset", T.StringType()),
+                               T.StructField("trade_date", T.DateType())]
+                              + [T.StructField(f"s_{c}", T.DoubleType()) for c in MARKET_MEASURES]
+                              + [T.StructField(f"n_{c}", T.LongType()) for c in MARKET_MEASURES])
 DAY_SCHEMA = T.StructType([T.StructField("asset", T.StringType()),
                            T.StructField("trade_date", T.DateType())]
                           + [T.StructField(c, T.DoubleType()) for c in MARKET_MEASURES])
+SALTS = 16
 
 
 def _close_days(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Keep an asset's open days as running sums; emit each day once the watermark passes it.
+    """Keep one (asset, salt) group's open days as running sums; emit closed days' partials.
 
     State holds only days not yet closed, so it stays as small as the
     lateness bound allows; the event-time timeout is the earliest open
-    day's limit.
+    day's limit.  Every salt of a day closes in the same micro-batch (they
+    share the watermark and the limit), where the partials are combined.
     """
-    (asset,) = key
+    asset = key[0]
     open_days: dict = {}
     if state.exists:
         days, limits, sums, counts = state.get
@@ -109,7 +116,8 @@ def _close_days(key, batches: Iterator[pd.DataFrame], state: GroupState):
         state.remove()
     if closed:
         rows = [{"asset": asset, "trade_date": d,
-                 **{c: (sm / ct if ct else None) for c, sm, ct in zip(MARKET_MEASURES, v[1], v[2])}}
+                 **{f"s_{c}": sm for c, sm in zip(MARKET_MEASURES, v[1])},
+                 **{f"n_{c}": ct for c, ct in zip(MARKET_MEASURES, v[2])}}
                 for d, v in sorted(closed.items())]
         yield pd.DataFrame(rows)
 
@@ -123,7 +131,9 @@ def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None =
     stream has seen a landing past that limit (the event-time watermark on
     ``landed_at``), and its means are then merged into the daily table by
     (asset, trade_date).  Redelivered documents are removed by a
-    watermark-bounded de-duplication on (doc_id, landed_at).
+    watermark-bounded de-duplication on (doc_id, landed_at).  State is kept
+    per (asset, salt of doc_id), so a hot asset's documents are summed by
+    many tasks; the partial sums of a day are combined when it closes.
     """
     ship_package(spark)
     out_dir = out_dir or work_path(spark, "snapshot-ingest")
@@ -133,19 +143,26 @@ def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None =
     limit_us = late_limit_micros("trade_date", grace_hours)
     counted = (snaps.where(F.unix_micros("landed_at") <= limit_us)
                .withColumn("limit_ms", (limit_us / 1000).cast("long"))
-               .select("asset", "trade_date", "landed_at", "limit_ms",
+               .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+               .select("asset", "salt", "trade_date", "landed_at", "limit_ms",
                        *[F.col(c).cast("double").alias(c) for c in MARKET_MEASURES]))
-    days = counted.groupBy("asset").applyInPandasWithState(
-        _close_days, DAY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    partials = counted.groupBy("asset", "salt").applyInPandasWithState(
+        _close_days, PARTIAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("fear_greed_cls", fear_greed_band("fear_greed_value"))
+        sums = batch.groupBy("asset", "trade_date").agg(
+            *[F.sum(f"s_{c}").alias(f"s_{c}") for c in MARKET_MEASURES],
+            *[F.sum(f"n_{c}").alias(f"n_{c}") for c in MARKET_MEASURES])
+        means = sums.select("asset", "trade_date", *[
+            (F.col(f"s_{c}") / F.when(F.col(f"n_{c}") > 0, F.col(f"n_{c}"))).alias(c)
+            for c in MARKET_MEASURES])
+        rows = means.withColumn("fear_greed_cls", fear_greed_band("fear_greed_value"))
         if not rows.isEmpty():
             write_partitioned_upsert(spark, rows.withColumn(
                 "month", F.date_format("trade_date", "yyyy-MM")), table_dir,
                 ["asset", "trade_date"], "month")
 
-    _run(days.writeStream.outputMode("append").foreachBatch(merge), ckpt)
+    _run(partials.writeStream.outputMode("append").foreachBatch(merge), ckpt)
     if not os.path.isdir(table_dir):
         return spark.createDataFrame([], DAY_SCHEMA.add("fear_greed_cls", T.StringType()))
     return spark.read.parquet(table_dir).select(*MARKET_OUT)
