@@ -560,7 +560,13 @@ def combined_screen(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_selection_two_stage(spark: SparkSession, root: str,
                                 as_of: dt.date = TRAINING_RUN_DATE) -> DataFrame:
-    """Two-stage selection stored as the run date's feature set per asset."""
+    """Two-stage selection stored as the run date's feature set per asset.
+
+    The stored table starts as the landed ``feature_sets``; each asset's final
+    selection (sorted by name) is upserted under its name and the run date,
+    replacing a same-day earlier one.  An asset whose selection comes out
+    empty gets no new version, so its previous set stays the newest.
+    """
     _, final = sel.two_stage_selection(_t(spark, root, "price_bars"),
                                        _t(spark, root, "macro_quotes"), as_of)
     return _store_sets(spark, _t(spark, root, "feature_sets"),
