@@ -298,3 +298,34 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
     assert a == b
+
+
+def test_payload_values_and_retries(spark):
+    from coinfold.sources.payloads import payload_extract, snapshot_assembly
+    t0 = dt.datetime(2024, 5, 1, 4, 0, 0)
+    later = dt.datetime(2024, 5, 1, 4, 0, 5)
+    # Provider responses made up for the test: a failed call, an empty answer,
+    # a retry, a zero string and a usdt body.
+    rows = [
+        (1, t0, "A", "spot_price", 503, t0, None),
+        (2, t0, "A", "spot_price", 200, later, '{"price":"0.00000000"}'),
+        (3, t0, "A", "funding_rate", 200, t0, "[]"),
+        (4, t0, "A", "funding_rate", 200, later, '[{"fundingRate":"0.0001"}]'),
+        (5, t0, "A", "fear_greed_index", 200, t0,
+         '{"data":[{"value":"54","value_classification":"Neutral"}]}'),
+        (6, t0, "A", "usdt_supply", 200, t0,
+         '{"symbol":"usdt","market_data":{"circulating_supply":1.5e11,"market_cap":{"usd":2e11}}}'),
+        (7, t0, "A", "open_interest", 200, t0, '{"openInterest":"oops"}'),
+        (7, t0, "A", "open_interest", 200, t0, '{"openInterest":"oops"}'),
+    ]
+    df = spark.createDataFrame(rows, "payload_id long, poll_ts timestamp, asset string, "
+                                     "source string, status int, fetched_at timestamp, body string")
+    ext = {r.payload_id: r for r in payload_extract(df).collect()}
+    assert len(ext) == 7
+    assert ext[1].value is None and ext[2].value == 0.0 and ext[3].value is None
+    assert ext[5].value == 54.0 and ext[5].label == "Neutral"
+    assert ext[6].label == "USDT" and ext[6].market_cap == 2e11 and ext[7].value is None
+    snap = snapshot_assembly(payload_extract(df)).first()
+    assert snap.spot_price == 0.0 and snap.funding_rate == 0.0001
+    assert snap.fear_greed_value == 54 and snap.usdt_symbol == "USDT"
+    assert snap.open_interest is None and snap.leverage_ratio is None
