@@ -68,3 +68,13 @@ def test_json_export_reads_back_as_assembled(spark, sf0001):
         "fear_greed_cls", "usdt_supply", "usdt_market_cap")
     assert docs.count() == assembled.count()
     assert_same(_rows(back), _rows(expect))
+
+
+def test_every_document_is_scanned_or_quarantined_once(spark, data_root):
+    from coinfold.sources.snapshots import snapshot_quarantine, snapshot_scan
+    from coinfold.sources.tables import read_table
+    files = read_table(spark, f"{data_root}/odd", "snapshot_files")
+    ok = {r.doc_id for r in snapshot_scan(files).select("doc_id").collect()}
+    bad = [r.doc_id for r in snapshot_quarantine(files).select("doc_id").collect()]
+    assert not ok & set(bad) and len(bad) == len(set(bad))
+    assert ok | set(bad) == {r.doc_id for r in files.select("doc_id").distinct().collect()}
