@@ -113,3 +113,18 @@ def test_walk_forward_tables_equal_single_date_tables(spark, sf001):
         b = rows_of([tuple(r) for r in single.collect()])
         assert len(a) > 0
         assert_same(a, b)
+
+
+def test_cv_score_laws(spark, sf001):
+    from coinfold import api
+    rows = api.cv_score(spark, sf001).collect()
+    labels = {(r.asset, r.trade_date): r.spot_close_change_next
+              for r in api.labelled_splits(spark, sf001).collect()}
+    assert rows
+    for asset in {r.asset for r in rows}:
+        mine = [r for r in rows if r.asset == asset]
+        assert len({r.cv_score for r in mine}) == 1
+        assert mine[0].cv_score == pytest.approx(sum(r.abs_error for r in mine) / len(mine))
+        for r in mine:
+            assert r.y_true == labels[(asset, r.trade_date)]
+            assert r.abs_error == pytest.approx(abs(r.y_true - r.y_pred))
