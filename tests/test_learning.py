@@ -128,3 +128,20 @@ def test_cv_score_laws(spark, sf001):
         for r in mine:
             assert r.y_true == labels[(asset, r.trade_date)]
             assert r.abs_error == pytest.approx(abs(r.y_true - r.y_pred))
+
+
+def test_scoring_and_forecast_laws(spark, sf001):
+    from coinfold import api
+    scored = api.batch_scoring(spark, sf001).collect()
+    test_rows = {(r.asset, r.trade_date) for r in api.labelled_splits(spark, sf001).collect()
+                 if r.split == "test"}
+    assert {(r.asset, r.trade_date) for r in scored} == test_rows and len(scored) == len(test_rows)
+    assert all(np.isfinite(r.y_pred) for r in scored)
+    fc = api.one_step_forecast(spark, sf001).collect()
+    newest = {}
+    for r in api.monthly_feature_table(spark, sf001).select("asset", "trade_date").collect():
+        newest[r.asset] = max(newest.get(r.asset, r.trade_date), r.trade_date)
+    assert {r.asset: r.source_date for r in fc} == newest
+    for r in fc:
+        nxt = add_months(r.source_date.replace(day=1), 1)
+        assert r.forecast_month == f"{nxt.year:04d}-{nxt.month:02d}" and np.isfinite(r.forecast)
