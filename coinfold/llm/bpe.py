@@ -28,10 +28,11 @@ WORD_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
 #: Stands for "no pair" in a segment tree; symbols merged together.
 NONE = np.int32(2**31 - 1)
-SYMBOLS = 1 << 16
+SYMBOLS = 1 << 15
 #: The cache of encoded words: slots to find them by hash, and the token ids it may hold.
 SLOT_BITS = 21
-CACHED_IDS = 20_000_000
+CACHED_IDS = 8_000_000
+KNOWN_WORDS = 200_000
 #: Weights of bytes and of their offsets in the hash of a stretch of text.
 BYTE_HASHES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
 POWERS = np.random.default_rng(8).integers(1, 2**62, 4093).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,18 +85,26 @@ class Vocabulary:
         """Empty the cache of encoded words."""
         self.known: dict[str, int] = {}
         self.seen = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.place = np.zeros(1 << SLOT_BITS, np.int64)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.place = np.zeros(1 << SLOT_BITS, np.int32)
+        self.starts = np.zeros(1024, np.int32)
+        self.lengths = np.zeros(1024, np.int32)
+        self.ids = np.zeros(1024, np.int32)
+        self.n_words = self.n_ids = 0
 
-    def store(self, ids: list[np.ndarray], lengths: np.ndarray) -> range:
+    def store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Append the ids of some words; returns their places in the store."""
-        first = len(self.starts)
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, *ids))
-        return range(first, len(self.starts))
+        words, end = self.n_words + len(lengths), self.n_ids + len(ids)
+        if words > len(self.starts):
+            self.starts = np.resize(self.starts, 2 * words)
+            self.lengths = np.resize(self.lengths, 2 * words)
+        if end > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * end)
+        places = np.arange(self.n_words, words)
+        self.starts[places] = self.n_ids + np.cumsum(lengths) - lengths
+        self.lengths[places] = lengths
+        self.ids[self.n_ids:end] = ids
+        self.n_words, self.n_ids = words, end
+        return places
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or NONE where the pair can't be merged."""
@@ -161,14 +170,16 @@ class Vocabulary:
             step = max(1, SYMBOLS // size)
             done = [self.merge(flat, starts[part], lengths[part], size)
                     for part in (chosen[k:k + step] for k in range(0, len(chosen), step))]
-            places = self.store([ids for ids, _ in done], np.concatenate([n for _, n in done]))
-            self.known.update(zip([words[k] for k in chosen.tolist()], places))
+            places = self.store(np.concatenate([ids for ids, _ in done]), np.concatenate([n for _, n in done]))
+            self.known.update(zip([words[k] for k in chosen.tolist()], places.tolist()))
 
     def places(self, words: list[str]) -> np.ndarray:
         """Places in the store of words as the pre-tokeniser splits them, encoding new ones."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
         new = set(words).difference(self.known)
         for token in new & self.special.keys():
-            self.known[token] = self.store([np.array([self.special[token]], np.int32)], np.ones(1, np.int64))[0]
+            self.known[token] = int(self.store(np.array([self.special[token]]), np.ones(1, np.int64))[0])
         if new := list(new - self.special.keys()):
             self.learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -187,10 +198,18 @@ class Vocabulary:
         """Encode stretches between two spaces; returns their places in the store."""
         split = [self.split_unit(u) for u in units]
         at = self.places([w for words in split for w in words])
-        ends = np.concatenate(([0], np.cumsum(self.lengths[at])))
-        lengths = np.diff(ends[np.cumsum([0] + [len(words) for words in split])])
-        ids = self.ids[ragged(self.starts[at], self.lengths[at])]
-        return np.array(self.store([ids], lengths))
+        n_words = np.array([len(words) for words in split], np.int64)
+        ends = np.cumsum(n_words)
+        places = np.empty(len(units), np.int64)
+        # A stretch that is one word shares the place of that word.
+        single = n_words == 1
+        places[single] = at[ends[single] - 1]
+        many = np.nonzero(~single)[0]
+        own = at[ragged(ends[many] - n_words[many], n_words[many])]
+        sums = np.concatenate(([0], np.cumsum(self.lengths[own])))
+        lengths = np.diff(sums[np.concatenate(([0], np.cumsum(n_words[many])))])
+        places[many] = self.store(self.ids[ragged(self.starts[own], self.lengths[own])], lengths)
+        return places
 
     def words_of(self, text: str) -> list[str]:
         """The words of a text; special tokens stand for themselves."""
@@ -233,7 +252,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and how many each text has."""
-        if len(self.ids) > CACHED_IDS:
+        if self.n_ids > CACHED_IDS:
             self.forget()
         whole = np.array([not t or "<|" in t for t in texts])
         raw = [b"" if w else t.encode("utf-8", "replace") for t, w in zip(texts, whole)]

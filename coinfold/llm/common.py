@@ -12,8 +12,12 @@ from coinfold.session import checkpoint_root, ship_package
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Table ``<root>/<table>.parquet``, from any store that Spark can read."""
+    """Table ``<root>/<table>.parquet``, from any store that Spark can read.
+
+    Rows reach Python a thousand at a time, because texts may be long.
+    """
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
@@ -28,8 +32,8 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def text_chunks(texts: list[str | None], size: int = 2_000_000) -> Iterator[list[str]]:
-    """The texts in order, a few megabytes at a time, with null as empty."""
+def text_chunks(texts: list[str | None], size: int = 500_000) -> Iterator[list[str]]:
+    """The texts in order, about half a megabyte at a time, with null as empty."""
     chunk: list[str] = []
     held = 0
     for text in texts:

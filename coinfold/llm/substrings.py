@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinfold.llm.common import ragged
+from coinfold.llm.common import ragged, stored
 
 GRAM = 32
 #: Positions and lengths of runs are packed into one long.
@@ -100,10 +100,11 @@ def repeated_in_buckets(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"id": found[begins, 0], "start": found[begins, 1], "end": found[ends, 1] + length})
 
 
-def repeats(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges (id, start, end) of bytes covered by strings that also start earlier.
+def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    """Runs with repeats, for each id: whole (places) and mixed (place and bucket).
 
-    ``texts`` has id and text, spread by id.
+    All strings of a whole run also start earlier.  A mixed run is the first of its kind
+    in a bucket of several kinds, so its strings have to be compared one by one.
     """
 
     def all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +115,7 @@ def repeats(texts: DataFrame, length: int) -> DataFrame:
                 if len(data) >= length:
                     gram, whole, start, number, offset = runs(data, length)
                     found.append((np.full(len(gram), key), gram.view(np.int64), whole.view(np.int64) >> 32,
-                                  start, number))
+                                  start << 12 | number))
                     held += len(gram)
                 if held > 200_000:
                     yield frame(found)
@@ -122,29 +123,33 @@ def repeats(texts: DataFrame, length: int) -> DataFrame:
             yield frame(found)
 
     def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 5
-        return pd.DataFrame(dict(zip(("id", "gram", "whole", "start", "number"), columns)))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+        return pd.DataFrame(dict(zip(("id", "gram", "whole", "place"), columns)))
 
-    rows = texts.mapInPandas(all_runs, "id long, gram long, whole int, start int, number short")
+    rows = texts.mapInPandas(all_runs, "id long, gram long, whole int, place long")
     bucket, same = Window.partitionBy("gram"), Window.partitionBy("gram", "whole")
     rows = rows.withColumns({"low": F.min("whole").over(bucket), "high": F.max("whole").over(bucket)}) \
-        .withColumn("first", F.min(F.struct("id", "start")).over(same))
-    later = F.struct("id", "start") != F.col("first")
-    whole = rows.where(later).select("id", "start", (F.col("start") + F.col("number") + length - 1).alias("end"))
-    # The first run of each kind, in buckets with several kinds, is compared string by string.
-    mixed = rows.where(~later & (F.col("low") != F.col("high"))).groupBy("id").agg(
-        F.collect_set(F.struct("start", "number", "gram")).alias("runs"))
+        .withColumn("first", F.min(F.struct("id", "place")).over(same))
+    later = F.struct("id", "place") != F.col("first")
+    return rows.where(later | (F.col("low") != F.col("high"))).groupBy("id").agg(
+        F.collect_set(F.when(later, F.col("place"))).alias("whole"),
+        F.collect_set(F.when(~later, F.struct("place", "gram"))).alias("mixed"))
+
+
+def single_repeats(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
+    """Ranges (id, start, end) of the strings in mixed runs that also start earlier."""
 
     @F.pandas_udf("array<binary>")
     def cut(text: pd.Series, own: pd.Series) -> pd.Series:
         out = []
         for t, found in zip(text, own):
             data = t.encode("utf-8", "replace")
-            out.append([data[r["start"]:r["start"] + r["number"] + length - 1] for r in found])
+            out.append([data[r["place"] >> 12:(r["place"] >> 12) + (r["place"] & 4095) + length - 1] for r in found])
         return pd.Series(out, dtype=object)
 
-    pieces = texts.join(mixed, "id").select("id", F.inline(F.arrays_zip("runs", cut("text", "runs").alias("bytes")))) \
-        .select("id", "runs.start", "runs.gram", "bytes")
+    mixed = marked.where(F.size("mixed") > 0).select("id", "mixed")
+    pieces = texts.join(mixed, "id").select("id", F.inline(F.arrays_zip("mixed", cut("text", "mixed").alias("bytes")))) \
+        .select("id", F.shiftright("mixed.place", 12).cast("int").alias("start"), "mixed.gram", "bytes")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -158,33 +163,37 @@ def repeats(texts: DataFrame, length: int) -> DataFrame:
         if sum(map(len, held)):
             yield repeated_in_buckets(pd.concat(held, ignore_index=True), length)
 
-    single = pieces.repartition("gram").sortWithinPartitions("gram").mapInPandas(
-        compare, "id long, start int, end int")
-    return whole.union(single)
+    return pieces.repartition("gram").sortWithinPartitions("gram").mapInPandas(compare, "id long, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier is a smaller doc_id, or the same document before.  Strings are bytes of
-    UTF-8, never cross documents and are judged on the whole input.  Adds to ``docs``:
-    kept (binary), n_bytes, n_removed and n_spans, the number of separate removed
-    stretches.  A null text counts as empty and a null doc_id as the smallest one.
-    Rows with one doc_id are one document: a repeated row isn't earlier than itself.
+    UTF-8, never cross documents and are judged on the whole input.  Returns for each
+    row doc_id, text, kept (binary), n_bytes, n_removed and n_spans, the number of
+    separate removed stretches.  A null text counts as empty and a null doc_id as the
+    smallest one.  Rows with one doc_id are one document: a repeated row isn't earlier
+    than itself.
     """
-    key = F.coalesce(F.col("doc_id"), F.lit(-2**63)).cast("long")
-    rows = docs.withColumn("id", key).repartition("id")
-    ranges = repeats(rows.select("id", "text"), length).groupBy("id").agg(
-        F.collect_list(F.struct("start", "end")).alias("ranges"))
+    least = F.lit(-2**63)
+    rows = docs.select(F.coalesce(F.col("doc_id"), least).cast("long").alias("id"), "text")
+    # The texts are shuffled once, for both joins.
+    spread = rows.repartition("id")
+    marked = stored(repeated_runs(rows, length))
+    singles = single_repeats(spread, marked, length).groupBy("id").agg(
+        F.collect_list(F.struct("start", "end")).alias("singles"))
 
     @F.pandas_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
-    def kept(text: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def kept(text: pd.Series, whole: pd.Series, singles: pd.Series) -> pd.DataFrame:
         out = []
-        for t, own in zip(text, found):
+        for t, places, own in zip(text, whole, singles):
+            ranges = [(p >> 12, (p >> 12) + (p & 4095) + length - 1) for p in places] if places is not None else []
+            ranges += [(r["start"], r["end"]) for r in own] if own is not None else []
             data = (t or "").encode("utf-8", "replace")
             parts, at, spans = [], 0, 0
             last = -1
-            for start, end in sorted((r["start"], r["end"]) for r in own) if own is not None else ():
+            for start, end in sorted(ranges):
                 start, end = min(start, len(data)), min(end, len(data))
                 if start > last and end > start:
                     spans += 1
@@ -195,8 +204,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             out.append((left, len(data), len(data) - len(left), spans))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return rows.join(ranges, "id", "left").withColumn("cut", kept("text", "ranges")) \
-        .select(*docs.columns, "cut.*")
+    return spread.join(marked.select("id", "whole"), "id", "left").join(singles, "id", "left").select(
+        F.when(F.col("id") != least, F.col("id")).alias("doc_id"), "text", kept("text", "whole", "singles").alias("cut")) \
+        .select("doc_id", "text", "cut.*")
 
 
 def whole_characters(data: Column) -> Column:

@@ -50,11 +50,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes and more that earlier documents have.
 
     Bytes of a character that was cut in two are dropped.  A document may be left empty.
+    Rows that share an id share its lang and source.
     """
-    found = substrings.remove_repeats(docs.select(*COLUMNS))
+    found = substrings.remove_repeats(docs)
+    about = docs.groupBy("doc_id").agg(F.first("lang").alias("lang"), F.first("source").alias("source"))
     text = F.when(F.col("text").isNull(), None).when(F.col("n_removed") == 0, F.col("text")) \
         .otherwise(substrings.whole_characters(F.col("kept")))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    found = found.select(F.col("doc_id").alias("id"), text.alias("text"))
+    return found.join(about, F.col("id").eqNullSafe(F.col("doc_id")), "left").select(
+        F.col("id").alias("doc_id"), "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
