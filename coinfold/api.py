@@ -39,7 +39,7 @@ from coinfold.sources import payloads as pl
 from coinfold.sources import snapshots as sn
 from coinfold.sources.feature_sets import latest_feature_set as _latest_sets
 from coinfold.sources.feature_sets import selections_to_sets
-from coinfold.sources.sinks import write_documents, write_partitioned_upsert
+from coinfold.sources.sinks import table_exists, write_documents, write_partitioned_upsert
 from coinfold.sources.tables import read_table
 
 RUN_DATE = dt.date(2025, 3, 31)
@@ -109,7 +109,7 @@ def refresh_market_metrics(spark: SparkSession, root: str, as_of: dt.date = RUN_
     """
     table = os.path.join(out_dir or work_path(spark, "market-daily"), "market_daily")
     stored = _t(spark, root, "market_daily")
-    if not os.path.isdir(table):
+    if not table_exists(spark, table):
         _store(spark, stored, table, rf.MARKET_KEY, _month())
     docs = sn.classify_documents(_t(spark, root, "snapshot_files"))
     update = rf.market_metrics_update(docs, as_of).select(*stored.columns)

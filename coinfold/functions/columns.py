@@ -90,3 +90,24 @@ def unix_micros_of_date(d: str | Column) -> Column:
 def two_decimals(c: str | Column) -> Column:
     """Text with exactly two decimals, halves rounded away from zero."""
     return F.format_string("%.2f", F.round(col_(c), 2))
+
+
+#: A finite decimal number as text; "NaN", "1d" and "true" are none.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def variant_number(v: Column, path: str) -> Column:
+    """The number at ``path`` of a VARIANT, also from numeric text; NULL for anything else."""
+    text = F.try_variant_get(v, path, "string")
+    return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
+
+
+def json_object(body: str) -> Column:
+    """The VARIANT of a text that is one JSON object and nothing else, else NULL.
+
+    The text is parsed as the first item of a list that a zero ends, so text after
+    the object breaks the list or changes its second item.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
+    alone = (F.try_variant_get(items, "$[1]", "string") == "0") & F.try_variant_get(items, "$[2]", "string").isNull()
+    return F.when(alone & F.col(body).rlike(r"^\s*\{"), F.try_variant_get(items, "$[0]", "variant"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinfold.plans.prices import daily_prices
 from coinfold.session import work_path
 from coinfold.sources.macro import daily_macro
-from coinfold.sources.sinks import upsert, write_partitioned_upsert
+from coinfold.sources.sinks import table_exists, upsert, write_partitioned_upsert
 from coinfold.sources.snapshots import (ROLLUP_SELECT_SQL, SCAN_COLUMNS, SNAPSHOT_DOCS_CTE,
                                         FEAR_GREED_BAND_SQL, classify_documents,
                                         daily_market_rollup)
@@ -62,17 +62,12 @@ def upsert_job(spark: SparkSession, updates: DataFrame, table_dir: str,
     updates = _with_month(updates).cache()
     if updates.isEmpty():
         updates.unpersist()
-        return spark.read.parquet(table_dir) if _exists(table_dir) else updates
+        return spark.read.parquet(table_dir) if table_exists(spark, table_dir) else updates
     out = write_partitioned_upsert(spark, updates, table_dir, keys, "month")
     updates.unpersist()
     return out
 
 
-def _exists(path: str) -> bool:
-    import os
-    return os.path.isdir(path)
-
-
 def monthly_data_update(spark: SparkSession, root: str, as_of: dt.date,
                         out_dir: str | None = None) -> DataFrame:
     """Refresh the daily market, price and macro tables in one run.
@@ -86,7 +81,7 @@ def monthly_data_update(spark: SparkSession, root: str, as_of: dt.date,
     market_dir, price_dir, macro_dir = (f"{out_dir}/market_daily", f"{out_dir}/price_daily",
                                         f"{out_dir}/macro_daily")
     docs = classify_documents(read_table(spark, root, "snapshot_files")).cache()
-    if not _exists(market_dir):
+    if not table_exists(spark, market_dir):
         upsert_job(spark, read_table(spark, root, "market_daily"), market_dir, MARKET_KEY)
     market = upsert_job(spark, market_metrics_update(docs, as_of), market_dir, MARKET_KEY)
     quarantine(docs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

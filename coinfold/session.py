@@ -38,8 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster that setting points at storage every executor and a restarted
     driver can reach; jobs keep checkpoints, staging copies and stream state
-    under it.  Only when it is unset (a bare local session) is a fresh local
-    folder created for the session.
+    under it.  A local session may leave it unset and then gets a fresh local
+    folder; on a cluster that is an error, as executors would not share it.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,8 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             root = os.path.dirname(current.rstrip("/"))
-        else:
+        elif sc.master.startswith("local[") or sc.master == "local":
             root = tempfile.mkdtemp(prefix="coinfold-ckpt-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if root.startswith("file:"):
         root = root[len("file:"):]
     if not sc.getCheckpointDir():
@@ -68,9 +70,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 
     Grouped-map and pandas UDF functions refer to this package's modules, so
-    executors need it on their path.  The package is zipped into the shared
-    work folder and registered with ``addPyFile``, which distributes it to
-    every executor, including ones started after an executor loss.
+    executors need it on their path.  The driver zips the package and registers it
+    with ``addPyFile``, which sends it to every executor, also to later ones.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -78,8 +79,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     import shutil
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="coinfold-package-")
     archive = shutil.make_archive(os.path.join(target, "coinfold"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="coinfold")
     sc.addPyFile(archive)

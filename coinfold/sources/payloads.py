@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from coinfold.functions.columns import wall_clock, zone_date
+from coinfold.functions.columns import variant_number, wall_clock, zone_date
 from coinfold.sources.snapshots import PRODUCER_ZONE
 
 # JSON paths of each provider's value, label and market cap.
@@ -34,7 +34,7 @@ def _by_source(v: Column, field: str, typ: str) -> Column:
     for source, paths in PAYLOAD_PATHS.items():
         if field not in paths:
             continue
-        value = F.try_variant_get(v, paths[field], typ)
+        value = variant_number(v, paths[field]) if typ == "double" else F.try_variant_get(v, paths[field], typ)
         expr = (F.when(F.col("source") == source, value) if expr is None
                 else expr.when(F.col("source") == source, value))
     return expr

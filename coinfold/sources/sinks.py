@@ -54,7 +54,7 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     carries is replaced (a rerun of a group replaces all its rows) instead
     of matching row keys.  Returns the table as read back.
     """
-    exists = _table_exists(spark, table_dir)
+    exists = table_exists(spark, table_dir)
     if exists:
         stored = spark.read.parquet(table_dir)
         touched = updates.select(partition_col).distinct()
@@ -78,15 +78,20 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     return spark.read.parquet(table_dir)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    if _is_local(path):
-        p = path.replace("file:", "")
-        return os.path.isdir(p) and any(not n.startswith(("_", ".")) for n in os.listdir(p))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(store.exists(target) and store.getFileStatus(target).isDirectory())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``: a folder with something but hidden files."""
+    if not is_folder(spark, path):
         return False
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in files)
 
 
 def write_documents(docs: DataFrame, root: str, folder_col: str, name_col: str,

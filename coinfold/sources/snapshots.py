@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinfold.functions.columns import (fear_greed_band, nonzero_or_null, unix_micros_of_date)
+from coinfold.functions.columns import (fear_greed_band, json_object, nonzero_or_null,
+                                        unix_micros_of_date, variant_number)
 from coinfold.schemas import MARKET_MEASURES, SNAPSHOT_BODY_SCHEMA, SNAPSHOT_FIELDS
 
 # Last path segment of a snapshot document.
@@ -53,7 +54,7 @@ def file_name_fields(path_col: str = "path") -> list[Column]:
 def flatten_snapshot_fields(v: Column) -> list[Column]:
     def get(name: str) -> Column:
         path, typ = SNAPSHOT_FIELDS[name]
-        return F.try_variant_get(v, path, typ)
+        return variant_number(v, path) if typ == "double" else F.try_variant_get(v, path, typ)
 
     ts_text = get("timestamp")
     snapshot_time = F.when(ts_text.rlike(TIMESTAMP_PATTERN),
@@ -78,11 +79,10 @@ def classify_documents(files: DataFrame) -> DataFrame:
     ``reason``: NULL for a valid snapshot, else the first failed check of
     'name' (file name), 'json' (body is not one JSON object) or 'timestamp'.
     """
-    v = F.try_parse_json("body")
-    is_object = v.isNotNull() & (F.regexp_extract("body", r"^\s*(.)", 1) == "{")
+    v = json_object("body")
     parsed = files.select(
         "doc_id", "asset", "path", "landed_at", *file_name_fields("path"),
-        is_object.alias("_is_object"), *flatten_snapshot_fields(v))
+        v.isNotNull().alias("_is_object"), *flatten_snapshot_fields(v))
     reason = (F.when(F.col("file_date").isNull() | F.col("file_number").isNull(), F.lit("name"))
               .when(~F.col("_is_object"), F.lit("json"))
               .when(F.col("snapshot_time").isNull(), F.lit("timestamp")))

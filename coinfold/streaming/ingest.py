@@ -12,20 +12,17 @@ trigger to keep it running.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
-from coinfold.functions.columns import fear_greed_band
+from coinfold.functions.columns import fear_greed_band, json_object
 from coinfold.schemas import MARKET_MEASURES, TABLE_SCHEMAS
-from coinfold.session import ship_package, work_path
-from coinfold.sources.sinks import write_partitioned_upsert
-from coinfold.sources.snapshots import flatten_snapshot_fields, file_name_fields, late_limit_micros
+from coinfold.session import work_path
+from coinfold.sources.sinks import is_folder, table_exists, write_partitioned_upsert
+from coinfold.sources.snapshots import classify_documents, file_name_fields, flatten_snapshot_fields, late_limit_micros
 
 MARKET_OUT = ["asset", "trade_date", *MARKET_MEASURES, "fear_greed_cls"]
 
@@ -37,17 +34,16 @@ def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     up as they land) or a single file, matched through a glob.
     """
     path = os.path.join(root, f"{name}.parquet")
-    if not os.path.isdir(path):
+    if not is_folder(spark, path):
         path = os.path.join(root, f"{name}.parq[u]et")
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def valid_snapshots_stream(files: DataFrame) -> DataFrame:
     """Per-row validation and flattening of streamed snapshot documents."""
-    v = F.try_parse_json("body")
-    is_object = v.isNotNull() & (F.regexp_extract("body", r"^\s*(.)", 1) == "{")
+    v = json_object("body")
     parsed = files.select("doc_id", "asset", "path", "landed_at", *file_name_fields("path"),
-                          is_object.alias("_ok"), *flatten_snapshot_fields(v))
+                          v.isNotNull().alias("_ok"), *flatten_snapshot_fields(v))
     valid = (F.col("file_date").isNotNull() & F.col("file_number").isNotNull() & F.col("_ok")
              & F.col("snapshot_time").isNotNull())
     return (parsed.where(valid).drop("_ok")
@@ -61,110 +57,55 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ closed daily metrics
 
-# Per asset, the open days' running sums and counts as parallel arrays.
-STATE_SCHEMA = T.StructType([
-    T.StructField("days", T.ArrayType(T.DateType())),
-    T.StructField("limits", T.ArrayType(T.LongType())),
-    T.StructField("sums", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("counts", T.ArrayType(T.ArrayType(T.LongType()))),
-])
-# Partial sums and counts of a closed day from one (asset, salt) state group.
-PARTIAL_SCHEMA = T.StructType([T.StructField("asset", T.StringType()),
-                               T.StructField("trade_date", T.DateType())]
-                              + [T.StructField(f"s_{c}", T.DoubleType()) for c in MARKET_MEASURES]
-                              + [T.StructField(f"n_{c}", T.LongType()) for c in MARKET_MEASURES])
+COUNTED_SCHEMA = ("doc_id long, asset string, " + ", ".join(f"{c} double" for c in MARKET_MEASURES)
+                  + ", batch long, trade_date date")
 DAY_SCHEMA = T.StructType([T.StructField("asset", T.StringType()),
                            T.StructField("trade_date", T.DateType())]
-                          + [T.StructField(c, T.DoubleType()) for c in MARKET_MEASURES])
-SALTS = 16
-
-
-def _close_days(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Keep one (asset, salt) group's open days as running sums; emit closed days' partials.
-
-    State holds only days not yet closed, so it stays as small as the
-    lateness bound allows; the event-time timeout is the earliest open
-    day's limit.  Every salt of a day closes in the same micro-batch (they
-    share the watermark and the limit), where the partials are combined.
-    """
-    asset = key[0]
-    open_days: dict = {}
-    if state.exists:
-        days, limits, sums, counts = state.get
-        for d, lim, sm, ct in zip(days, limits, sums, counts):
-            open_days[d] = [lim, list(sm), list(ct)]
-    if not state.hasTimedOut:
-        for pdf in batches:
-            vals = pdf[MARKET_MEASURES].apply(pd.to_numeric, errors="coerce")
-            grouped = vals.groupby(pdf["trade_date"])
-            sums, counts = grouped.sum(min_count=1).fillna(0.0), grouped.count()
-            limits = pdf.groupby("trade_date")["limit_ms"].max()
-            for d in sums.index:
-                cur = open_days.setdefault(d, [int(limits[d]), [0.0] * len(MARKET_MEASURES),
-                                               [0] * len(MARKET_MEASURES)])
-                cur[1] = [x + float(y) for x, y in zip(cur[1], sums.loc[d].tolist())]
-                cur[2] = [x + int(y) for x, y in zip(cur[2], counts.loc[d].tolist())]
-    watermark = state.getCurrentWatermarkMs() if state.hasTimedOut else -1
-    closed = {d: v for d, v in open_days.items() if v[0] < watermark}
-    remaining = {d: v for d, v in open_days.items() if d not in closed}
-    if remaining:
-        days = sorted(remaining)
-        state.update((days, [remaining[d][0] for d in days], [remaining[d][1] for d in days],
-                      [remaining[d][2] for d in days]))
-        state.setTimeoutTimestamp(min(v[0] for v in remaining.values()))
-    else:
-        state.remove()
-    if closed:
-        rows = [{"asset": asset, "trade_date": d,
-                 **{f"s_{c}": sm for c, sm in zip(MARKET_MEASURES, v[1])},
-                 **{f"n_{c}": ct for c, ct in zip(MARKET_MEASURES, v[2])}}
-                for d, v in sorted(closed.items())]
-        yield pd.DataFrame(rows)
+                          + [T.StructField(c, T.DoubleType()) for c in MARKET_MEASURES]
+                          + [T.StructField("fear_greed_cls", T.StringType())])
 
 
 def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None = None,
                            grace_hours: int = 24) -> DataFrame:
-    """Consume landed snapshots once and keep closed daily market metrics per asset.
-
-    A file counts when it lands at most ``grace_hours`` after the end of its
-    producer-local day; later files are dropped.  A day closes once the
-    stream has seen a landing past that limit (the event-time watermark on
-    ``landed_at``), and its means are then merged into the daily table by
-    (asset, trade_date).  Redelivered documents are removed by a
-    watermark-bounded de-duplication on (doc_id, landed_at).  State is kept
-    per (asset, salt of doc_id), so a hot asset's documents are summed by
-    many tasks; the partial sums of a day are combined when it closes.
+    """Consume landed snapshots once and keep final daily market metrics per asset.
+
+    A file counts if it lands at most ``grace_hours`` after the end of its
+    producer-local day, whatever landed before it; later files are dropped.  A day is
+    final once some file has landed past that limit.  Each batch stores its counted
+    rows by day and its newest landing under its own number, so a replayed batch
+    replaces itself.  Days that became final, and final days that got more rows, are
+    then averaged again over distinct documents and merged into the daily table.
     """
-    ship_package(spark)
     out_dir = out_dir or work_path(spark, "snapshot-ingest")
-    table_dir, ckpt = os.path.join(out_dir, "market_daily"), os.path.join(out_dir, "_checkpoint")
-    landed = table_stream(spark, root, "snapshot_files").withWatermark("landed_at", "0 seconds")
-    snaps = valid_snapshots_stream(landed).dropDuplicates(["doc_id", "landed_at"])
-    limit_us = late_limit_micros("trade_date", grace_hours)
-    counted = (snaps.where(F.unix_micros("landed_at") <= limit_us)
-               .withColumn("limit_ms", (limit_us / 1000).cast("long"))
-               .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-               .select("asset", "salt", "trade_date", "landed_at", "limit_ms",
-                       *[F.col(c).cast("double").alias(c) for c in MARKET_MEASURES]))
-    partials = counted.groupBy("asset", "salt").applyInPandasWithState(
-        _close_days, PARTIAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    counted_dir, landed_dir, table_dir = (f"{out_dir}/{name}" for name in ("counted", "landed", "market_daily"))
+    limit = late_limit_micros("trade_date", grace_hours)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("asset", "trade_date").agg(
-            *[F.sum(f"s_{c}").alias(f"s_{c}") for c in MARKET_MEASURES],
-            *[F.sum(f"n_{c}").alias(f"n_{c}") for c in MARKET_MEASURES])
-        means = sums.select("asset", "trade_date", *[
-            (F.col(f"s_{c}") / F.when(F.col(f"n_{c}") > 0, F.col(f"n_{c}"))).alias(c)
-            for c in MARKET_MEASURES])
-        rows = means.withColumn("fear_greed_cls", fear_greed_band("fear_greed_value"))
-        if not rows.isEmpty():
-            write_partitioned_upsert(spark, rows.withColumn(
-                "month", F.date_format("trade_date", "yyyy-MM")), table_dir,
-                ["asset", "trade_date"], "month")
-
-    _run(partials.writeStream.outputMode("append").foreachBatch(merge), ckpt)
-    if not os.path.isdir(table_dir):
-        return spark.createDataFrame([], DAY_SCHEMA.add("fear_greed_cls", T.StringType()))
+        session = batch.sparkSession
+        batch.agg(F.max(F.unix_micros("landed_at")).alias("newest")) \
+            .write.mode("overwrite").parquet(f"{landed_dir}/batch={batch_id}")
+        rows = classify_documents(batch).where(F.col("reason").isNull() & (F.unix_micros("landed_at") <= limit))
+        rows.select("doc_id", "asset", "trade_date", *MARKET_MEASURES, F.lit(batch_id).alias("batch")).write \
+            .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch", "trade_date").parquet(counted_dir)
+        if not table_exists(session, counted_dir):
+            return
+        landings = session.read.schema("newest long, batch long").parquet(landed_dir)
+        newest, before = landings.agg(F.max("newest"), F.max(F.when(F.col("batch") < batch_id, F.col("newest")))).first()
+        counted = session.read.schema(COUNTED_SCHEMA).parquet(counted_dir)
+        # Both are partition columns, so only the folders of these days are read.
+        changed = counted.where((limit < F.lit(newest)) & ((F.col("batch") == batch_id) | (limit >= F.lit(before or 0)))) \
+            .select("trade_date").distinct()
+        days = counted.join(changed, "trade_date", "left_semi").dropDuplicates(["doc_id"])
+        means = days.groupBy("asset", "trade_date").agg(*[F.avg(c).alias(c) for c in MARKET_MEASURES]) \
+            .withColumn("fear_greed_cls", fear_greed_band("fear_greed_value"))
+        if not means.isEmpty():
+            write_partitioned_upsert(session, means.withColumn("month", F.date_format("trade_date", "yyyy-MM")),
+                                     table_dir, ["asset", "trade_date"], "month")
+
+    _run(table_stream(spark, root, "snapshot_files").writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
+    if not table_exists(spark, table_dir):
+        return spark.createDataFrame([], DAY_SCHEMA)
     return spark.read.parquet(table_dir).select(*MARKET_OUT)
 
 
@@ -237,7 +178,7 @@ def drift_alert_stream(spark: SparkSession, root: str, out_dir: str | None = Non
         new.unpersist()
 
     _run(samples.writeStream.foreachBatch(merge), ckpt)
-    out = spark.read.parquet(results) if os.path.isdir(results) else None
+    out = spark.read.parquet(results) if table_exists(spark, results) else None
     if out is None:
         return spark.createDataFrame([], "sample_id long, asset string, feature_name string, "
                                          "ts timestamp, window_mean double")

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from coinfold.functions.columns import json_object, variant_number
 from coinfold.schemas import MARKET_MEASURES
 from coinfold.sources.snapshots import (classify_documents, daily_market_rollup,
                                         late_limit_micros, latest_snapshot, snapshot_scan)
@@ -70,3 +71,26 @@ def test_drift_alert_stream_equals_batch(spark, sf0001):
     assert_same(rows_of([tuple(r) for r in got.select("sample_id", "window_mean").collect()]),
                 rows_of([tuple(r) for r in expect.collect()]))
     assert got.count() > 0 or expect.count() == 0
+
+
+def test_ingest_stream_loses_nothing_when_files_land_out_of_order(spark, sf0001):
+    files = read_table(spark, sf0001, "snapshot_files")
+    root, out = tempfile.mkdtemp(prefix="coinfold-landing-"), tempfile.mkdtemp(prefix="coinfold-ingest-")
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3))
+    for k in range(3):
+        files.where(part == k).coalesce(1).write.mode("append").parquet(os.path.join(root, "snapshot_files.parquet"))
+        got = snapshot_ingest_stream(spark, root, out_dir="file://" + out)
+    cols = ["asset", "trade_date", *MARKET_MEASURES, "fear_greed_cls"]
+    assert_same(rows_of([tuple(r[c] for c in cols) for r in got.collect()]),
+                rows_of([tuple(r[c] for c in cols) for r in _batch_closed_days(files).collect()]))
+
+
+def test_only_a_lone_object_and_plain_numbers_are_read(spark):
+    # Made-up bodies that are almost valid.
+    bodies = ['{"a": "1.5"}', ' {"a": 2e1} ', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1},0', '[1]',
+              '{"a": "NaN"}', '{"a": "1d"}', '{"a": true}', '{"a": "Infinity"}', None, ""]
+    rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
+    found = rows.select("k", json_object("body").alias("v")).select(
+        F.col("v").isNotNull(), variant_number(F.col("v"), "$.a")).collect()
+    assert [bool(r[0]) for r in found] == [True, True] + [False] * 5 + [True] * 4 + [False] * 2
+    assert [r[1] for r in found] == [1.5, 20.0] + [None] * 11
