@@ -211,8 +211,8 @@ SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_common long
           "rare array<long>")
 
 
-def score_documents(docs: DataFrame, unseen: Column, order: int = 5, max_contexts: int = 2_000_000,
-                    common_words: int = 500_000) -> DataFrame:
+def score_documents(docs: DataFrame, unseen: Column, order: int = 5, max_contexts: int = 800_000,
+                    common_words: int = 250_000) -> DataFrame:
     """Score every whole text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     The models learn from all documents for which ``unseen`` is false.  Tokens are
