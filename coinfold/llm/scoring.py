@@ -96,7 +96,7 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
         if room < 0:
             break
         least = row.level
-    return counts.where(level >= least).select("key", "n").toPandas() if least is not None else \
+    return counts.where(level >= least).select("key", "n").toArrow().to_pandas() if least is not None else \
         pd.DataFrame({"key": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
 
 
@@ -236,6 +236,7 @@ def score_documents(docs: DataFrame, unseen: Column, order: int = 5, max_context
     models = spark.sparkContext.broadcast((
         ContextTrie(strings["key"].to_numpy().view(np.uint64), strings["n"].to_numpy(), order),
         Slots(common["key"].to_numpy().view(np.uint64), np.log10(common["n"].to_numpy() + 1.0))))
+    del common, strings
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, table = models.value
@@ -258,6 +259,7 @@ def score_documents(docs: DataFrame, unseen: Column, order: int = 5, max_context
                     "rare": pd.Series(np.split(keys[~is_common], rare_bounds), index=own.index, dtype=object)})
 
     rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(scored, SCORED))
+    models.destroy()
     rare = rows.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
     zero = F.lit(0)
