@@ -30,8 +30,8 @@ WORD_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 NONE = np.int32(2**31 - 1)
 SYMBOLS = 1 << 15
 #: The cache of encoded words: slots to find them by hash, and the token ids it may hold.
-SLOT_BITS = 21
-CACHED_IDS = 8_000_000
+SLOT_BITS = 20
+CACHED_IDS = 4_000_000
 KNOWN_WORDS = 200_000
 #: Weights of bytes and of their offsets in the hash of a stretch of text.
 BYTE_HASHES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)

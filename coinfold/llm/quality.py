@@ -146,8 +146,9 @@ def score(stats: Column, model: QualityModel) -> Column:
 def train(docs: DataFrame, labels: DataFrame, unseen: Column) -> QualityModel:
     """Fit on the labelled documents for which ``unseen`` is false; null labels are left out."""
     known = labels.where("label is not null").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
-    rows = docs.select("doc_id", "text").where(~unseen).join(known, "doc_id")
-    return fit(stored(rows.select(statistics(F.col("text")).alias("stats"), "label")))
+    # Statistics come first, so that the join shuffles them and not the texts.
+    rows = docs.where(~unseen).select("doc_id", statistics(F.col("text")).alias("stats")).join(known, "doc_id")
+    return fit(stored(rows.select("stats", "label")))
 
 
 def classify(docs: DataFrame, labels: DataFrame, unseen: Column, threshold: float = 0.3) -> DataFrame:
