@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinfold.session import work_path
+
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*>.*?(?:</\1\s*>|$)"
                    r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*)(?:>|$)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -35,6 +37,8 @@ PARAGRAPHS = frozenset("# p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 CLOSED_BY = {"p": frozenset("p div ul ol li table h1 h2 h3 h4 h5 h6 section article blockquote pre footer".split()),
              "li": frozenset(["li"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]),
              "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
+#: Elements nested deeper become siblings, as in browsers.
+DEEPEST = 400
 
 
 class Node:
@@ -73,6 +77,9 @@ def parse(page: str | None) -> Node:
         node = Node(name, furniture=name in FURNITURE or bool(names and FURNITURE_NAMES.search(names)))
         path[-1].children.append(node)
         if name not in VOID and not token.group(4).endswith("/"):
+            if len(path) > DEEPEST:
+                node = Node(name)
+                node.children = path[-1].children
             path.append(node)
     if end < len(page):
         path[-1].children.append(Node("#", html.unescape(page[end:])))
@@ -192,6 +199,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Each host gives up to two example pages, its shortest ones, that all its pages are
     aligned with.  A null page counts as empty; pages without a url form one host.
+    The examples are stored first: Spark then knows their size, so it broadcasts them
+    if they are few, or else splits the join of a host with very many pages.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
@@ -199,6 +208,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     half = F.pmod(F.xxhash64("page_id"), F.lit(2))
     examples = rows.where("html is not null").groupBy("host").agg(
         *[F.min(F.when(half == k, short)).getField("html").alias(f"example{k}") for k in (0, 1)])
+    target = work_path(pages.sparkSession, "page-examples")
+    examples.write.parquet(target)
+    examples = pages.sparkSession.read.parquet(target)
 
     @F.pandas_udf("string")
     def text(page: pd.Series, first: pd.Series, second: pd.Series) -> pd.Series:

@@ -179,3 +179,9 @@ def test_page_text_leaves_out_template_and_furniture(spark):
     pages = [(k, "https://a.example/" + c, page % (c, c, c)) for k, c in enumerate("pqrs")] + [(8, None, None), (9, "x", "")]
     found = {r.page_id: r.text for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == {0: "p & co one two", 1: "q & co one two", 2: "r & co one two", 3: "s & co one two", 8: "", 9: ""}
+
+
+def test_page_text_of_deeply_nested_markup():
+    page = "<div>" * 5000 + "<p>one</p><p>two</p>" + "</div>" * 5000 + "<p>three</p>"
+    assert html.extract(page, [page + "<p>", None]) == ""
+    assert html.extract(page, []) == "one two three"
