@@ -27,11 +27,13 @@ from coinfold.operators.importance import ensemble_importance as _ensemble
 from coinfold.operators.importance import top_k
 from coinfold.operators.stats import regression_metrics as _metrics
 from coinfold.operators.stats import standardised, threshold_screen
+from coinfold.plans import breakouts
 from coinfold.plans import features as fe
 from coinfold.plans import prices as pr
 from coinfold.plans import refresh as rf
 from coinfold.plans import selection as sel
 from coinfold.plans import training as tr
+from coinfold.schemas import MARKET_MEASURES
 from coinfold.session import materialize, work_path
 from coinfold.sources import bars as br
 from coinfold.sources import macro as mc
@@ -123,6 +125,26 @@ def _period_sides(scan: DataFrame, reference=DRIFT_REFERENCE, current=DRIFT_CURR
     return scan.withColumn("side", side).where(F.col("side").isNotNull())
 
 
+def price_breakouts(spark: SparkSession, root: str) -> DataFrame:
+    """First intraday price outside last month's or last year's range, per asset and month."""
+    return breakouts.price_breakouts(snapshot_scan(spark, root), _t(spark, root, "price_bars"))
+
+
+def market_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of each stored daily market measure between two periods, with a verdict per asset."""
+    numbers = MARKET_MEASURES
+    rows = _period_sides(_t(spark, root, "market_daily"))
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("feature"), finite_or_null(c).alias("number"),
+                   F.lit(None).cast("string").alias("label")) for c in numbers],
+        F.struct(F.lit("fear_greed_cls").alias("feature"), F.lit(None).cast("double").alias("number"),
+                 F.col("fear_greed_cls").alias("label")))
+    long = rows.select("asset", "side", F.inline(cells))
+    found = materialize(drift.drift_by_kind(long, ["asset", "feature"]))
+    verdict = drift.dataset_drift(found, ["asset"]).select("asset", "dataset_drift")
+    return found.withColumn("p_value", F.bround("p_value", 3)).join(verdict, "asset")
+
+
 MARKET_DRIFT_COLUMNS = ["spot_price", "funding_rate", "open_interest", "leverage_ratio"]
 
 
