@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from coinfold.functions.columns import finite_or_null
 from coinfold.functions.dates import add_months, month_end
-from coinfold.learning.models import bagged_predictions, fit_and_predict, fit_models, score
+from coinfold.learning.models import (bagged_predictions, complete_models, fit_and_predict, fit_models,
+                                      score)
 from coinfold.learning.trees import BoostParams
 from coinfold.operators import alerts, drift
 from coinfold.operators.folds import contiguous_folds as _contiguous
@@ -519,7 +520,7 @@ def cv_score(spark: SparkSession, root: str) -> DataFrame:
         "asset", "fold", "trade_date", "y_true", "y_pred", "abs_error", "cv_score")
 
 
-def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 4) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 100) -> DataFrame:
     """Best boosted-tree family and setting per asset by cross-validated error."""
     labelled = materialize(_fit_rows(spark, root))
     families = ["xgboost", "catboost", "lightgbm"]
@@ -538,8 +539,9 @@ def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 4) ->
 
 
 def _models(spark: SparkSession, root: str) -> tuple[fe.FeatureRun, DataFrame]:
-    run = _run(spark, root)
-    return run, fit_models(run.labelled, fe.FEATURES, fe.LABEL, BoostParams())
+    run = _run(spark, root).stored()
+    models = fit_models(run.labelled, fe.FEATURES, fe.LABEL, BoostParams())
+    return run, complete_models(models, run.table, run.labelled, fe.FEATURES, fe.LABEL)
 
 
 def batch_scoring(spark: SparkSession, root: str) -> DataFrame:

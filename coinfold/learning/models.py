@@ -20,9 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinfold.functions.columns import finite_or_null
 from coinfold.learning import trees
 from coinfold.learning.trees import BoostParams
-from coinfold.session import ship_package
+from coinfold.session import materialize, ship_package
 
 MODEL_SCHEMA = ("asset string, features array<string>, means array<double>, "
                 "sds array<double>, model string, importance array<array<double>>, "
@@ -73,7 +74,8 @@ def _names(pdf: pd.DataFrame, features: Sequence[str], feature_col: str | None)
     if feature_col is None:
         return list(features)
     chosen = pdf[feature_col].iloc[0]
-    return [f for f in features if f in set(chosen)] if chosen is not None else list(features)
+    own = set() if chosen is None else set(chosen)
+    return [f for f in features if f in own] or list(features)
 
 
 def _columns(label: str, features: Sequence[str], feature_col: str | None,
@@ -97,26 +99,40 @@ def fit_and_predict(labelled: DataFrame, features: Sequence[str], label: str,
     """Fit per asset on train rows and predict every labelled row (train and test).
 
     With ``feature_col`` (an array column constant per asset) each asset uses
-    only its own selected features.
+    only its own selected features.  An asset without train rows gets the
+    fallback model of ``complete_models``.
     """
-    params = params or BoostParams()
-    cols = _columns(label, features, feature_col, trial_col=trial_col)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
-        train = (pdf["split"] == "train").to_numpy()
-        if not train.any():
-            return pd.DataFrame(columns=["asset", "trade_date", "split", "y_true", "y_pred"])
-        names = _names(pdf, features, feature_col)
-        p = _params(pdf, params, params_list, trial_col)
-        model, _, _, z, _ = _fit_group(pdf, names, label, p, members, fraction, train)
-        return pd.DataFrame({"asset": pdf["asset"], "trade_date": pdf["trade_date"],
-                             "split": pdf["split"], "y_true": pdf[label],
-                             "y_pred": trees.predict_bagged(model, z)})
-
-    ship_package(labelled.sparkSession)
-    return (spread_groups(labelled.select(*cols), ["asset"]).groupBy("asset")
-            .applyInPandas(run, PRED_SCHEMA))
+    labelled = materialize(labelled)
+    models = fit_models(labelled, features, label, params, members, fraction, feature_col,
+                        params_list=params_list, trial_col=trial_col)
+    models = complete_models(models, labelled, labelled, features, label, params)
+    return score(labelled, models, features, keep=("trade_date", "split", label)).select(
+        "asset", "trade_date", "split", F.col(label).alias("y_true"), "y_pred")
+
+
+def complete_models(models: DataFrame, rows: DataFrame, labelled: DataFrame, features: Sequence[str],
+                    label: str, params: BoostParams | None = None,
+                    group_cols: Sequence[str] = ("asset",)) -> DataFrame:
+    """``models`` plus a fallback model for every group in ``rows`` that has none.
+
+    A newly listed asset has no training month yet.  Its model is fitted on the mean of
+    all assets' training rows, one row per month, so the fit doesn't grow with the
+    number of assets.
+    """
+    groups = list(group_cols)
+    models = materialize(models)
+    missing = rows.select(*groups).distinct().join(models, groups, "left_anti")
+    if missing.isEmpty():
+        return models
+    rest = [c for c in groups if c != "asset"]
+    average = (labelled.where("split = 'train'").groupBy(*rest, "trade_date")
+               .agg(*[F.avg(finite_or_null(c)).alias(c) for c in [*features, label]])
+               .withColumns({"asset": F.lit("all"), "split": F.lit("train")}))
+    fallback = fit_models(average, features, label, params, group_cols=groups).drop("asset")
+    # One model for each of the other keys: at most one per run date.
+    fallback = F.broadcast(fallback.withColumn("without_model", F.lit(True)))
+    filled = missing.withColumn("without_model", F.lit(True)).join(fallback, [*rest, "without_model"])
+    return models.unionByName(filled.select(*models.columns))
 
 
 def fit_models(labelled: DataFrame, features: Sequence[str], label: str,
@@ -209,15 +225,20 @@ def model_importances(models: DataFrame) -> DataFrame:
 def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
                      params_list: Sequence[BoostParams] | None = None,
                      trial_col: str | None = None,
-                     feature_col: str | None = None) -> DataFrame:
-    """Fit each (asset, [trial,] fold) on its 'train' rows and predict its 'validate' row.
+                     feature_col: str | None = None, block: int = 10) -> DataFrame:
+    """Fit each (asset, fold) on its 'train' rows and predict its 'validate' row.
 
-    ``fold_rows`` carries ``fold`` and ``role`` (from ``expanding_folds``);
-    with ``trial_col`` the rows are also tagged with a trial index into
-    ``params_list`` and each trial is fitted with its own parameters.
+    ``fold_rows`` carries ``fold`` and ``role`` (from ``expanding_folds``).
+    With ``trial_col`` every setting of ``params_list`` is fitted, and that column
+    of the result holds its index.  A task fits ``block`` settings on one copy of
+    the rows, so the rows aren't shuffled once per setting.
     """
     params_list = list(params_list or [BoostParams()])
-    group = ["asset", "fold"] + ([trial_col] if trial_col else [])
+    group = ["asset", "fold"]
+    if trial_col:
+        last = (len(params_list) - 1) // block
+        fold_rows = fold_rows.withColumn("trial_block", F.explode(F.sequence(F.lit(0), F.lit(last))))
+        group.append("trial_block")
     cols = ([*group, "trade_date", "role", label, *features]
             + ([feature_col] if feature_col else []))
     schema = ("asset string, fold int, " + (f"{trial_col} int, " if trial_col else "")
@@ -226,15 +247,18 @@ def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         train = (pdf["role"] == "train").to_numpy()
         val = (pdf["role"] == "validate").to_numpy()
-        p = params_list[int(pdf[trial_col].iloc[0])] if trial_col else params_list[0]
         names = _names(pdf, features, feature_col)
-        model, _, _, z, _ = _fit_group(pdf, names, label, p, 1, 1.0, train)
-        out = pd.DataFrame({"asset": pdf["asset"][val], "fold": pdf["fold"][val].astype("int32"),
-                            "trade_date": pdf["trade_date"][val], "y_true": pdf[label][val],
-                            "y_pred": trees.predict_bagged(model, z[val])})
-        if trial_col:
-            out.insert(2, trial_col, int(pdf[trial_col].iloc[0]))
-        return out
+        first = int(pdf["trial_block"].iloc[0]) * block if trial_col else 0
+        parts = []
+        for trial, p in enumerate(params_list[first:first + block if trial_col else 1], first):
+            model, _, _, z, _ = _fit_group(pdf, names, label, p, 1, 1.0, train)
+            out = pd.DataFrame({"asset": pdf["asset"][val], "fold": pdf["fold"][val].astype("int32"),
+                                "trade_date": pdf["trade_date"][val], "y_true": pdf[label][val],
+                                "y_pred": trees.predict_bagged(model, z[val])})
+            if trial_col:
+                out.insert(2, trial_col, trial)
+            parts.append(out)
+        return pd.concat(parts)
 
     ship_package(fold_rows.sparkSession)
     return (spread_groups(fold_rows.select(*cols), group).groupBy(*group)

@@ -27,6 +27,7 @@ from coinfold.functions.dates import Interval, scan_bounds, time_intervals
 from coinfold.operators.timeseries import add_changes, add_lags, next_period_label, resample_mean
 from coinfold.plans.prices import DAILY_COLUMNS, KEYS, TIME, daily_feature_input
 from coinfold.schemas import MONTHLY_MEASURES
+from coinfold.session import materialize
 
 TARGET = "spot_close_change"
 LABEL = f"{TARGET}_next"
@@ -115,6 +116,12 @@ class FeatureRun:
                                            delay_one_month)
         self.labelled = labelled_rows(self.table, self.train, self.test)
 
+    def stored(self) -> FeatureRun:
+        """This run with its table and labelled rows computed once and read from the stored copies."""
+        self.table = materialize(self.table)
+        self.labelled = materialize(labelled_rows(self.table, self.train, self.test))
+        return self
+
     @property
     def features(self) -> list[str]:
         return FEATURES

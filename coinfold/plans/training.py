@@ -28,7 +28,8 @@ from pyspark.sql.window import Window
 
 from coinfold.functions.columns import finite_or_null
 from coinfold.functions.dates import Interval, forecast_month, scan_bounds, time_intervals
-from coinfold.learning.models import (fit_models, fold_predictions, model_importances, score)
+from coinfold.learning.models import (complete_models, fit_models, fold_predictions,
+                                      model_importances, score)
 from coinfold.learning.search import draw_candidates
 from coinfold.learning.trees import BoostParams
 from coinfold.operators.drift import dataset_drift, ks_drift
@@ -44,9 +45,13 @@ from coinfold.session import materialize
 from coinfold.sources.macro import daily_macro
 
 
-def asset_feature_sets(sets: DataFrame, target: str = TARGET) -> DataFrame:
-    """(asset, x_cols) from each asset's newest stored feature set for ``target``."""
-    latest = latest_feature_set(sets.where(F.col("name").endswith(f"_{target}")))
+def asset_feature_sets(sets: DataFrame, as_of: dt.date, target: str = TARGET) -> DataFrame:
+    """(asset, x_cols) from each asset's newest feature set for ``target`` that isn't empty.
+
+    Only sets stored up to ``as_of`` count.
+    """
+    latest = latest_feature_set(sets.where(F.col("name").endswith(f"_{target}") & (F.size("x_cols") > 0)
+                                           & (F.col("version_date") <= F.lit(as_of))))
     asset = F.upper(F.regexp_extract("name", rf"^(.*)_{target}$", 1))
     return latest.select(asset.alias("asset"), "x_cols")
 
@@ -83,7 +88,7 @@ def cv_scores(labelled: DataFrame, params: BoostParams | None = None,
     return err.withColumn("cv_score", F.avg("abs_error").over(Window.partitionBy("asset")))
 
 
-def search(labelled: DataFrame, n_trials: int = 4, families: list[str] | None = None,
+def search(labelled: DataFrame, n_trials: int = 100, families: list[str] | None = None,
            seed: int = 42, n_splits: int = 3, features: Sequence[str] = FEATURES,
            feature_col: str | None = None):
     """Seeded search; returns (best per asset, trial scores, parameter list, families)."""
@@ -91,8 +96,7 @@ def search(labelled: DataFrame, n_trials: int = 4, families: list[str] | None =
     params_list = [p for _, p in candidates]
     train = labelled.where(F.col("split") == "train")
     folds = expanding_folds(train, ["asset"], TIME, n_splits)
-    tagged = folds.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))))
-    preds = fold_predictions(tagged, features, LABEL, params_list, "trial", feature_col)
+    preds = fold_predictions(folds, features, LABEL, params_list, "trial", feature_col)
     scores = (preds.groupBy("asset", "trial")
               .agg(F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("cv_score")))
     best = (scores.groupBy("asset")
@@ -124,24 +128,25 @@ def forecast(table: DataFrame, models: DataFrame, keys: Sequence[str] = ("asset"
 
 
 def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_of: dt.date,
-                       n_trials: int = 4, families: list[str] | None = None,
-                       n_splits: int = 3, bagging_n: int = 1, bagging_fraction: float = 1.0,
+                       n_trials: int = 100, families: list[str] | None = None,
+                       n_splits: int = 3, bagging_n: int = 10, bagging_fraction: float = 1.0,
                        seed: int = 42, run_id: str | None = None) -> dict[str, DataFrame]:
     """The monthly run for every asset; returns its result tables by name."""
     spark = bars.sparkSession
-    run = FeatureRun(bars, quotes, as_of)
-    table = materialize(run.table)
+    run = FeatureRun(bars, quotes, as_of).stored()
+    table = run.table
     run_id = run_id or f"run-{as_of.isoformat()}"
-    chosen = asset_feature_sets(sets)
+    chosen = asset_feature_sets(sets, as_of)
     labelled = materialize(run.labelled.join(chosen, "asset", "left"))
     best, _, params_list, fams = search(labelled, n_trials, families, seed, n_splits,
                                         feature_col="x_cols")
     best = materialize(best)
-    with_best = labelled.join(best.select("asset", "trial"), "asset")
+    # An asset with too few months for folds takes the first setting.
+    with_best = labelled.join(best.select("asset", "trial"), "asset", "left").fillna(0, ["trial"])
     models = fit_models(with_best, FEATURES, LABEL, members=bagging_n,
                         fraction=bagging_fraction, feature_col="x_cols",
                         params_list=params_list, trial_col="trial")
-    models = materialize(models)
+    models = complete_models(models, table, labelled, FEATURES, LABEL)
     preds = score(labelled, models, FEATURES, keep=(TIME, "split", LABEL))
     preds = preds.withColumnRenamed(LABEL, "y_true")
     metrics = regression_metrics(preds, ["asset", "split"])
@@ -165,14 +170,13 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
         .unionByName(labelled.select("asset", F.lit(LABEL).alias("feature")).distinct()),
         ["asset", "feature"], "left_semi"), ["asset"])
     trials = params_table(spark, params_list, fams)
-    summary = (best.join(F.broadcast(trials), "trial")
+    summary = (fc.join(best, "asset", "left").join(F.broadcast(trials), "trial", "left")
                .join(models.select("asset", F.size("features").alias("n_features"),
                                    "n_train"), "asset")
                .join(test.select("asset", F.col("rmse").alias("test_rmse"),
                                  F.col("r2").alias("test_r2"),
                                  F.col("smape").alias("test_smape")), "asset", "left")
                .join(ds.select("asset", "dataset_drift"), "asset", "left")
-               .join(fc, "asset", "left")
                .withColumn("run_id", F.lit(run_id)))
     return {"summary": summary, "predictions": preds, "metrics": metrics, "models": models,
             "importance": imp, "drift": drift, "health": health, "forecast": fc}
@@ -214,8 +218,7 @@ def walk_forward_backtest(bars: DataFrame, quotes: DataFrame, run_dates: Sequenc
     spark = bars.sparkSession
     keys = ["run_date", "asset"]
     windows = backtest_windows(run_dates, train_years, test_months)
-    tables = walk_forward_feature_tables(bars, quotes, run_dates, train_years,
-                                         test_months).cache()
+    tables = materialize(walk_forward_feature_tables(bars, quotes, run_dates, train_years, test_months))
     bounds = spark.createDataFrame(
         [(d, tr.start, tr.end, te.start, te.end) for d, tr, te, _ in windows],
         "run_date date, train_lo date, train_hi date, test_lo date, test_hi date")
@@ -225,7 +228,9 @@ def walk_forward_backtest(bars: DataFrame, quotes: DataFrame, run_dates: Sequenc
     split = (F.when(t.between(F.col("train_lo"), F.col("train_hi")), F.lit("train"))
              .when(t.between(F.col("test_lo"), F.col("test_hi")), F.lit("test")))
     labelled = labelled.withColumn("split", split).where(F.col("split").isNotNull())
+    labelled = materialize(labelled)
     models = fit_models(labelled, FEATURES, LABEL, params, group_cols=keys)
+    models = complete_models(models, tables, labelled, FEATURES, LABEL, params, keys)
     fc = forecast(tables, models, keys)
     realised = _realised_changes(bars, quotes)
     out = fc.join(realised, (fc["asset"] == realised["asset"])

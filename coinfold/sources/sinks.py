@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinfold.session import work_path
+from coinfold.session import materialize, work_path
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,11 +54,11 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     carries is replaced (a rerun of a group replaces all its rows) instead
     of matching row keys.  Returns the table as read back.
     """
-    exists = table_exists(spark, table_dir)
-    if exists:
+    if table_exists(spark, table_dir):
+        updates = materialize(updates)
         stored = spark.read.parquet(table_dir)
         touched = updates.select(partition_col).distinct()
-        stored_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
+        stored_touched = stored.join(touched, partition_col, "left_semi")
         if replace_groups_of:
             merged = replace_groups(stored_touched, updates.select(*stored.columns),
                                     replace_groups_of)
@@ -67,8 +67,8 @@ def write_partitioned_upsert(spark: SparkSession, updates: DataFrame, table_dir:
     else:
         merged = updates
     stage = work_path(spark, "upsert-stage")
-    # One writer per partition value keeps one file per touched partition.
-    (merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col)
+    # A small partition gets one writer and one file, a large one several.
+    (merged.hint("rebalance", F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col)
      .parquet(stage))
     (spark.read.parquet(stage).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -145,3 +145,22 @@ def test_scoring_and_forecast_laws(spark, sf001):
     for r in fc:
         nxt = add_months(r.source_date.replace(day=1), 1)
         assert r.forecast_month == f"{nxt.year:04d}-{nxt.month:02d}" and np.isfinite(r.forecast)
+
+
+def test_an_asset_without_training_months_gets_the_average_model(planted):
+    late = planted.where("asset = 'AAA' and split = 'test'").selectExpr("'NEW' as asset", *planted.columns[1:])
+    found = fit_and_predict(planted.unionByName(late), FEATS, "y", BoostParams(n_trees=30)).toPandas()
+    new = found[found.asset == "NEW"]
+    assert len(found) == planted.count() + 6 and len(new) == 6 and np.isfinite(new.y_pred).all()
+
+
+def test_every_setting_is_validated_on_every_fold(planted):
+    from coinfold.learning.models import fold_predictions
+    from coinfold.operators.folds import expanding_folds
+    folds = expanding_folds(planted.where("split = 'train'"), ["asset"], "trade_date", 2)
+    settings = [BoostParams(n_trees=k) for k in (1, 2, 3, 4, 5)]
+    found = fold_predictions(folds, FEATS, "y", settings, "trial", block=2).toPandas()
+    assert found.groupby(["asset", "fold"]).trial.apply(sorted).tolist() == [[0, 1, 2, 3, 4]] * 4
+    alone = fold_predictions(folds, FEATS, "y", settings[3:4]).toPandas().sort_values(["asset", "fold"])
+    same = found[found.trial == 3].sort_values(["asset", "fold"])
+    assert same.y_pred.tolist() == alone.y_pred.tolist()
