@@ -65,12 +65,14 @@ def roots_in_bucket(prints: np.ndarray, max_bits: int) -> np.ndarray:
     Each search step compares one fingerprint with those not reached yet.  A dense
     bucket is reached after few steps, so the cost isn't that of all its pairs.
     """
+    # Unsigned, because bits of signed numbers are counted in their absolute value.
+    bits = prints.view(np.uint64)
     roots = np.arange(len(prints))
     rest = np.arange(len(prints))
     while len(rest):
         root, queue, rest = rest[0], [rest[0]], rest[1:]
         while queue and len(rest):
-            near = np.bitwise_count(prints[rest] ^ prints[queue.pop()]) <= max_bits
+            near = np.bitwise_count(bits[rest] ^ bits[queue.pop()]) <= max_bits
             found, rest = rest[near], rest[~near]
             roots[found] = root
             queue.extend(found.tolist())

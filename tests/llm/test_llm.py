@@ -53,14 +53,17 @@ def test_decoding_returns_the_text(odd):
 
 def test_near_duplicates_link_all_prints_within_the_distance(spark):
     pick = random.Random(2)
-    base = [pick.getrandbits(63) for _ in range(30)]
-    prints = sorted({b ^ sum(1 << k for k in pick.sample(range(63), pick.randint(0, 5))) for b in base for _ in range(6)})
+    base = [pick.getrandbits(64) for _ in range(30)]
+    drawn = {b ^ sum(1 << k for k in pick.sample(range(64), pick.randint(0, 5))) for b in base for _ in range(6)}
+    # Two pairs that differ in the sign bit and one or three others.
+    drawn |= {5, 5 ^ (1 << 63 | 1 << 9), 3 << 40, 3 << 40 ^ (1 << 63 | 7)}
+    prints = sorted(p - 2**64 if p >= 2**63 else p for p in drawn)
     links = simhash.links(spark.createDataFrame([(p,) for p in prints], "fp long"), 4)
     root = {r.node: r.root for r in connected_components(links).collect()}
     group = {p: p for p in prints}
     for _ in prints:
         for a in prints:
-            group[a] = min(group[b] for b in prints if (a ^ b).bit_count() <= 4)
+            group[a] = min(group[b] for b in prints if ((a ^ b) % 2**64).bit_count() <= 4)
     assert {p: root.get(p, p) for p in prints} == group
 
 
