@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from coinfold.llm.bpe import BYTE_HASHES, POWERS
 from coinfold.llm.common import stored, text_chunks
 
-WORD, GRAM = 0, 1
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,32 +58,46 @@ def grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[inside], np.cumsum(sizes) - sizes
 
 
-def count_corpus(texts: DataFrame, order: int) -> DataFrame:
-    """Counts (kind, key, n) of all words and all byte strings of ``order + 1`` bytes."""
+def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys of several (keys, counts), with their sums."""
+    keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, list] = {WORD: [], GRAM: []}
 
-        def total(kind: int) -> pd.DataFrame:
-            keys = np.concatenate([k for k, _ in held[kind]] or [np.zeros(0, np.int64)])
-            n = np.concatenate([c for _, c in held[kind]] or [np.zeros(0, np.int64)])
-            keys, at = np.unique(keys, return_inverse=True)
-            return pd.DataFrame({"kind": np.int8(kind), "key": keys,
-                                 "n": np.bincount(at, n, len(keys)).astype(np.int64)})
+def count_words(texts: DataFrame) -> DataFrame:
+    """Counts (key, n) of all words."""
 
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for part in batches:
             for chunk in text_chunks(part["text"].tolist()):
-                raw = [t.encode("utf-8", "replace") for t in chunk]
-                for kind, keys in ((WORD, word_hashes(raw)[0]), (GRAM, grams(raw, order)[0].view(np.int64))):
-                    held[kind].append(np.unique(keys, return_counts=True))
-                    if sum(len(k) for k, _ in held[kind]) > 3_000_000:
-                        yield total(kind)
-                        held[kind] = []
-        yield total(WORD)
-        yield total(GRAM)
+                held.append(np.unique(word_hashes([t.encode("utf-8", "replace") for t in chunk])[0], return_counts=True))
+                if sum(len(k) for k, _ in held) > 3_000_000:
+                    yield pd.DataFrame(dict(zip(("key", "n"), merged(held))))
+                    held = []
+        if held:
+            yield pd.DataFrame(dict(zip(("key", "n"), merged(held))))
+
+    return texts.select("text").mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    return texts.select("text").mapInPandas(counted, "kind byte, key long, n long") \
-        .groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+def count_strings(texts: DataFrame, order: int) -> DataFrame:
+    """The different byte strings of ``order + 1`` bytes of each part of the texts: part, key, n.
+
+    ``n`` is how often the training documents of the part have the string, which may be never.
+    """
+
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        held = []
+        for learned in (True, False):
+            for chunk in text_chunks(rows["text"][rows["learned"] == learned].tolist()):
+                keys, n = np.unique(grams([t.encode("utf-8", "replace") for t in chunk], order)[0], return_counts=True)
+                held.append((keys, n * learned))
+        keys, n = merged(held)
+        return pd.DataFrame({"part": rows["part"].iloc[0], "key": keys.view(np.int64), "n": n})
+
+    return texts.select("part", "text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("learned")) \
+        .groupBy("part").applyInPandas(counted, "part int, key long, n long")
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
@@ -146,14 +159,20 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class ContextTrie:
-    """Byte counts by context of every length up to ``order``, from counts of the longest strings."""
+    """Byte counts by context of every length up to ``order``, from counts of the longest strings.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int):
+    The strings may be only those with some last two context bytes, if ``pairs`` has the
+    counts of all strings of two bytes: longer contexts with other endings play no part.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int,
+                 pairs: tuple[np.ndarray, np.ndarray] | None = None):
         self.order = order
         self.keys, self.counts, self.contexts, self.total, self.different = [], [], [], [], []
         for k in range(order + 1):
-            own, at = np.unique(keys & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
-            n = np.bincount(at, counts, len(own))
+            strings, times = pairs if pairs is not None and k < 2 else (keys, counts)
+            own, at = np.unique(strings & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
+            n = np.bincount(at, times, len(own))
             contexts, at = np.unique(own >> np.uint64(8), return_inverse=True)
             self.keys.append(own)
             self.counts.append(n)
@@ -170,7 +189,6 @@ class ContextTrie:
             excluded = np.bincount(context, seen, len(self.contexts[k + 1]))
             self.left[k] = (self.total[k][shorter] - excluded,
                             self.different[k][shorter] - self.different[k + 1])
-        self.fast: Slots | None = None
 
     def walk(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each key after the others, escaping where needed."""
@@ -196,70 +214,85 @@ class ContextTrie:
         score[open_] -= np.log10(max(1, 256 - seen))
         return score
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text."""
-        if self.fast is None:
-            self.fast = Slots(self.keys[-1], self.walk(self.keys[-1]))
-        keys, starts = grams(texts, self.order)
-        costs = self.fast.get(keys)
-        missing = np.nonzero(np.isnan(costs))[0]
-        costs[missing] = self.walk(keys[missing])
-        return np.diff(np.concatenate(([0.0], np.cumsum(costs)))[np.append(starts, len(keys))])
+
+def string_costs(counts: DataFrame, order: int, parts: int) -> DataFrame:
+    """Log10 probability (key, cost) of the last byte of every string after the others.
+
+    Strings are grouped by their last two context bytes, so that a group has all longer
+    contexts of its strings.  Only the counts of byte pairs, 65,536 at most, go to all groups.
+    """
+    found = counts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")) \
+        .agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    pairs = found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+
+    def walked(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        trie = ContextTrie(keys[n > 0], n[n > 0], order, pairs)
+        return pd.DataFrame({"key": rows["key"], "cost": trie.walk(keys)})
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    return counts.groupBy(F.pmod(F.xxhash64(ending), F.lit(parts))).applyInPandas(walked, "key long, cost double")
 
 
 SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, score double, "
           "rare array<long>")
 
 
-def score_documents(docs: DataFrame, unseen: Column, order: int = 5, max_contexts: int = 800_000,
-                    common_words: int = 250_000) -> DataFrame:
+def score_documents(docs: DataFrame, unseen: Column, order: int = 5, common_words: int = 250_000,
+                    part_bytes: int = 16_000_000) -> DataFrame:
     """Score every whole text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     The models learn from all documents for which ``unseen`` is false.  Tokens are
     lower-cased words and one end for each document; base_score gives each token the
     log10 of (count + 1) / (tokens + different tokens + 1).  ``score`` is the log10
-    probability of the bytes of the text.  The trie keeps the ``max_contexts`` most
-    frequent byte strings of the corpus at most.  Counts of the ``common_words`` most
-    frequent words are sent to every task and those of others are joined.  A null text
-    counts as empty; every row is returned, also of repeated ids.
+    probability of the bytes of the text, from the counts of all contexts.  Texts are
+    dealt into parts of about ``part_bytes``; a part asks once for each of its different
+    byte strings.  Counts of the ``common_words`` most frequent words are sent to every
+    task and those of others are joined.  A null text counts as empty; every row is
+    returned, also of repeated ids.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", unseen.alias("held_out"))
-    train = texts.where(~F.col("held_out"))
-    n_train = train.count()
-    counts = stored(count_corpus(train, order))
-    words = counts.where(F.col("kind") == WORD)
+    size = texts.agg(F.count_if(~F.col("held_out")).alias("train"),
+                     F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    n_train, parts = size.train, max(8, -(-size.bytes // part_bytes))
+    words = stored(count_words(texts.where(~F.col("held_out"))))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, different = total.n + n_train, total.v + (n_train > 0)
     common = most_frequent(words, common_words)
-    strings = most_frequent(counts.where(F.col("kind") == GRAM), max_contexts)
-    models = spark.sparkContext.broadcast((
-        ContextTrie(strings["key"].to_numpy().view(np.uint64), strings["n"].to_numpy(), order),
-        Slots(common["key"].to_numpy().view(np.uint64), np.log10(common["n"].to_numpy() + 1.0))))
-    del common, strings
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, table = models.value
-        for part in batches:
-            at = 0
-            for chunk in text_chunks(part["text"].tolist()):
-                raw = [t.encode("utf-8", "replace") for t in chunk]
-                keys, n_words = word_hashes(raw)
-                value = table.get(keys.view(np.uint64))
-                bounds = np.concatenate(([0], np.cumsum(n_words)))
-                is_common = ~np.isnan(value)
-                summed = [np.diff(np.concatenate(([0], np.cumsum(v)))[bounds])
-                          for v in (is_common, np.where(is_common, value, 0.0))]
-                rare_bounds = np.concatenate(([0], np.cumsum(~is_common)))[bounds[1:-1]]
-                own = part.iloc[at:at + len(chunk)]
-                at += len(chunk)
-                yield pd.DataFrame({
-                    "row": own["row"], "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": n_words + 1,
-                    "n_common": summed[0], "common_score": summed[1], "score": trie.score(raw),
-                    "rare": pd.Series(np.split(keys[~is_common], rare_bounds), index=own.index, dtype=object)})
-
-    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(scored, SCORED))
-    models.destroy()
+    table = spark.sparkContext.broadcast(
+        Slots(common["key"].to_numpy().view(np.uint64), np.log10(common["n"].to_numpy() + 1.0)))
+    del common
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    strings = stored(count_strings(texts, order))
+    costs = string_costs(stored(strings.groupBy("key").agg(F.sum("n").alias("n"))), order, parts)
+
+    def scored(part: pd.DataFrame, strings: pd.DataFrame) -> pd.DataFrame:
+        known = Slots(strings["key"].to_numpy().view(np.uint64), strings["cost"].to_numpy())
+        at, out = 0, []
+        for chunk in text_chunks(part["text"].tolist()):
+            raw = [t.encode("utf-8", "replace") for t in chunk]
+            keys, n_words = word_hashes(raw)
+            value = table.value.get(keys.view(np.uint64))
+            bounds = np.concatenate(([0], np.cumsum(n_words)))
+            is_common = ~np.isnan(value)
+            summed = [np.diff(np.concatenate(([0], np.cumsum(v)))[bounds])
+                      for v in (is_common, np.where(is_common, value, 0.0))]
+            rare_bounds = np.concatenate(([0], np.cumsum(~is_common)))[bounds[1:-1]]
+            places, starts = grams(raw, order)
+            score = np.diff(np.concatenate(([0.0], np.cumsum(known.get(places))))[np.append(starts, len(places))])
+            own = part.iloc[at:at + len(chunk)]
+            at += len(chunk)
+            out.append(pd.DataFrame({
+                "row": own["row"], "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": n_words + 1,
+                "n_common": summed[0], "common_score": summed[1], "score": score,
+                "rare": pd.Series(np.split(keys[~is_common], rare_bounds), index=own.index, dtype=object)}))
+        return pd.concat(out)
+
+    priced = strings.select("part", "key").join(costs, "key")
+    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).groupBy("part")
+                  .cogroup(priced.groupBy("part")).applyInPandas(scored, SCORED))
+    table.destroy()
     rare = rows.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
     zero = F.lit(0)

@@ -176,6 +176,16 @@ def test_context_probabilities_sum_to_one(odd, empty):
     assert scoring.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_scores_use_every_context_of_a_varied_corpus(spark):
+    letters = np.random.default_rng(6).integers(97, 123, (4, 300_000)).astype(np.uint8)
+    texts = [row.tobytes() for row in letters]
+    texts[3] = texts[0][:1000] + texts[3][:1000]
+    trie = scoring.ContextTrie(*np.unique(scoring.grams(texts[:3], 5)[0], return_counts=True), 5)
+    docs = spark.createDataFrame([(k, t.decode()) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in scoring.score_documents(docs, F.col("doc_id") == 3).collect()}
+    assert found == pytest.approx({k: trie.walk(scoring.grams([t], 5)[0]).sum() for k, t in enumerate(texts)})
+
+
 def test_page_text_leaves_out_template_and_furniture(spark):
     page = ("<body><div>My site</div><nav>menu %s</nav><div><h2>%s &amp; co</h2><p>one <b>t</b>wo</p></div>"
             "<div class='ad'>buy %s</div></body>")
