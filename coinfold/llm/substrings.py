@@ -114,7 +114,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 if len(data) >= length:
                     gram, whole, start, number, offset = runs(data, length)
-                    found.append((np.full(len(gram), key), gram.view(np.int64), whole.view(np.int64) >> 32,
+                    found.append((np.full(len(gram), key), gram.view(np.int64), whole.view(np.int64),
                                   start << 12 | number))
                     held += len(gram)
                 if held > 200_000:
@@ -126,7 +126,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
         return pd.DataFrame(dict(zip(("id", "gram", "whole", "place"), columns)))
 
-    rows = texts.mapInPandas(all_runs, "id long, gram long, whole int, place long")
+    rows = texts.mapInPandas(all_runs, "id long, gram long, whole long, place long")
     bucket, same = Window.partitionBy("gram"), Window.partitionBy("gram", "whole")
     rows = rows.withColumns({"low": F.min("whole").over(bucket), "high": F.max("whole").over(bucket)}) \
         .withColumn("first", F.min(F.struct("id", "place")).over(same))

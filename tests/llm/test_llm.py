@@ -98,6 +98,13 @@ def test_repeats_are_removed_as_by_brute_force(spark, odd, empty):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_texts_with_nearly_equal_identifiers_are_kept(spark):
+    # The identifiers of these two texts differ in their lower 32 bits only.
+    texts = [f"{k:034d}the quick brown fox jumps over the lazy dog and runs home at night."[:100] for k in (39970, 57706)]
+    found = substrings.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.n_removed for r in found.collect()] == [0, 0]
+
+
 def test_packing_places_every_token_once(spark, odd, empty):
     path = vocabulary_file("word_bpe_49k.json")
     pieces = packing.pack(packing.token_pieces(odd, path, 256, 1).drop("ids"), 256).toPandas()
