@@ -5,9 +5,11 @@ string is made from the identifiers of shorter ones at later offsets: q-grams of
 4 and so on bytes up to the full length.  Only repeated strings matter here, so most
 positions are never sorted.  Every string of full length has a leading q-gram, the one
 with the smallest identifier in it.  Consecutive strings with the same leading q-gram
-occurrence form a run, and runs are put into the initial bucket of that q-gram.  A
-bucket with one run has no repeat.  The others are refined by the identifier of all
-bytes of a run, and only where whole runs differ by the identifier of each string.
+occurrence form a run.  A q-gram may be very common, so its bucket is refined by half
+of the other bytes of a string, those before it or those after it, whichever all
+strings of the run have; a run that has both kinds is split.  A bucket with one run has
+no repeat.  The others are refined by the identifier of all bytes of a run, and where
+whole runs differ, by the identifier of each string, in one aggregation of all strings.
 """
 
 from __future__ import annotations
@@ -55,10 +57,10 @@ def string_ids(grams: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 
 def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with the same leading q-gram occurrence.
+    """Runs of strings with the same leading q-gram occurrence and known bytes on one side of it.
 
-    Returns the q-gram's identifier, the identifier of all bytes of the run, the first
-    string's position, the number of strings, and the q-gram's offset from the first.
+    Returns the identifier of the q-gram with those bytes, the identifier of all bytes
+    of the run, the first string's position and the number of strings.
     """
     grams = gram_ids(data)
     place = np.arange(len(grams), dtype=np.uint64) & PLACE
@@ -71,37 +73,21 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     starts = np.concatenate(([0], np.nonzero(least[1:] != least[:-1])[0] + 1))
     number = np.diff(np.append(starts, len(least)))
     offset = ((least[starts] & PLACE) - (starts.astype(np.uint64) & PLACE) & PLACE).astype(np.int64)
+    # The first strings of a run have at least ``half`` bytes before the q-gram, the others more than the rest after it.
+    half = span // 2
+    early = np.clip(offset - half + 1, 0, number)
+    at = starts + offset
+    before, after = early > 0, early < number
+    bucket = np.concatenate((string_ids(grams, at[before] - half, GRAM + half),
+                             ~string_ids(grams, at[after], GRAM + span - half)))
+    starts, number = (np.concatenate((starts[before], (starts + early)[after])),
+                      np.concatenate((early[before], (number - early)[after])))
     whole = joined(string_ids(grams, starts, length), string_ids(grams, starts + number - 1, length))
-    return grams[starts + offset], whole ^ number.astype(np.uint64), starts, number, offset
-
-
-def repeated_in_buckets(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Byte ranges of strings that an earlier run of the same bucket also has.
-
-    ``rows`` has whole buckets, with the bytes of each run.
-    """
-    sizes = rows["bytes"].map(len).to_numpy()
-    data = np.frombuffer(b"".join(rows["bytes"]) + bytes(GRAM), np.uint8)
-    number = sizes - length + 1
-    at = ragged(np.cumsum(sizes) - sizes, number)
-    row = np.repeat(np.arange(len(rows)), number)
-    inside = at - np.repeat(np.cumsum(sizes) - sizes, number)
-    ids = string_ids(gram_ids(data), at, length)
-    doc, start = rows["id"].to_numpy()[row], rows["start"].to_numpy()[row] + inside
-    order = np.lexsort((start, doc, ids))
-    ids, doc, start = ids[order], doc[order], start[order]
-    new = np.concatenate(([True], ids[1:] != ids[:-1]))
-    first = np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
-    later = (doc != doc[first]) | (start != start[first])
-    found = np.unique(np.column_stack((doc[later], start[later])), axis=0)
-    edge = np.concatenate(([True], (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] != found[:-1, 1] + 1)))[:len(found)]
-    begins = np.nonzero(edge)[0]
-    ends = np.append(begins[1:], len(found)) - 1 if len(begins) else begins
-    return pd.DataFrame({"id": found[begins, 0], "start": found[begins, 1], "end": found[ends, 1] + length})
+    return bucket, whole ^ number.astype(np.uint64), starts, number
 
 
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Runs with repeats, for each id: whole (places) and mixed (place and bucket).
+    """Places of runs with repeats, for each id: whole and mixed.
 
     All strings of a whole run also start earlier.  A mixed run is the first of its kind
     in a bucket of several kinds, so its strings have to be compared one by one.
@@ -113,57 +99,63 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
             for key, text in zip(part["id"], part["text"]):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 if len(data) >= length:
-                    gram, whole, start, number, offset = runs(data, length)
-                    found.append((np.full(len(gram), key), gram.view(np.int64), whole.view(np.int64),
+                    bucket, whole, start, number = runs(data, length)
+                    found.append((np.full(len(bucket), key), bucket.view(np.int64), whole.view(np.int64),
                                   start << 12 | number))
-                    held += len(gram)
+                    held += len(bucket)
                 if held > 200_000:
                     yield frame(found)
                     found, held = [], 0
             yield frame(found)
 
     def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
-        return pd.DataFrame(dict(zip(("id", "gram", "whole", "place"), columns)))
-
-    rows = texts.mapInPandas(all_runs, "id long, gram long, whole long, place long")
-    bucket, same = Window.partitionBy("gram"), Window.partitionBy("gram", "whole")
+        key, bucket, whole, place = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+        order = np.lexsort((place, key, whole, bucket))
+        key, bucket, whole, place = key[order], bucket[order], whole[order], place[order]
+        new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (whole[1:] != whole[:-1])))[:len(key)]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+        # Repeats found here need no bucket, so they are spread: a very common run would fill one.
+        known = (key != key[first]) | (place != place[first])
+        bucket = np.where(known, joined(key.view(np.uint64), place.view(np.uint64)).view(np.int64), bucket)
+        return pd.DataFrame({"id": key, "bucket": bucket, "whole": whole, "place": place, "known": known})
+
+    rows = texts.mapInPandas(all_runs, "id long, bucket long, whole long, place long, known boolean")
+    bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "whole")
     rows = rows.withColumns({"low": F.min("whole").over(bucket), "high": F.max("whole").over(bucket)}) \
         .withColumn("first", F.min(F.struct("id", "place")).over(same))
-    later = F.struct("id", "place") != F.col("first")
+    later = F.col("known") | (F.struct("id", "place") != F.col("first"))
     return rows.where(later | (F.col("low") != F.col("high"))).groupBy("id").agg(
         F.collect_set(F.when(later, F.col("place"))).alias("whole"),
-        F.collect_set(F.when(~later, F.struct("place", "gram"))).alias("mixed"))
+        F.collect_set(F.when(~later, F.col("place"))).alias("mixed"))
 
 
 def single_repeats(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """Ranges (id, start, end) of the strings in mixed runs that also start earlier."""
-
-    @F.pandas_udf("array<binary>")
-    def cut(text: pd.Series, own: pd.Series) -> pd.Series:
-        out = []
-        for t, found in zip(text, own):
-            data = t.encode("utf-8", "replace")
-            out.append([data[r["place"] >> 12:(r["place"] >> 12) + (r["place"] & 4095) + length - 1] for r in found])
-        return pd.Series(out, dtype=object)
-
-    mixed = marked.where(F.size("mixed") > 0).select("id", "mixed")
-    pieces = texts.join(mixed, "id").select("id", F.inline(F.arrays_zip("mixed", cut("text", "mixed").alias("bytes")))) \
-        .select("id", F.shiftright("mixed.place", 12).cast("int").alias("start"), "mixed.gram", "bytes")
+    """Positions (id, start) of the strings in mixed runs that also start earlier."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def all_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            # The last bucket of a batch may go on in the next one.
-            cut_at = int(np.searchsorted(part["gram"].to_numpy(), part["gram"].iloc[-1])) if len(part) else 0
-            if cut_at:
-                yield repeated_in_buckets(pd.concat([*held, part.iloc[:cut_at]], ignore_index=True), length)
-                held = []
-            held.append(part.iloc[cut_at:])
-        if sum(map(len, held)):
-            yield repeated_in_buckets(pd.concat(held, ignore_index=True), length)
+            found, held = [], 0
+            for key, text, places in zip(part["id"], part["text"], part["mixed"]):
+                places = np.asarray(places, np.int64)
+                at = ragged(places >> 12, places & 4095)
+                grams = gram_ids(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
+                found.append((np.full(len(at), key), string_ids(grams, at, length).view(np.int64), at))
+                held += len(at)
+                if held > 200_000:
+                    yield frame(found)
+                    found, held = [], 0
+            if found:
+                yield frame(found)
+
+    def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("id", "string", "start"), (np.concatenate(c) for c in zip(*found)))))
 
-    return pieces.repartition("gram").sortWithinPartitions("gram").mapInPandas(compare, "id long, start int, end int")
+    mixed = marked.where(F.size("mixed") > 0).select("id", "mixed")
+    strings = stored(texts.join(mixed, "id").select("id", "text", "mixed")
+                     .mapInPandas(all_strings, "id long, string long, start int"))
+    place = F.struct("id", "start")
+    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(first, "string").where(place != F.col("first")).select("id", "start")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -182,14 +174,17 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     spread = rows.repartition("id")
     marked = stored(repeated_runs(rows, length))
     singles = single_repeats(spread, marked, length).groupBy("id").agg(
-        F.collect_list(F.struct("start", "end")).alias("singles"))
+        F.collect_set("start").alias("singles"))
 
     @F.pandas_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
     def kept(text: pd.Series, whole: pd.Series, singles: pd.Series) -> pd.DataFrame:
         out = []
         for t, places, own in zip(text, whole, singles):
             ranges = [(p >> 12, (p >> 12) + (p & 4095) + length - 1) for p in places] if places is not None else []
-            ranges += [(r["start"], r["end"]) for r in own] if own is not None else []
+            if own is not None:
+                starts = np.sort(own)
+                edges = np.nonzero(np.diff(starts) > 1)[0]
+                ranges += zip(starts[np.append(0, edges + 1)].tolist(), (starts[np.append(edges, -1)] + length).tolist())
             data = (t or "").encode("utf-8", "replace")
             parts, at, spans = [], 0, 0
             last = -1

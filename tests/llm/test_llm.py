@@ -105,6 +105,16 @@ def test_texts_with_nearly_equal_identifiers_are_kept(spark):
     assert [r.n_removed for r in found.collect()] == [0, 0]
 
 
+def test_a_common_string_does_not_fill_one_bucket():
+    pick = random.Random(7)
+    # Most strings around this one have it as their leading q-gram.
+    common = min((bytes(pick.choices(range(97, 123), k=32)) for _ in range(2000)),
+                 key=lambda s: substrings.gram_ids(np.frombuffer(s, np.uint8))[0])
+    texts = [bytes(pick.choices(range(97, 123), k=80)) + common + bytes(pick.choices(range(97, 123), k=80)) for _ in range(50)]
+    buckets = np.concatenate([substrings.runs(np.frombuffer(t, np.uint8), 100)[0] for t in texts])
+    assert np.unique(buckets, return_counts=True)[1].max() == 1
+
+
 def test_packing_places_every_token_once(spark, odd, empty):
     path = vocabulary_file("word_bpe_49k.json")
     pieces = packing.pack(packing.token_pieces(odd, path, 256, 1).drop("ids"), 256).toPandas()
