@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coinfold.llm.common import ragged, text_chunks
+from coinfold.llm.common import ragged, text_chunks, weighted
 
 #: The pre-tokeniser patterns of the two supported kinds of vocabulary.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,9 +33,6 @@ SYMBOLS = 1 << 15
 SLOT_BITS = 20
 CACHED_IDS = 4_000_000
 KNOWN_WORDS = 200_000
-#: Weights of bytes and of their offsets in the hash of a stretch of text.
-BYTE_HASHES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
-POWERS = np.random.default_rng(8).integers(1, 2**62, 4093).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def byte_letters() -> list[str]:
@@ -224,10 +221,7 @@ class Vocabulary:
         """
         data = np.frombuffer(raw + b" ", np.uint8)
         offset = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-        if (ends - starts).max() >= len(POWERS):
-            offset %= len(POWERS)
-        mixed = BYTE_HASHES[data] * POWERS[offset]
-        key = np.add.reduceat(mixed, starts) * np.uint64(0x9E3779B97F4A7C15) ^ (ends - starts).astype(np.uint64)
+        key = np.add.reduceat(weighted(data, offset), starts) * np.uint64(0x9E3779B97F4A7C15) ^ (ends - starts).astype(np.uint64)
         slot = (key >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         at = self.place[slot]
         new = np.nonzero(self.seen[slot] != key)[0]

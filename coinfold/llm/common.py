@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from coinfold.session import checkpoint_root, ship_package
 
+#: Weights of bytes and of their offsets in the hash of a stretch of text.
+BYTE_HASHES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
+POWERS = np.random.default_rng(8).integers(1, 2**62, 4093).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Table ``<root>/<table>.parquet``, from any store that Spark can read.
@@ -51,3 +55,16 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def weighted(data: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """A number for each byte at its offset in a stretch of text; their sum identifies the stretch."""
+    far = np.nonzero(offset >= len(POWERS))[0]
+    if not len(far):
+        return BYTE_HASHES[data] * POWERS[offset]
+    numbers = BYTE_HASHES[data] * POWERS[offset % len(POWERS)]
+    # Offsets beyond the list get its weights again, times one that tells how often.
+    again = (offset[far] // len(POWERS)).astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
+    again = (again ^ again >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+    numbers[far] *= again | np.uint64(1)
+    return numbers

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinfold.llm import (bpe, html, neighbours, packing, quality, rules, scoring, simhash, substrings,
-                          toxicity)
+from coinfold.llm import (bpe, html, neighbours, packing, passages, quality, rules, scoring, simhash, substrings,
+                          toxicity, whitening)
 from coinfold.llm.common import held_out, read
 
 SEQUENCE_TOKENS = 4096
@@ -85,3 +85,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is toxic."""
     labels = read(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
     return toxicity.classify(read(spark, root, "documents"), labels, held_out(F.col("doc_id"), 4, 2))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Whitened values of every embedding along the four components of most variance."""
+    return whitening.whiten(read(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of earlier ones, and a digest of the rest."""
+    found = passages.remove_passages(read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

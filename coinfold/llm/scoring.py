@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinfold.llm.bpe import BYTE_HASHES, POWERS
-from coinfold.llm.common import stored, text_chunks
+from coinfold.llm.common import stored, text_chunks, weighted
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -34,7 +33,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.zeros(0, np.int64), counts
     offset = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    weights = BYTE_HASHES[data[starts[0]:]] * POWERS[offset % len(POWERS)]
+    weights = weighted(data[starts[0]:], offset)
     weights[space[starts[0]:]] = 0
     hashes = np.add.reduceat(weights, starts - starts[0]) * MIX
     return (hashes ^ hashes >> np.uint64(31)).view(np.int64), counts

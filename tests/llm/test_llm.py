@@ -38,7 +38,9 @@ def vocabulary_file(name: str) -> str:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_tokenizers_library(name):
     pick = random.Random(1)
-    texts = ["", " ", "a<|endoftext|> b", "I'll  don't \n x", "ΑΣ Σ", *["".join(pick.choice("ab c'sS\n.,!0é字🙂\x1c\xa0<|>")
+    halves = "b" * 4093, "a" * 4093
+    texts = ["x " + "".join(halves) + " y", "x " + "".join(halves[::-1]) + " y",
+             "", " ", "a<|endoftext|> b", "I'll  don't \n x", "ΑΣ Σ", *["".join(pick.choice("ab c'sS\n.,!0é字🙂\x1c\xa0<|>")
              for _ in range(pick.randint(0, 80))) for _ in range(400)]]
     ids, counts = bpe.Vocabulary(vocabulary_file(name)).encode(texts)
     expected = Tokenizer.from_file(vocabulary_file(name)).encode_batch(texts, add_special_tokens=False)
