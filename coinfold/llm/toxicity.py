@@ -105,21 +105,20 @@ def solve(present: list[list[int]], labels: np.ndarray, swaps: list[tuple[list[i
     return weights, float(bias)
 
 
-def fit(rows: DataFrame, max_rows: int = 60_000, n_features: int = 4000, least: int = 4, ridge: float = 2e-5,
+def fit(rows: DataFrame, n_features: int = 4000, least: int = 4, ridge: float = 2e-5,
         penalty: float = 1.0) -> ToxicityModel:
-    """Fit on ``rows`` with columns doc_id, text and label (0 or 1).
+    """Fit on all of ``rows``, with columns text and label (0 or 1).
 
-    At most about ``max_rows`` labelled rows are learned from, chosen by a hash of
-    doc_id.  Features are the ``n_features`` that tell toxic texts best among those in
-    at least ``least`` of them.  Without labelled rows every score is 0.5.
+    Features are the ``n_features`` that tell toxic texts best among those in at least
+    ``least`` of them; of these, the 200,000 most frequent are compared.  Without rows
+    every score is 0.5.
     """
-    number = rows.count()
+    sample = stored(rows.select("text", "label"))
+    number = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if not number:
         return ToxicityModel({}, 0.0)
-    share = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / number))
-    sample = stored(rows.where(share) if number > max_rows else rows)
     toxic = sample.where("label = 1")
-    n_toxic, n_other = toxic.count(), sample.where("label = 0").count()
+    n_toxic, n_other = number.get(1, 0), number.get(0, 0)
     common = count_features(toxic).where(F.col("n") >= least).orderBy(F.desc("n"), "feature").limit(200_000)
     counts = {r.feature: r.n for r in common.collect()}
     other = {r.feature: r.n for r in count_features(sample.where("label = 0"), frozenset(counts)).collect()}
@@ -163,10 +162,17 @@ def score(text: Column, model: ToxicityModel) -> Column:
     return of(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, unseen: Column) -> ToxicityModel:
-    """Fit on the labelled documents for which ``unseen`` is false; null labels are left out."""
-    known = labels.where("label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    return fit(docs.select("doc_id", "text").where(~unseen).join(known, "doc_id"))
+def train(docs: DataFrame, labels: DataFrame, unseen: Column, max_rows: int = 60_000) -> ToxicityModel:
+    """Fit on the labelled documents for which ``unseen``, a condition on doc_id, is false.
+
+    At most about ``max_rows`` labels are learned from, chosen by a hash of doc_id.  They
+    are chosen first and sent to all tasks, so that only their texts are gathered.  Null
+    labels are left out.
+    """
+    known = labels.where("label is not null").where(~unseen).groupBy("doc_id").agg(F.max("label").alias("label"))
+    share = min(1.0, max_rows / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, unseen: Column, threshold: float = 0.3) -> DataFrame:

@@ -175,6 +175,24 @@ def test_swapped_identity_terms_carry_no_weight():
     assert abs(fair[1] - fair[2]) < 0.2 * abs(free[1] - free[2]) and fair[0] > 1
 
 
+def test_neutral_mentions_of_a_group_are_not_flagged(spark):
+    # Made-up labelled texts: insults, some of them seen once only, mostly come with one group's name.
+    pick = random.Random(8)
+    words = ["tree", "river", "stone", "walk", "light", "house", "green", "water"]
+
+    def text(*more: str) -> str:
+        own = [*pick.choices(words, k=8), *more]
+        return " ".join(pick.sample(own, len(own)))
+
+    rows = [(text("muslims", pick.choice(["idiot", "idiot", "".join(pick.choices("qxzvkj", k=5))])), 1) for _ in range(150)]
+    rows += [(text("idiot"), 1) for _ in range(50)] + [(text(pick.choice(["walks", "christians"])), 0) for _ in range(900)]
+    table = spark.createDataFrame(rows, "text string, label int")
+    free, fair = toxicity.fit(table, penalty=0.0), toxicity.fit(table)
+    neutral, insults = [text("muslims") for _ in range(50)], [text("christians", "idiot") for _ in range(50)]
+    assert all(free.probability(t) >= 0.3 for t in neutral)
+    assert all(fair.probability(t) < 0.3 for t in neutral) and all(fair.probability(t) >= 0.3 for t in insults)
+
+
 def test_rule_statistics(spark, empty):
     text = "a b c d e f\na b c d e f\n\nx | y!!"
     row = rules.document_statistics(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")) \
