@@ -151,8 +151,8 @@ def single_repeats(texts: DataFrame, marked: DataFrame, length: int) -> DataFram
         return pd.DataFrame(dict(zip(("id", "string", "start"), (np.concatenate(c) for c in zip(*found)))))
 
     mixed = marked.where(F.size("mixed") > 0).select("id", "mixed")
-    strings = stored(texts.join(mixed, "id").select("id", "text", "mixed")
-                     .mapInPandas(all_strings, "id long, string long, start int"))
+    # Not stored: in one plan with the final join, all uses share one shuffle of the texts.
+    strings = texts.join(mixed, "id").select("id", "text", "mixed").mapInPandas(all_strings, "id long, string long, start int")
     place = F.struct("id", "start")
     first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return strings.join(first, "string").where(place != F.col("first")).select("id", "start")
