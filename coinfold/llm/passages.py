@@ -23,7 +23,7 @@ from coinfold.llm.common import ragged, stored, text_chunks, weighted
 from coinfold.llm.substrings import joined
 
 #: Words of a gram, and the bits that hold the number of windows of a block.
-GRAM, NUMBER_BITS = 7, 8
+GRAM, NUMBER_BITS = 5, 8
 
 
 def word_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,17 +130,20 @@ def found_windows(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
+            found = []
             for key, text, places in zip(part["id"], part["text"], part["edges"]):
                 places = np.sort(np.asarray(places, np.int64))
                 at = ragged(places >> NUMBER_BITS, places & ((1 << NUMBER_BITS) - 1))
-                grams = gram_ids(word_ids([text.encode("utf-8", "replace")])[0])
+                grams = gram_ids(word_ids([(text or "").encode("utf-8", "replace")])[0])
                 # Rows that share an id may have other texts.
                 at = at[at <= len(grams) - (length - GRAM) - 1]
-                yield pd.DataFrame({"id": key, "window": window_ids(grams, at, length).view(np.int64), "start": at})
+                found.append((np.full(len(at), key), window_ids(grams, at, length).view(np.int64), at))
+            if found:
+                yield pd.DataFrame(dict(zip(("id", "window", "start"), map(np.concatenate, zip(*found)))))
 
     edges = marked.where(F.size("edges") > 0).select("id", "edges")
-    windows = stored(texts.where("text is not null").join(edges, "id").select("id", "text", "edges")
-                     .mapInPandas(looked_up, "id long, window long, start int"))
+    # Not stored: in one plan with the final join, all uses share one shuffle of the texts.
+    windows = texts.join(edges, "id").select("id", "text", "edges").mapInPandas(looked_up, "id long, window long, start int")
     first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     return windows.join(first, "window").where("id > first").groupBy("id").agg(F.collect_set("start").alias("windows"))
 
@@ -157,7 +160,8 @@ def remove_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     least = F.lit(-2**63)
     rows = docs.select(F.coalesce(F.col("doc_id"), least).cast("long").alias("id"), "text")
     marked = stored(parsed(rows, length))
-    windows = found_windows(rows, marked, length)
+    spread = rows.repartition("id")
+    windows = found_windows(spread, marked, length)
 
     @F.pandas_udf("struct<kept:string,n_words:long,n_removed:long>")
     def cut(text: pd.Series, copied: pd.Series, windows: pd.Series) -> pd.DataFrame:
@@ -178,6 +182,6 @@ def remove_passages(docs: DataFrame, length: int = 13) -> DataFrame:
             out.append((b" ".join(kept).decode("utf-8", "replace"), n, n - len(kept)))
         return pd.DataFrame(out, columns=["kept", "n_words", "n_removed"])
 
-    return rows.join(marked.select("id", "copied"), "id", "left").join(windows, "id", "left").select(
+    return spread.join(marked.select("id", "copied"), "id", "left").join(windows, "id", "left").select(
         F.when(F.col("id") != least, F.col("id")).alias("doc_id"), "text", cut("text", "copied", "windows").alias("cut")) \
         .select("doc_id", "text", "cut.*")
