@@ -43,6 +43,10 @@ def numbered(turns: DataFrame, *columns: Column) -> DataFrame:
         .withColumn("position", F.col("at") + F.col("shift")).drop("at", "piece", "shift")
 
 
+def root_key() -> Column:
+    return F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
+
+
 def member_rows(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
     """One row for every conversation and depth: conv_id, depth, key, parent, chars, length.
 
@@ -69,8 +73,7 @@ def member_rows(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
     if ids is not None:
         silent = ids.select(F.col("conv_id").cast("long").alias("conv_id")).where("conv_id is not null").distinct()
         members = members.union(silent.join(members, "conv_id", "left_anti").select("conv_id", F.lit(0)))
-    top = F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
-    return rows.union(members.select("conv_id", F.lit(0), top, F.lit(None).cast("struct<x:long,y:long>"), F.lit(0), "length"))
+    return rows.union(members.select("conv_id", F.lit(0), root_key(), F.lit(None).cast("struct<x:long,y:long>"), F.lit(0), "length"))
 
 
 def subtree_sums(parent: np.ndarray, weight: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -120,11 +123,11 @@ def tops(up: np.ndarray) -> np.ndarray:
 def rolled_up(nodes: DataFrame, members: DataFrame, values: list[str], task_nodes: int) -> DataFrame:
     """Sums over the subtree of each node: key and ``values``.
 
-    ``nodes`` has key, parent, conv_id (of a member), depth and weight.  Components of
-    more than ``task_nodes`` nodes are split by joins, so no task gets more of one.
+    ``nodes`` has key, parent, conv_id (of a member), depth, weight and part, the key of
+    the top of its tree.  Components of more than ``task_nodes`` nodes are split by
+    joins, so no task gets more of one.
     """
-    top = F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
-    state = nodes.select("key", "parent", "conv_id", "depth", "weight", *values, top.alias("part"),
+    state = nodes.select("key", "parent", "conv_id", "depth", "weight", *values, "part",
                          *[F.lit(0).cast("long").alias(f"{v}_sum") for v in values])
     done, small = [], []
     while True:
@@ -218,7 +221,8 @@ def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, task_nodes: int
         F.count("*").alias("n_convs"), F.max("chars").alias("chars"), F.max("length").alias("longest"),
         F.sum("length").alias("lengths"))
         .select("key", "parent", "conv_id", "depth", "n_convs", (F.col("lengths") - n * (F.col("depth") - 1)).alias("weight"),
-                (F.col("longest") == F.col("depth")).cast("long").alias("n_leaves"), ((n - 1) * F.col("chars")).alias("saved_tokens")))
+                (F.col("longest") == F.col("depth")).cast("long").alias("n_leaves"), ((n - 1) * F.col("chars")).alias("saved_tokens"),
+                root_key().alias("part")))
     sums = rolled_up(nodes, members, ["n_leaves", "saved_tokens"], task_nodes)
     children = nodes.where("depth > 0").groupBy(F.col("parent").alias("key")).agg(F.count("*").alias("n_children"))
     parents = nodes.select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
