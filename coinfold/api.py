@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from coinfold.functions.dates import add_months, month_end
 from coinfold.learning.models import (bagged_predictions, complete_models, fit_and_predict, fit_models,
                                       score)
 from coinfold.learning.trees import BoostParams
-from coinfold.operators import alerts, drift
+from coinfold.operators import alerts, drift, reselection
 from coinfold.operators.folds import contiguous_folds as _contiguous
 from coinfold.operators.folds import expanding_folds as _expanding
 from coinfold.operators.folds import latest_rows
@@ -42,6 +43,7 @@ from coinfold.sources import payloads as pl
 from coinfold.sources import snapshots as sn
 from coinfold.sources.feature_sets import latest_feature_set as _latest_sets
 from coinfold.sources.feature_sets import selections_to_sets
+from coinfold.sources.run_store import store_run, stored_runs
 from coinfold.sources.sinks import table_exists, write_documents, write_partitioned_upsert
 from coinfold.sources.tables import read_table
 
@@ -610,12 +612,59 @@ def feature_set_store(spark: SparkSession, root: str,
     return _store_sets(spark, _t(spark, root, "feature_sets"), selections_to_sets(picked, as_of))
 
 
-def train_evaluate_forecast(spark: SparkSession, root: str,
-                            as_of: dt.date = TRAINING_RUN_DATE) -> DataFrame:
-    """The monthly training run per asset, summarised: setting, metrics, drift, forecast."""
+def _stored_training_run(spark: SparkSession, root: str, as_of: dt.date, store: str,
+                         selected_only: bool = False) -> str:
+    """Run the monthly training and store all that it found; returns the run's id.
+
+    ``health`` holds the gauges that the run publishes: those of the run stored last
+    replace all earlier ones.
+    """
+    started = time.monotonic()
+    run_id = f"run-{as_of.isoformat()}"
     out = tr.train_and_evaluate(_t(spark, root, "price_bars"), _t(spark, root, "macro_quotes"),
-                                _t(spark, root, "feature_sets"), as_of)
-    return out["summary"]
+                                _t(spark, root, "feature_sets"), as_of, run_id=run_id, selected_only=selected_only)
+    summary = materialize(out["summary"]).withColumn("seconds", F.lit(time.monotonic() - started))
+    store_run(spark, store, run_id, {"records": out["records"], "models": out["models"], "summary": summary,
+                                     "health": out["health"]})
+    return run_id
+
+
+def train_evaluate_forecast(spark: SparkSession, root: str, as_of: dt.date = TRAINING_RUN_DATE,
+                            store: str | None = None) -> DataFrame:
+    """The monthly training run per asset, summarised: setting, metrics, drift, forecast.
+
+    The run is stored with its models, records and published health metrics at ``store``.
+    """
+    store = store or work_path(spark, "training-runs")
+    run_id = _stored_training_run(spark, root, as_of, store)
+    return stored_runs(spark, store, "summary").where(F.col("run_id") == run_id)
+
+
+def monthly_training_records(spark: SparkSession, root: str, as_of: dt.date = TRAINING_RUN_DATE,
+                             store: str | None = None) -> DataFrame:
+    """Every record of the monthly training of assets with selected features, stored and read back.
+
+    A rerun for the same date replaces its own rows in all tables of the store.
+    """
+    store = store or work_path(spark, "training-runs")
+    run_id = _stored_training_run(spark, root, as_of, store, selected_only=True)
+    return stored_runs(spark, store, "records").where(F.col("run_id") == run_id).drop("run_id")
+
+
+def validation_method_comparison(spark: SparkSession, root: str, n_trials: int = 100,
+                                 store: str | None = None) -> DataFrame:
+    """The best model setting per asset under each validation method, measured on the test months.
+
+    Every trial with its setting and score is kept in the table ``trials`` at ``store``.
+    """
+    best, trials = tr.compare_validation_methods(materialize(_fit_rows(spark, root)), n_trials)
+    store_run(spark, store or work_path(spark, "validation"), f"run-{TRAINING_RUN_DATE.isoformat()}", {"trials": trials})
+    return best
+
+
+def reselection_check(spark: SparkSession, root: str) -> DataFrame:
+    """Which training runs call for a new feature selection."""
+    return reselection.reselection_check(_t(spark, root, "metric_samples"), _t(spark, root, "run_predictions"))
 
 
 def _backtest_dates(end: dt.date = TRAINING_RUN_DATE, months: int = 6) -> list[dt.date]:

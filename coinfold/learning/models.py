@@ -250,11 +250,14 @@ def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
         names = _names(pdf, features, feature_col)
         first = int(pdf["trial_block"].iloc[0]) * block if trial_col else 0
         parts = []
-        for trial, p in enumerate(params_list[first:first + block if trial_col else 1], first):
-            model, _, _, z, _ = _fit_group(pdf, names, label, p, 1, 1.0, train)
+        x, y = _matrix(pdf, names), pdf[label].to_numpy(dtype=float)
+        mean, sd = fit_scaler(x[train])
+        keep, z = train & np.isfinite(y), (x - mean) / sd
+        # All settings of the block share the sorted features.
+        _, preds = trees.boost(z[keep], y[keep], params_list[first:first + block if trial_col else 1], z[val], False)
+        for trial, pred in enumerate(preds, first):
             out = pd.DataFrame({"asset": pdf["asset"][val], "fold": pdf["fold"][val].astype("int32"),
-                                "trade_date": pdf["trade_date"][val], "y_true": pdf[label][val],
-                                "y_pred": trees.predict_bagged(model, z[val])})
+                                "trade_date": pdf["trade_date"][val], "y_true": pdf[label][val], "y_pred": pred})
             if trial_col:
                 out.insert(2, trial_col, trial)
             parts.append(out)

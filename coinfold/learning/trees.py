@@ -2,8 +2,8 @@
 
 This is the in-task kernel of the per-asset model fits: every group handed to
 it is one asset's monthly rows (a few dozen rows by about a hundred
-features), so exact greedy splits over all sorted values are cheap.  Spark
-parallelises across assets, folds and trials; this module never sees more
+features), so exact greedy splits over all sorted values are cheap.  Each
+feature is sorted once for all trees.  Spark parallelises across assets, folds and trials; this module never sees more
 than one group.
 
 Model layout (JSON-serialisable): ``base`` prediction, ``step`` size, a list
@@ -14,6 +14,7 @@ gain-based feature importances normalised to sum to one.
 
 from __future__ import annotations
 
+import heapq
 import json
 from dataclasses import dataclass, field
 
@@ -29,6 +30,9 @@ class BoostParams:
     subsample: float = 1.0
     feature_fraction: float = 1.0
     min_rows: int = 1
+    leaves: int = 0
+    l1: float = 0.0
+    l2: float = 0.0
 
     def to_dict(self) -> dict:
         return dict(self.__dict__)
@@ -43,68 +47,137 @@ class Tree:
     value: list[float] = field(default_factory=list)
 
 
-def _best_split(x: np.ndarray, r: np.ndarray, feats: np.ndarray, min_rows: int):
-    n = r.shape[0]
-    if n < 2 * min_rows or feats.size == 0:
-        return None
-    xf = x[:, feats]
-    order = np.argsort(xf, axis=0, kind="mergesort")
-    xs = np.take_along_axis(xf, order, axis=0)
-    rs = r[order]
-    left = np.cumsum(rs, axis=0)[:-1]
-    k = np.arange(1, n, dtype=float)[:, None]
-    total = r.sum()
-    gain = left ** 2 / k + (total - left) ** 2 / (n - k) - total ** 2 / n
-    ok = xs[1:] > xs[:-1]
-    if min_rows > 1:
-        sizes = np.arange(1, n)[:, None]
-        ok &= (sizes >= min_rows) & (n - sizes >= min_rows)
-    gain = np.where(ok, gain, -np.inf)
-    flat = int(np.argmax(gain))
-    i, j = divmod(flat, feats.size)
-    best = gain[i, j]
-    if not np.isfinite(best) or best <= 1e-12 * max(1.0, abs(total)):
-        return None
-    lo, hi = xs[i, j], xs[i + 1, j]
-    thr = lo + (hi - lo) / 2.0
-    if not thr < hi:
-        thr = lo
-    return int(feats[j]), float(thr), float(best)
-
-
-def _fit_tree(x: np.ndarray, r: np.ndarray, params: BoostParams, rng: np.random.Generator,
-              gains: np.ndarray) -> Tree:
-    tree = Tree()
-    p = x.shape[1]
-    stack = [(np.arange(x.shape[0]), 0, -1, False)]
-    while stack:
-        rows, depth, parent, is_right = stack.pop()
-        node = len(tree.feature)
-        tree.feature.append(-1)
-        tree.threshold.append(0.0)
-        tree.left.append(-1)
-        tree.right.append(-1)
-        tree.value.append(float(r[rows].mean()))
-        if parent >= 0:
-            (tree.right if is_right else tree.left)[parent] = node
-        if depth >= params.max_depth:
-            continue
-        if params.feature_fraction < 1.0:
-            k = max(1, int(round(params.feature_fraction * p)))
-            feats = np.sort(rng.choice(p, size=k, replace=False))
-        else:
-            feats = np.arange(p)
-        split = _best_split(x[rows], r[rows], feats, params.min_rows)
-        if split is None:
+@dataclass
+class Level:
+    """Some nodes of trees that grow together: arrays with one entry for each node."""
+
+    tree: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+
+def _shrunk(total: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """Sums of residuals moved towards zero by the L1 penalty."""
+    return np.sign(total) * np.maximum(np.abs(total) - l1, 0.0) if l1.any() else total
+
+
+def _grow(xs: np.ndarray, rows: np.ndarray, x: np.ndarray, r: np.ndarray, sizes: np.ndarray,
+          settings: list[BoostParams], allowed: np.ndarray | None) -> Level:
+    """One tree for each setting, all level by level.
+
+    ``rows`` has the training rows of all trees, tree after tree, sorted by each feature,
+    and ``xs`` their values.  Row ``i`` of tree ``t`` is number ``t * len(x) + i``.  A stable
+    sort by node keeps the rows of each node sorted by every feature, so values are
+    never sorted again.  ``child`` is the first of a node's two children, which follow each
+    other.
+    """
+    n, every = x.shape[0], np.arange(xs.shape[0])
+    l1, l2, least, depth = (np.array([getattr(s, c) for s in settings], float)
+                            for c in ("l1", "l2", "min_rows", "max_depth"))
+    owner, levels, made = np.arange(len(settings)), [], len(settings)
+    total = np.add.reduceat(r[rows[0]], np.cumsum(sizes) - sizes)
+    at = np.zeros(r.size, dtype=np.int16 if rows.shape[1] < 2**14 else np.int64)
+    for reached in range(int(depth.max()) + 1):
+        new = Level(owner, np.full(owner.size, -1), np.zeros(owner.size), np.full(owner.size, -1),
+                    _shrunk(total, l1[owner]) / (sizes + l2[owner]), np.zeros(owner.size))
+        levels.append(new)
+        starts = np.cumsum(sizes) - sizes
+        segment = np.repeat(np.arange(sizes.size), sizes)
+        tree = owner[segment]
+        sums = np.cumsum(r[rows], axis=1)
+        left = sums - np.where(starts > 0, sums[:, starts - 1], 0.0)[:, segment]
+        n_left = np.arange(rows.shape[1]) - starts[segment] + 1.0
+        n_right = sizes[segment] - n_left
+        penalty, weight, whole = l1[tree], l2[tree], total[segment]
+        ok = np.zeros(xs.shape, bool)
+        ok[:, :-1] = xs[:, 1:] > xs[:, :-1]
+        ok &= (n_left >= least[tree]) & (n_right >= np.maximum(1, least[tree])) & (reached < depth[tree])
+        if allowed is not None:
+            ok &= allowed[:, tree]
+        gain = np.where(ok, _shrunk(left, penalty) ** 2 / (n_left + weight)
+                        + _shrunk(whole - left, penalty) ** 2 / (np.maximum(n_right, 1.0) + weight)
+                        - _shrunk(whole, penalty) ** 2 / (sizes[segment] + weight), -np.inf)
+        best_here = gain.max(axis=0)
+        best = np.maximum.reduceat(best_here, starts)
+        split = np.flatnonzero(best > 1e-12 * np.maximum(1.0, np.abs(total)))
+        if not split.size:
+            break
+        # The first place and feature of each node with its best gain.  Splits that part the rows alike
+        # have equal gains but for rounding, which must not decide.
+        enough = best * (1 - 1e-9)
+        places = np.flatnonzero((best_here >= enough[segment]) & np.isfinite(best_here))
+        places = places[np.searchsorted(segment[places], split)]
+        chosen = (gain[:, places] >= enough[split]).argmax(axis=0)
+        low, high = xs[chosen, places], xs[chosen, places + 1]
+        threshold = low + (high - low) / 2.0
+        threshold = np.where(threshold < high, threshold, low)
+        new.feature[split], new.threshold[split], new.gain[split] = chosen, threshold, best[split]
+        new.child[split] = made + 2 * np.arange(split.size)
+        made += 2 * split.size
+        # Deal the rows to the children; those of finished nodes go.
+        number = np.full(sizes.size, split.size)
+        number[split] = np.arange(split.size)
+        node, own = number[segment], rows[0]
+        inner = np.minimum(node, split.size - 1)
+        right = x[own % n, chosen[inner]] > threshold[inner]
+        at[own] = 2 * node + (right & (node < split.size))
+        half = left[chosen, places]
+        total = np.column_stack([half, total[split] - half]).ravel()
+        sizes = np.bincount(at[own], minlength=2 * split.size)[:2 * split.size]
+        by_node = np.argsort(at[rows], axis=1, kind="stable")[:, :sizes.sum()]
+        rows, xs = rows[every[:, None], by_node], xs[every[:, None], by_node]
+        owner = np.repeat(owner[split], 2)
+    return Level(*(np.concatenate([getattr(part, c) for part in levels]) for c in Level.__dataclass_fields__))
+
+
+def _keep_best_leaves(nodes: Level, settings: list[BoostParams]) -> None:
+    """Undo the splits that growing by the best gain first would not reach within the limit of leaves."""
+    for tree, setting in enumerate(settings):
+        inner = np.flatnonzero((nodes.tree == tree) & (nodes.child >= 0))
+        if not setting.leaves or len(inner) < setting.leaves:
             continue
-        f, thr, gain = split
-        tree.feature[node] = f
-        tree.threshold[node] = thr
-        gains[f] += gain
-        go_left = x[rows, f] <= thr
-        stack.append((rows[~go_left], depth + 1, node, True))
-        stack.append((rows[go_left], depth + 1, node, False))
-    return tree
+        open_, kept = [(-nodes.gain[tree], tree)], []
+        while open_ and len(kept) < setting.leaves - 1:
+            node = heapq.heappop(open_)[1]
+            if nodes.child[node] >= 0:
+                kept.append(node)
+                for child in (nodes.child[node], nodes.child[node] + 1):
+                    heapq.heappush(open_, (-nodes.gain[child], child))
+        undone = np.setdiff1d(inner, kept)
+        nodes.feature[undone], nodes.child[undone], nodes.gain[undone] = -1, -1, 0.0
+
+
+def _leaf_values(nodes: Level, trees: int, x: np.ndarray) -> np.ndarray:
+    """Value of the leaf that each row reaches in each tree."""
+    node = np.repeat(np.arange(trees)[:, None], x.shape[0], axis=1)
+    rows = np.arange(x.shape[0])
+    while True:
+        child = nodes.child[node]
+        inner = child >= 0
+        if not inner.any():
+            return nodes.value[node]
+        right = x[rows, nodes.feature[node]] > nodes.threshold[node]
+        node = np.where(inner, child + right, node)
+
+
+def _single_trees(nodes: Level, trees: int) -> list[Tree]:
+    """The trees one by one, without nodes that no row can reach."""
+    reached = np.zeros(nodes.tree.size, bool)
+    reached[:trees] = True
+    for node in np.flatnonzero(nodes.child >= 0):
+        if reached[node]:
+            reached[nodes.child[node]:nodes.child[node] + 2] = True
+    out = []
+    for tree in range(trees):
+        own = np.flatnonzero(reached & (nodes.tree == tree))
+        child = nodes.child[own]
+        left = np.where(child >= 0, np.searchsorted(own, child), -1)
+        out.append(Tree(nodes.feature[own].tolist(), nodes.threshold[own].tolist(), left.tolist(),
+                        np.where(child >= 0, left + 1, -1).tolist(), nodes.value[own].tolist()))
+    return out
 
 
 def _predict_tree(tree: Tree, x: np.ndarray) -> np.ndarray:
@@ -140,31 +213,69 @@ def column_medians(x: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(med), med, 0.0)
 
 
-def fit_boosted(x: np.ndarray, y: np.ndarray, params: BoostParams | None = None) -> dict:
-    """Fit boosted trees on rows ``x`` (missing values imputed by training medians)."""
-    params = params or BoostParams()
+def boost(x: np.ndarray, y: np.ndarray, settings: list[BoostParams], x_new: np.ndarray | None = None,
+          keep_trees: bool = True) -> tuple[list[dict], np.ndarray]:
+    """Fit a model for each setting on the same rows; returns the models and their predictions for ``x_new``.
+
+    Every feature is sorted once for all settings and trees.  Missing values are imputed
+    by training medians.  Without ``keep_trees`` there are only predictions.
+    """
     medians = column_medians(x)
     x = impute(x, medians)
-    rng = np.random.default_rng(params.seed)
+    n, p = x.shape
+    both = x if x_new is None else np.vstack([x, impute(x_new, medians)])
     base = float(np.mean(y)) if y.size else 0.0
-    pred = np.full(y.shape[0], base)
-    trees, importance = [], np.zeros(x.shape[1])
-    for _ in range(params.n_trees):
-        rows = np.arange(y.shape[0])
-        if params.subsample < 1.0:
-            k = max(1, int(round(params.subsample * y.shape[0])))
-            rows = np.sort(rng.choice(y.shape[0], size=k, replace=False))
-        gains = np.zeros(x.shape[1])
-        tree = _fit_tree(x[rows], (y - pred)[rows], params, rng, gains)
-        trees.append(tree)
-        if gains.sum() > 0:
-            importance += gains / gains.sum()
-        pred = pred + params.step * _predict_tree(tree, x)
-    if importance.sum() > 0:
-        importance = importance / importance.sum()
-    return {"base": base, "step": params.step, "medians": medians.tolist(),
-            "trees": [t.__dict__ for t in trees], "importance": importance.tolist(),
-            "params": params.to_dict()}
+    pred = np.full((len(settings), both.shape[0]), base)
+    sorted_rows = np.argsort(x.T, axis=1, kind="mergesort")
+    sorted_x = np.take_along_axis(x.T, sorted_rows, axis=1)
+    random = [np.random.default_rng(s.seed) for s in settings]
+    trees: list[list[Tree]] = [[] for _ in settings]
+    importance = np.zeros((len(settings), p))
+    live: list[int] = []
+    for turn in range(max(s.n_trees for s in settings) if n and p else 0):
+        if not turn or any(settings[k].n_trees == turn for k in live):
+            live = [k for k, s in enumerate(settings) if s.n_trees > turn]
+            own = [settings[k] for k in live]
+            step = np.array([s.step for s in own])[:, None]
+            every_row = np.hstack([sorted_rows + k * n for k in range(len(live))])
+            every_x = np.tile(sorted_x, len(live))
+        rows, xs, sizes, allowed = every_row, every_x, np.full(len(live), n), None
+        if any(s.feature_fraction < 1.0 for s in own):
+            allowed = np.ones((p, len(live)), bool)
+            for k, s in enumerate(own):
+                if s.feature_fraction < 1.0:
+                    size = p - max(1, int(round(s.feature_fraction * p)))
+                    allowed[random[live[k]].choice(p, size=size, replace=False), k] = False
+        if any(s.subsample < 1.0 for s in own):
+            drawn = np.ones((len(live), n), bool)
+            for k, s in enumerate(own):
+                if s.subsample < 1.0:
+                    size = n - max(1, int(round(s.subsample * n)))
+                    drawn[k, random[live[k]].choice(n, size=size, replace=False)] = False
+            sizes = drawn.sum(axis=1)
+            taken = drawn.ravel()[rows]
+            rows, xs = rows[taken].reshape(p, -1), xs[taken].reshape(p, -1)
+        nodes = _grow(xs, rows, x, (y - pred[live, :n]).ravel(), sizes, own, allowed)
+        _keep_best_leaves(nodes, own)
+        pred[live] += step * _leaf_values(nodes, len(live), both)
+        gains, inner = np.zeros((len(live), p)), nodes.child >= 0
+        np.add.at(gains, (nodes.tree[inner], nodes.feature[inner]), nodes.gain[inner])
+        sums = gains.sum(axis=1, keepdims=True)
+        importance[live] += np.divide(gains, sums, out=np.zeros_like(gains), where=sums > 0)
+        if keep_trees:
+            for k, tree in zip(live, _single_trees(nodes, len(live))):
+                trees[k].append(tree)
+    sums = importance.sum(axis=1, keepdims=True)
+    importance = np.divide(importance, sums, out=np.zeros_like(importance), where=sums > 0)
+    models = [{"base": base, "step": s.step, "medians": medians.tolist(), "trees": [t.__dict__ for t in own],
+               "importance": gain.tolist(), "params": s.to_dict()}
+              for s, own, gain in zip(settings, trees, importance)] if keep_trees else []
+    return models, pred[:, n:]
+
+
+def fit_boosted(x: np.ndarray, y: np.ndarray, params: BoostParams | None = None) -> dict:
+    """Fit boosted trees on rows ``x`` (missing values imputed by training medians)."""
+    return boost(x, y, [params or BoostParams()])[0][0]
 
 
 def predict_boosted(model: dict, x: np.ndarray) -> np.ndarray:

@@ -30,10 +30,10 @@ from coinfold.functions.columns import finite_or_null
 from coinfold.functions.dates import Interval, forecast_month, scan_bounds, time_intervals
 from coinfold.learning.models import (complete_models, fit_models, fold_predictions,
                                       model_importances, score)
-from coinfold.learning.search import draw_candidates
+from coinfold.learning.search import PRESETS, draw_candidates
 from coinfold.learning.trees import BoostParams
 from coinfold.operators.drift import dataset_drift, ks_drift
-from coinfold.operators.folds import expanding_folds, latest_rows
+from coinfold.operators.folds import contiguous_folds, expanding_folds, latest_rows
 from coinfold.operators.importance import top_k
 from coinfold.operators.stats import regression_metrics
 from coinfold.plans.features import (FEATURES, LABEL, TARGET, FeatureRun,
@@ -46,12 +46,13 @@ from coinfold.sources.macro import daily_macro
 
 
 def asset_feature_sets(sets: DataFrame, as_of: dt.date, target: str = TARGET) -> DataFrame:
-    """(asset, x_cols) from each asset's newest feature set for ``target`` that isn't empty.
+    """(asset, x_cols) from each asset's newest feature set for ``target`` that has any known feature.
 
-    Only sets stored up to ``as_of`` count.
+    Only sets stored up to ``as_of`` count.  Names that aren't features are left out.
     """
-    latest = latest_feature_set(sets.where(F.col("name").endswith(f"_{target}") & (F.size("x_cols") > 0)
-                                           & (F.col("version_date") <= F.lit(as_of))))
+    known = sets.withColumn("x_cols", F.array_intersect("x_cols", F.array(*map(F.lit, FEATURES))))
+    latest = latest_feature_set(known.where(F.col("name").endswith(f"_{target}") & (F.size("x_cols") > 0)
+                                            & (F.col("version_date") <= F.lit(as_of))))
     asset = F.upper(F.regexp_extract("name", rf"^(.*)_{target}$", 1))
     return latest.select(asset.alias("asset"), "x_cols")
 
@@ -130,14 +131,21 @@ def forecast(table: DataFrame, models: DataFrame, keys: Sequence[str] = ("asset"
 def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_of: dt.date,
                        n_trials: int = 100, families: list[str] | None = None,
                        n_splits: int = 3, bagging_n: int = 10, bagging_fraction: float = 1.0,
-                       seed: int = 42, run_id: str | None = None) -> dict[str, DataFrame]:
-    """The monthly run for every asset; returns its result tables by name."""
+                       seed: int = 42, run_id: str | None = None,
+                       selected_only: bool = False) -> dict[str, DataFrame]:
+    """The monthly run for every asset; returns its result tables by name.
+
+    An asset without a stored feature set uses all features, or is left out with
+    ``selected_only``.
+    """
     spark = bars.sparkSession
     run = FeatureRun(bars, quotes, as_of).stored()
     table = run.table
     run_id = run_id or f"run-{as_of.isoformat()}"
     chosen = asset_feature_sets(sets, as_of)
-    labelled = materialize(run.labelled.join(chosen, "asset", "left"))
+    if selected_only:
+        table = materialize(table.join(chosen, "asset", "left_semi"))
+    labelled = materialize(run.labelled.join(chosen, "asset", "inner" if selected_only else "left"))
     best, _, params_list, fams = search(labelled, n_trials, families, seed, n_splits,
                                         feature_col="x_cols")
     best = materialize(best)
@@ -164,6 +172,8 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
                                             F.col("drift_score").alias("value"),
                                             F.col("feature").alias("feature_name")))
               .withColumn("run_id", F.lit(run_id)))
+    health = health.select(F.xxhash64("run_id", "asset", "metric", "feature_name").alias("sample_id"), "run_id", "asset",
+                           F.current_timestamp().alias("ts"), "metric", "feature_name", "value")
     fc = forecast(table, models)
     ds = dataset_drift(drift.join(
         labelled.select("asset", F.explode_outer("x_cols").alias("feature")).distinct()
@@ -178,8 +188,94 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
                                  F.col("smape").alias("test_smape")), "asset", "left")
                .join(ds.select("asset", "dataset_drift"), "asset", "left")
                .withColumn("run_id", F.lit(run_id)))
-    return {"summary": summary, "predictions": preds, "metrics": metrics, "models": models,
-            "importance": imp, "drift": drift, "health": health, "forecast": fc}
+    out = {"summary": summary, "predictions": preds, "metrics": metrics, "models": models,
+           "importance": imp, "drift": drift, "health": health, "forecast": fc}
+    return out | {"records": training_records(out, labelled, run)}
+
+
+def training_records(out: dict[str, DataFrame], labelled: DataFrame, run: FeatureRun) -> DataFrame:
+    """All that a run found, in one table: asset, record, name, value (numbers) and text (dates).
+
+    The records of an asset with labelled months are its windows, sizes, actual and
+    predicted changes by month, metrics of both splits, the importance and drift of each of
+    its features, and its forecast.
+    """
+    nothing, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    assets = materialize(labelled.groupBy("asset").agg(
+        F.coalesce(F.first("x_cols"), F.array(*map(F.lit, FEATURES))).alias("features"),
+        *[F.count_if(F.col("split") == split).cast("double").alias(split) for split in ("train", "test")]))
+
+    def rows(table: DataFrame, *records: tuple) -> DataFrame:
+        entries = [F.struct(F.lit(record).alias("record"), name.alias("name"), value.alias("value"), text.alias("text"))
+                   for record, name, value, text in records]
+        return table.select("asset", F.explode(F.array(*entries)).alias("r")).select("asset", "r.*")
+
+    windows = {"train_start": run.train.start, "train_end": run.train.end, "test_start": run.test.start, "test_end": run.test.end}
+    month = F.date_format(TIME, "yyyy-MM")
+    own = assets.select("asset", F.explode("features").alias("feature"))
+    parts = [
+        rows(assets, *[("window", F.lit(name), nothing, F.lit(day.isoformat())) for name, day in windows.items()],
+             *[("size", F.lit(split), F.col(split), no_text) for split in ("train", "test")]),
+        rows(out["predictions"], ("y_true", month, F.col("y_true"), no_text), ("y_pred", month, F.col("y_pred"), no_text)),
+        rows(out["metrics"], *[("metric", F.concat("split", F.lit(f"_{m}")), F.col(m), no_text) for m in ("rmse", "r2", "smape")]),
+        rows(own.join(out["importance"], ["asset", "feature"], "left"),
+             ("importance", F.col("feature"), F.coalesce("importance", F.lit(0.0)), no_text)),
+        rows(own.join(out["drift"], ["asset", "feature"], "left"), ("drift", F.col("feature"), F.col("p_value"), no_text)),
+        rows(out["forecast"].join(assets, "asset", "left_semi"), ("forecast", F.col("forecast_month"), F.col("forecast"), no_text))]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
+
+
+def validation_folds(labelled: DataFrame, n_splits: int = 3, n_folds: int = 5) -> DataFrame:
+    """Rows to fit and to validate under both methods, with ``validation_method``.
+
+    "expanding" validates each of the last months on all before it, "contiguous" each
+    stretch of months on all others.  Folds without a month to fit are left out.
+    """
+    train = labelled.where(F.col("split") == "train")
+    expanding = expanding_folds(train, ["asset"], TIME, n_splits).withColumn("validation_method", F.lit("expanding"))
+    dealt = contiguous_folds(train, ["asset"], TIME, n_folds).withColumnRenamed("fold", "own_fold") \
+        .withColumn("last", F.max("own_fold").over(Window.partitionBy("asset"))).where("last > 0")
+    contiguous = dealt.withColumn("fold", F.explode(F.sequence(F.lit(0), F.col("last")))).withColumns({
+        "role": F.when(F.col("own_fold") == F.col("fold"), "validate").otherwise("train"),
+        "validation_method": F.lit("contiguous")}).drop("own_fold", "last")
+    return expanding.unionByName(contiguous)
+
+
+def compare_validation_methods(labelled: DataFrame, n_trials: int = 100, seed: int = 42,
+                               features: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """The best setting of each asset under both validation methods, and every trial.
+
+    A trial's score is its mean RMSE over the folds; ties go to the earlier trial.  The
+    best one is fitted again on all training months and measured on the test months.
+    """
+    keys = ["validation_method", "asset"]
+    candidates = draw_candidates(n_trials, list(PRESETS), seed)
+    params_list = [p for _, p in candidates]
+    # Folds of the second method get numbers of their own, so that both run in one job.
+    folds = validation_folds(labelled).withColumn(
+        "fold", F.col("fold") + F.when(F.col("validation_method") == "contiguous", 1000).otherwise(0))
+    preds = fold_predictions(folds, features, LABEL, params_list, "trial")
+    error = F.col("y_true") - F.col("y_pred")
+    method = F.when(F.col("fold") >= 1000, "contiguous").otherwise("expanding")
+    scores = preds.groupBy(method.alias("validation_method"), "asset", "trial", "fold").agg(F.sqrt(F.avg(error * error)).alias("rmse")) \
+        .groupBy(*keys, "trial").agg(F.avg("rmse").alias("cv_score"))
+    settings = labelled.sparkSession.createDataFrame(
+        [(k, PRESETS[family][0], {name: float(getattr(p, c)) for c, name in PRESETS[family][1].items()})
+         for k, (family, p) in enumerate(candidates)], "trial int, preset string, params map<string,double>")
+    trials = materialize(scores.join(F.broadcast(settings), "trial"))
+    best = materialize(trials.groupBy(*keys).agg(
+        F.min_by(F.struct("preset", "params", "cv_score", "trial"), F.struct("cv_score", "trial")).alias("best")).select(*keys, "best.*"))
+    rows = materialize(labelled.join(best.select(*keys, "trial"), "asset"))
+    models = fit_models(rows, features, LABEL, group_cols=keys, params_list=params_list, trial_col="trial")
+    tested = score(rows.where("split = 'test'"), models, features, keep=(TIME, LABEL), group_cols=keys)
+    error = F.col(LABEL) - F.col("y_pred")
+    tested = tested.groupBy(*keys).agg(F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("test_rmse"))
+    return best.join(tested, keys, "left").select(
+        "asset", "validation_method", "preset", "params", "cv_score",
+        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "test_rmse"), trials
 
 
 def backtest_windows(run_dates: Sequence[dt.date], train_years: int = 3,
