@@ -678,10 +678,11 @@ def walk_forward_feature_tables(spark: SparkSession, root: str) -> DataFrame:
                                           _t(spark, root, "macro_quotes"), _backtest_dates())
 
 
-def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Forecasts of every backtest run date against the realised monthly changes."""
-    return tr.walk_forward_backtest(_t(spark, root, "price_bars"),
-                                    _t(spark, root, "macro_quotes"), _backtest_dates())
+def walk_forward_backtest(spark: SparkSession, root: str, run_dates: list[dt.date] | None = None,
+                          n_trials: int = 100) -> DataFrame:
+    """The monthly run replayed on each date (the last six month ends), against the realised changes."""
+    return tr.walk_forward_backtest(_t(spark, root, "price_bars"), _t(spark, root, "macro_quotes"),
+                                    _t(spark, root, "feature_sets"), run_dates or _backtest_dates(), n_trials)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

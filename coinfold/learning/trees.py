@@ -72,13 +72,16 @@ def _grow(xs: np.ndarray, rows: np.ndarray, x: np.ndarray, r: np.ndarray, sizes:
     and ``xs`` their values.  Row ``i`` of tree ``t`` is number ``t * len(x) + i``.  A stable
     sort by node keeps the rows of each node sorted by every feature, so values are
     never sorted again.  ``child`` is the first of a node's two children, which follow each
-    other.
+    other.  Residuals are summed as whole numbers of a small unit, so that a tree doesn't
+    depend on those beside it, and splits that part the rows alike have equal gains.
     """
     n, every = x.shape[0], np.arange(xs.shape[0])
     l1, l2, least, depth = (np.array([getattr(s, c) for s in settings], float)
                             for c in ("l1", "l2", "min_rows", "max_depth"))
     owner, levels, made = np.arange(len(settings)), [], len(settings)
-    total = np.add.reduceat(r[rows[0]], np.cumsum(sizes) - sizes)
+    unit = np.ldexp(1.0, np.frexp(np.abs(r).max(axis=1))[1] - 40)
+    r = np.rint(r / unit[:, None]).astype(np.int64).ravel()
+    total = np.add.reduceat(r[rows[0]], np.cumsum(sizes) - sizes) * unit
     at = np.zeros(r.size, dtype=np.int16 if rows.shape[1] < 2**14 else np.int64)
     for reached in range(int(depth.max()) + 1):
         new = Level(owner, np.full(owner.size, -1), np.zeros(owner.size), np.full(owner.size, -1),
@@ -88,7 +91,7 @@ def _grow(xs: np.ndarray, rows: np.ndarray, x: np.ndarray, r: np.ndarray, sizes:
         segment = np.repeat(np.arange(sizes.size), sizes)
         tree = owner[segment]
         sums = np.cumsum(r[rows], axis=1)
-        left = sums - np.where(starts > 0, sums[:, starts - 1], 0.0)[:, segment]
+        left = (sums - np.where(starts > 0, sums[:, starts - 1], 0)[:, segment]) * unit[tree]
         n_left = np.arange(rows.shape[1]) - starts[segment] + 1.0
         n_right = sizes[segment] - n_left
         penalty, weight, whole = l1[tree], l2[tree], total[segment]
@@ -105,12 +108,10 @@ def _grow(xs: np.ndarray, rows: np.ndarray, x: np.ndarray, r: np.ndarray, sizes:
         split = np.flatnonzero(best > 1e-12 * np.maximum(1.0, np.abs(total)))
         if not split.size:
             break
-        # The first place and feature of each node with its best gain.  Splits that part the rows alike
-        # have equal gains but for rounding, which must not decide.
-        enough = best * (1 - 1e-9)
-        places = np.flatnonzero((best_here >= enough[segment]) & np.isfinite(best_here))
+        # The first place of each node with its best gain.
+        places = np.flatnonzero(best_here == best[segment])
         places = places[np.searchsorted(segment[places], split)]
-        chosen = (gain[:, places] >= enough[split]).argmax(axis=0)
+        chosen = gain[:, places].argmax(axis=0)
         low, high = xs[chosen, places], xs[chosen, places + 1]
         threshold = low + (high - low) / 2.0
         threshold = np.where(threshold < high, threshold, low)
@@ -255,7 +256,7 @@ def boost(x: np.ndarray, y: np.ndarray, settings: list[BoostParams], x_new: np.n
             sizes = drawn.sum(axis=1)
             taken = drawn.ravel()[rows]
             rows, xs = rows[taken].reshape(p, -1), xs[taken].reshape(p, -1)
-        nodes = _grow(xs, rows, x, (y - pred[live, :n]).ravel(), sizes, own, allowed)
+        nodes = _grow(xs, rows, x, y - pred[live, :n], sizes, own, allowed)
         _keep_best_leaves(nodes, own)
         pred[live] += step * _leaf_values(nodes, len(live), both)
         gains, inner = np.zeros((len(live), p)), nodes.child >= 0

@@ -40,21 +40,28 @@ from coinfold.plans.features import (FEATURES, LABEL, TARGET, FeatureRun,
                                      feature_table_from_daily)
 from coinfold.operators.timeseries import next_period_label
 from coinfold.plans.prices import TIME, daily_prices, join_and_fill, monthly_change_all_measures
-from coinfold.sources.feature_sets import latest_feature_set
 from coinfold.session import materialize
 from coinfold.sources.macro import daily_macro
 
 
-def asset_feature_sets(sets: DataFrame, as_of: dt.date, target: str = TARGET) -> DataFrame:
-    """(asset, x_cols) from each asset's newest feature set for ``target`` that has any known feature.
+def feature_sets_at(sets: DataFrame, run_dates: Sequence[dt.date], target: str = TARGET) -> DataFrame:
+    """(run_date, asset, x_cols) from the newest feature set that each asset had on each run date.
 
-    Only sets stored up to ``as_of`` count.  Names that aren't features are left out.
+    Only sets for ``target`` with any known feature count.  Names that aren't features are
+    left out.
     """
-    known = sets.withColumn("x_cols", F.array_intersect("x_cols", F.array(*map(F.lit, FEATURES))))
-    latest = latest_feature_set(known.where(F.col("name").endswith(f"_{target}") & (F.size("x_cols") > 0)
-                                            & (F.col("version_date") <= F.lit(as_of))))
-    asset = F.upper(F.regexp_extract("name", rf"^(.*)_{target}$", 1))
-    return latest.select(asset.alias("asset"), "x_cols")
+    dates = F.array(*[F.lit(d) for d in run_dates])
+    known = sets.where(F.col("name").endswith(f"_{target}")).select(
+        F.upper(F.regexp_extract("name", rf"^(.*)_{target}$", 1)).alias("asset"), "version_date",
+        F.array_intersect("x_cols", F.array(*map(F.lit, FEATURES))).alias("x_cols"),
+        F.explode(F.filter(dates, lambda d: d >= F.col("version_date"))).alias("run_date"))
+    return known.where(F.size("x_cols") > 0).groupBy("run_date", "asset").agg(
+        F.max_by("x_cols", "version_date").alias("x_cols"))
+
+
+def asset_feature_sets(sets: DataFrame, as_of: dt.date, target: str = TARGET) -> DataFrame:
+    """(asset, x_cols) from each asset's newest feature set up to ``as_of``."""
+    return feature_sets_at(sets, [as_of], target).drop("run_date")
 
 
 def drift_rows(labelled: DataFrame, features: Sequence[str] = FEATURES, baseline: int = 6,
@@ -307,10 +314,16 @@ def walk_forward_feature_tables(bars: DataFrame, quotes: DataFrame,
     return feature_table_from_daily(daily, keys=["run_date", "asset"])
 
 
-def walk_forward_backtest(bars: DataFrame, quotes: DataFrame, run_dates: Sequence[dt.date],
-                          params: BoostParams | None = None, train_years: int = 3,
+def walk_forward_backtest(bars: DataFrame, quotes: DataFrame, sets: DataFrame, run_dates: Sequence[dt.date],
+                          n_trials: int = 100, n_splits: int = 3, bagging_n: int = 10,
+                          bagging_fraction: float = 1.0, seed: int = 42, train_years: int = 3,
                           test_months: int = 3) -> DataFrame:
-    """Replay training and forecasting for each run date; compare with realised changes."""
+    """Replay the monthly run on each run date and compare its forecasts with realised changes.
+
+    Every date uses the feature sets that were stored by then and has a search and
+    ensembles of its own, as ``train_and_evaluate`` would on that date.  All dates run in
+    one job.
+    """
     spark = bars.sparkSession
     keys = ["run_date", "asset"]
     windows = backtest_windows(run_dates, train_years, test_months)
@@ -324,9 +337,16 @@ def walk_forward_backtest(bars: DataFrame, quotes: DataFrame, run_dates: Sequenc
     split = (F.when(t.between(F.col("train_lo"), F.col("train_hi")), F.lit("train"))
              .when(t.between(F.col("test_lo"), F.col("test_hi")), F.lit("test")))
     labelled = labelled.withColumn("split", split).where(F.col("split").isNotNull())
-    labelled = materialize(labelled)
-    models = fit_models(labelled, FEATURES, LABEL, params, group_cols=keys)
-    models = complete_models(models, tables, labelled, FEATURES, LABEL, params, keys)
+    labelled = materialize(labelled.join(feature_sets_at(sets, run_dates), keys, "left"))
+    # The search knows one key, so a series is named after its run date and asset.
+    series = labelled.withColumn("asset", F.concat_ws("/", "run_date", "asset"))
+    best, _, params_list, _ = search(series, n_trials, None, seed, n_splits, feature_col="x_cols")
+    best = materialize(best.select(F.to_date(F.substring("asset", 1, 10)).alias("run_date"),
+                                   F.expr("substring(asset, 12)").alias("asset"), "trial"))
+    with_best = labelled.join(best, keys, "left").fillna(0, ["trial"])
+    models = fit_models(with_best, FEATURES, LABEL, members=bagging_n, fraction=bagging_fraction,
+                        feature_col="x_cols", group_cols=keys, params_list=params_list, trial_col="trial")
+    models = complete_models(models, tables, labelled, FEATURES, LABEL, None, keys)
     fc = forecast(tables, models, keys)
     realised = _realised_changes(bars, quotes)
     out = fc.join(realised, (fc["asset"] == realised["asset"])
