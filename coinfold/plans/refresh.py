@@ -73,8 +73,8 @@ def monthly_data_update(spark: SparkSession, root: str, as_of: dt.date,
     """Refresh the daily market, price and macro tables in one run.
 
     The stored market table is seeded from ``market_daily`` the first time;
-    each refresh then upserts its rows by key, skipping empty inputs, and
-    quarantined documents are appended to their own table.  Returns one
+    each refresh then upserts its rows by key, skipping empty inputs, and the
+    table of quarantined documents is written anew.  Returns one
     summary row per table with its row count after the run.
     """
     out_dir = out_dir or work_path(spark, "daily-tables")

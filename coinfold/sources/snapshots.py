@@ -54,7 +54,7 @@ def file_name_fields(path_col: str = "path") -> list[Column]:
 def flatten_snapshot_fields(v: Column) -> list[Column]:
     def get(name: str) -> Column:
         path, typ = SNAPSHOT_FIELDS[name]
-        return variant_number(v, path) if typ == "double" else F.try_variant_get(v, path, typ)
+        return F.try_variant_get(v, path, typ) if typ == "string" else variant_number(v, path).try_cast(typ)
 
     ts_text = get("timestamp")
     snapshot_time = F.when(ts_text.rlike(TIMESTAMP_PATTERN),

@@ -57,8 +57,8 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ closed daily metrics
 
-COUNTED_SCHEMA = ("doc_id long, asset string, " + ", ".join(f"{c} double" for c in MARKET_MEASURES)
-                  + ", batch long, trade_date date")
+COUNTED_SCHEMA = ("doc_id long, asset string, trade_date date, " + ", ".join(f"{c} double" for c in MARKET_MEASURES)
+                  + ", batch long, month string")
 DAY_SCHEMA = T.StructType([T.StructField("asset", T.StringType()),
                            T.StructField("trade_date", T.DateType())]
                           + [T.StructField(c, T.DoubleType()) for c in MARKET_MEASURES]
@@ -72,36 +72,36 @@ def snapshot_ingest_stream(spark: SparkSession, root: str, out_dir: str | None =
     A file counts if it lands at most ``grace_hours`` after the end of its
     producer-local day, whatever landed before it; later files are dropped.  A day is
     final once some file has landed past that limit.  Each batch stores its counted
-    rows by day and its newest landing under its own number, so a replayed batch
+    rows by month and its newest landing under its own number, so a replayed batch
     replaces itself.  Days that became final, and final days that got more rows, are
     then averaged again over distinct documents and merged into the daily table.
     """
     out_dir = out_dir or work_path(spark, "snapshot-ingest")
     counted_dir, landed_dir, table_dir = (f"{out_dir}/{name}" for name in ("counted", "landed", "market_daily"))
-    limit = late_limit_micros("trade_date", grace_hours)
+    limit, month = late_limit_micros("trade_date", grace_hours), F.date_format("trade_date", "yyyy-MM")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch.agg(F.max(F.unix_micros("landed_at")).alias("newest")) \
             .write.mode("overwrite").parquet(f"{landed_dir}/batch={batch_id}")
         rows = classify_documents(batch).where(F.col("reason").isNull() & (F.unix_micros("landed_at") <= limit))
-        rows.select("doc_id", "asset", "trade_date", *MARKET_MEASURES, F.lit(batch_id).alias("batch")).write \
-            .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch", "trade_date").parquet(counted_dir)
+        rows.select("doc_id", "asset", "trade_date", *MARKET_MEASURES, F.lit(batch_id).alias("batch"), month.alias("month")) \
+            .hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch", "month").parquet(counted_dir)
         if not table_exists(session, counted_dir):
             return
         landings = session.read.schema("newest long, batch long").parquet(landed_dir)
         newest, before = landings.agg(F.max("newest"), F.max(F.when(F.col("batch") < batch_id, F.col("newest")))).first()
         counted = session.read.schema(COUNTED_SCHEMA).parquet(counted_dir)
-        # Both are partition columns, so only the folders of these days are read.
         changed = counted.where((limit < F.lit(newest)) & ((F.col("batch") == batch_id) | (limit >= F.lit(before or 0)))) \
-            .select("trade_date").distinct()
-        days = counted.join(changed, "trade_date", "left_semi").dropDuplicates(["doc_id"])
+            .select("month", "trade_date").distinct()
+        # The month is a partition column, so only the folders of these months are read.
+        days = counted.join(changed, ["month", "trade_date"], "left_semi").dropDuplicates(["doc_id"])
         means = days.groupBy("asset", "trade_date").agg(*[F.avg(c).alias(c) for c in MARKET_MEASURES]) \
             .withColumn("fear_greed_cls", fear_greed_band("fear_greed_value"))
         if not means.isEmpty():
-            write_partitioned_upsert(session, means.withColumn("month", F.date_format("trade_date", "yyyy-MM")),
-                                     table_dir, ["asset", "trade_date"], "month")
+            write_partitioned_upsert(session, means.withColumn("month", month), table_dir,
+                                     ["asset", "trade_date"], "month")
 
     _run(table_stream(spark, root, "snapshot_files").writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
     if not table_exists(spark, table_dir):
@@ -134,6 +134,8 @@ def latest_metrics_stream(spark: SparkSession, root: str, out_dir: str | None =
             write_partitioned_upsert(spark, rows, table_dir, ["asset"], "bucket")
 
     _run(latest.writeStream.outputMode("update").foreachBatch(merge), ckpt)
+    if not table_exists(spark, table_dir):
+        return spark.createDataFrame([], snaps.select("asset", *LATEST_OUT[1:]).schema)
     return spark.read.parquet(table_dir).select(*LATEST_OUT)
 
 

@@ -94,3 +94,45 @@ def test_only_a_lone_object_and_plain_numbers_are_read(spark):
         F.col("v").isNotNull(), variant_number(F.col("v"), "$.a")).collect()
     assert [bool(r[0]) for r in found] == [True, True] + [False] * 5 + [True] * 4 + [False] * 2
     assert [r[1] for r in found] == [1.5, 20.0] + [None] * 11
+
+
+def test_latest_metrics_stream_keeps_the_newest_after_a_restart(spark, sf0001):
+    files = read_table(spark, sf0001, "snapshot_files")
+    # The older half of the files lands last.
+    cut = files.agg(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
+    root, out = tempfile.mkdtemp(prefix="coinfold-landing-"), tempfile.mkdtemp(prefix="coinfold-latest-")
+    for part in (files.where(F.col("landed_at") > F.lit(cut)), files.where(F.col("landed_at") <= F.lit(cut))):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(root, "snapshot_files.parquet"))
+        got = latest_metrics_stream(spark, root, out_dir=out)
+    expect = latest_snapshot(snapshot_scan(files)).select(got.columns)
+    assert_same(rows_of([tuple(r) for r in got.collect()]), rows_of([tuple(r) for r in expect.collect()]))
+
+
+def test_drift_alert_stream_takes_late_samples_after_a_restart(spark, sf0001):
+    samples = read_table(spark, sf0001, "metric_samples")
+    root, out = tempfile.mkdtemp(prefix="coinfold-landing-"), tempfile.mkdtemp(prefix="coinfold-alerts-")
+    for k in range(2):
+        samples.where(F.pmod(F.xxhash64("sample_id"), F.lit(2)) == k).coalesce(1).write.mode("append").parquet(
+            os.path.join(root, "metric_samples.parquet"))
+        got = drift_alert_stream(spark, root, out_dir=out, threshold=0.0)
+    expect = drift_alert_stream(spark, sf0001, out_dir=tempfile.mkdtemp(), threshold=0.0)
+    assert_same(rows_of([tuple(r) for r in got.collect()]), rows_of([tuple(r) for r in expect.collect()]))
+
+
+def test_streams_over_empty_tables_have_no_rows(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="coinfold-landing-")
+    for name in ("snapshot_files", "metric_samples"):
+        read_table(spark, sf0001, name).limit(0).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for stream in (snapshot_ingest_stream, latest_metrics_stream, drift_alert_stream):
+        assert stream(spark, root).count() == 0
+
+
+def test_sentiment_values_are_whole_numbers(spark):
+    # Made-up snapshots with odd sentiment values.
+    values = ["54", '"54"', "54.6", '"54.6"', "true", '"high"', "null"]
+    body = '{"timestamp": "2024/05/01 10:00:00", "fear_greed_index": {"value": %s}}'
+    path = "landing/snapshots/asset=KVR/20240501_kvr_data_%d.json"
+    files = spark.createDataFrame([(k, "KVR", path % k, None, body % v) for k, v in enumerate(values)],
+                                  "doc_id long, asset string, path string, landed_at timestamp, body string")
+    found = {r.doc_id: r.fear_greed_value for r in snapshot_scan(files).collect()}
+    assert [found[k] for k in range(7)] == [54, 54, 54, 54, None, None, None]
