@@ -4,7 +4,8 @@ Pages of one host share a template.  A page's DOM tree is aligned with trees of
 pages of its host by simple tree matching, which finds the largest set of node pairs
 that keeps parents and order.  Text that is the same in aligned nodes belongs to the
 template; text that varies fills a content slot.  Slots in page furniture, such as
-menus or adverts, aren't content either.
+menus or adverts, aren't content either.  An article element is taken for the content,
+unless the slots outside it say more.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinfold.llm.common import stored
 from coinfold.session import work_path
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -143,79 +145,90 @@ def texts(node: Node) -> list[Node]:
     return [t for child in node.children for t in texts(child)]
 
 
-def slots(node: Node) -> list[Node]:
-    """The content slots: articles, and elements with varying text right in them."""
+def slots(node: Node) -> tuple[list[Node], list[Node]]:
+    """Article elements, and the other elements with varying text right in them."""
     if node.furniture or node.tag == "#":
-        return []
+        return [], []
     if node.tag in ("article", "main"):
-        return [node]
+        return [node], []
     own = [t for child in node.children if child.tag in PARAGRAPHS for t in texts(child)]
     if any(not t.constant for t in own):
-        return [node]
-    return [slot for child in node.children for slot in slots(child)]
+        # An article beside such text counts on its own.
+        articles = [a for child in node.children for a in slots(child)[0]]
+        return articles, [node]
+    found = [slots(child) for child in node.children]
+    return [a for articles, _ in found for a in articles], [o for _, others in found for o in others]
 
 
-def words(node: Node, out: list[str]) -> None:
-    """Append the text below a node, with a space where a block begins or ends."""
+def words(node: Node, out: list[str], skip: list[Node]) -> None:
+    """Append the text below a node but for those to skip, with a space where a block begins or ends."""
     if node.tag == "#":
         out.append(node.text)
-    elif not node.furniture:
+    elif not node.furniture and not any(node is other for other in skip):
         edge = "" if node.tag in INLINE else " "
         out.append(edge)
         for child in node.children:
-            words(child, out)
+            words(child, out, skip)
         out.append(edge)
 
 
+def joined(nodes: list[Node], skip: list[Node]) -> str:
+    out: list[str] = []
+    for node in nodes:
+        words(node, out, skip)
+        out.append(" ")
+    return " ".join("".join(out).split())
+
+
 def extract(page: str | None, examples: list[str | None]) -> str:
     """Main text of a page, given other pages of its host.
 
-    An article element is content as a whole.  Without one, text that is the same on
-    every aligned page is template; if that leaves nothing, the page has no text.
+    A text is template if at least half of the pages that it is aligned with have the same
+    one, so an odd page among them does no harm.  An article element is content as a whole.
+    If the varying text outside articles is longer than they are, they are mere teasers and
+    that text is the content.
     """
     root = parse(page)
     clear(root)
-    others = [example(e) for e in examples if e is not None and e != page]
-    constant: dict[int, int] = {}
-    for other in others:
+    same: dict[int, list[int]] = {}
+    for other in [example(e) for e in examples if e and e != page]:
         pairs: list[tuple[Node, Node]] = []
         match(root, other, pairs)
         for own, aligned in pairs:
-            if own.text.strip() == aligned.text.strip():
-                constant[id(own)] = constant.get(id(own), 0) + 1
+            same.setdefault(id(own), []).append(own.text.strip() == aligned.text.strip())
     for node in texts(root):
-        node.constant = bool(others) and constant.get(id(node)) == len(others)
-    found = slots(root)
-    whole = [slot for slot in found if slot.tag in ("article", "main")]
-    out: list[str] = []
-    for slot in whole or found:
-        words(slot, out)
-        out.append(" ")
-    return " ".join("".join(out).split())
+        seen = same.get(id(node), [])
+        node.constant = 2 * sum(seen) >= max(1, len(seen))
+    articles, others = slots(root)
+    whole, rest = joined(articles, []), joined(others, articles)
+    return rest if len(rest) > len(whole) else whole
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text (empty if none) and n_chars.
 
-    Each host gives up to two example pages, its shortest ones, that all its pages are
-    aligned with.  A null page counts as empty; pages without a url form one host.
-    The examples are stored first: Spark then knows their size, so it broadcasts them
-    if they are few, or else splits the join of a host with very many pages.
+    Each host gives up to three example pages that all its pages are aligned with: short
+    ones, but no stubs of less than a quarter of its median length.  A null page counts as
+    empty; pages without a url form one host.  Repeated rows stay.  The examples are stored
+    first: Spark then knows their size, so it broadcasts them if they are few, or else
+    splits the join of a host with very many pages.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
+    full = rows.where(F.length("html") > 0)
+    usual = stored(full.groupBy("host").agg((F.percentile_approx(F.length("html"), 0.5) / 4).alias("least")))
     short = F.struct(F.length("html").alias("n"), "page_id", "html")
-    half = F.pmod(F.xxhash64("page_id"), F.lit(2))
-    examples = rows.where("html is not null").groupBy("host").agg(
-        *[F.min(F.when(half == k, short)).getField("html").alias(f"example{k}") for k in (0, 1)])
+    part = F.pmod(F.xxhash64("page_id"), F.lit(3))
+    examples = full.join(usual, "host").where(F.length("html") >= F.col("least")).groupBy("host").agg(
+        *[F.min(F.when(part == k, short)).getField("html").alias(f"example{k}") for k in range(3)])
     target = work_path(pages.sparkSession, "page-examples")
     examples.write.parquet(target)
     examples = pages.sparkSession.read.parquet(target)
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series([extract(p, [a, b]) for p, a, b in zip(page, first, second)], dtype=object)
+    def text(page: pd.Series, first: pd.Series, second: pd.Series, third: pd.Series) -> pd.Series:
+        return pd.Series([extract(p, own) for p, *own in zip(page, first, second, third)], dtype=object)
 
     return rows.join(examples, "host", "left").select(
-        "page_id", "url", text("html", "example0", "example1").alias("text")).withColumn(
+        "page_id", "url", text("html", "example0", "example1", "example2").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

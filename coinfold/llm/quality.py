@@ -129,7 +129,7 @@ def fit(rows: DataFrame, n_features: int = 256, ridge: float = 1e-4, bins: int =
 
     table = np.array(rows.groupBy(bin_of("stats").alias("bin")).agg(F.sum("label"), F.count("*"))
                      .orderBy("bin").collect(), float)
-    # One row of each label is added at the ends, so that no score claims certainty.
+    # Half a row of each label, spread over all bins, is added, so that no score claims certainty.
     good, number = table[:, 1] + 0.5 / len(table), table[:, 2] + 1 / len(table)
     model.steps, model.levels = (table[:, 0] + 0.5) / bins, isotonic(good / number, number)
     return model

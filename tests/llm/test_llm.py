@@ -231,6 +231,21 @@ def test_page_text_leaves_out_template_and_furniture(spark):
     assert found == {0: "p & co one two", 1: "q & co one two", 2: "r & co one two", 3: "s & co one two", 8: "", 9: ""}
 
 
+def test_teaser_articles_and_odd_pages_do_not_hide_the_story(spark, empty):
+    # Made-up pages: the story stands outside the article element, and the host has stubs and an empty page.
+    page = ("<body><div><p>All rights reserved by this site</p></div><article>Other %s</article>"
+            "<div><h1>Story %s</h1><p>This is what happened in %s today, at length.</p></div></body>")
+    pages = [(k, "https://b.example/x", page % (c, c, c)) for k, c in enumerate("pqrstuvw")]
+    pages += [(20, "https://b.example/y", ""), (21, "https://b.example/z", "<p>gone</p>"), (22, "https://b.example/z", "<p>gone</p>"),
+              (0, "https://b.example/x", pages[0][2])]
+    found = html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    told = {r.page_id: r.text for r in found}
+    assert len(found) == 12 and told[20] == ""
+    assert all(told[k] == f"Story {c} This is what happened in {c} today, at length." for k, c in enumerate("pqrstuvw"))
+    nothing = spark.createDataFrame([], "page_id long, url string, html string, host int")
+    assert html.main_text(nothing).count() == 0
+
+
 def test_page_text_of_deeply_nested_markup():
     page = "<div>" * 5000 + "<p>one</p><p>two</p>" + "</div>" * 5000 + "<p>three</p>"
     assert html.extract(page, [page + "<p>", None]) == ""
