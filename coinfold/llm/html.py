@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinfold.llm.common import stored
 from coinfold.session import work_path
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -209,21 +208,25 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Each host gives up to three example pages that all its pages are aligned with: short
     ones, but no stubs of less than a quarter of its median length.  A null page counts as
-    empty; pages without a url form one host.  Repeated rows stay.  The examples are stored
-    first: Spark then knows their size, so it broadcasts them if they are few, or else
-    splits the join of a host with very many pages.
+    empty; pages without a url form one host.  Repeated rows stay.  What is joined to the
+    pages is written first: Spark then knows its size, so it broadcasts it if it is small,
+    or else splits the join of a host with very many pages.
     """
+    spark, target = pages.sparkSession, work_path(pages.sparkSession, "page-examples")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     full = rows.where(F.length("html") > 0)
-    usual = stored(full.groupBy("host").agg((F.percentile_approx(F.length("html"), 0.5) / 4).alias("least")))
+    usual = written(full.groupBy("host").agg((F.percentile_approx(F.length("html"), 0.5) / 4).alias("least")), "lengths")
     short = F.struct(F.length("html").alias("n"), "page_id", "html")
     part = F.pmod(F.xxhash64("page_id"), F.lit(3))
     examples = full.join(usual, "host").where(F.length("html") >= F.col("least")).groupBy("host").agg(
         *[F.min(F.when(part == k, short)).getField("html").alias(f"example{k}") for k in range(3)])
-    target = work_path(pages.sparkSession, "page-examples")
-    examples.write.parquet(target)
-    examples = pages.sparkSession.read.parquet(target)
+    examples = written(examples, "pages")
 
     @F.pandas_udf("string")
     def text(page: pd.Series, first: pd.Series, second: pd.Series, third: pd.Series) -> pd.Series:
