@@ -10,6 +10,7 @@ A smoothed word-frequency score over all training words comes with it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,53 +64,40 @@ def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys, np.bincount(at, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Counts (key, n) of all words."""
+def count_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All strings of two bytes, 65,536 at most, and how often ``texts`` has them."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        total = np.zeros(1 << 16, np.int64)
         for part in batches:
             for chunk in text_chunks(part["text"].tolist()):
-                held.append(np.unique(word_hashes([t.encode("utf-8", "replace") for t in chunk])[0], return_counts=True))
-                if sum(len(k) for k, _ in held) > 3_000_000:
-                    yield pd.DataFrame(dict(zip(("key", "n"), merged(held))))
-                    held = []
-        if held:
-            yield pd.DataFrame(dict(zip(("key", "n"), merged(held))))
+                keys = grams([t.encode("utf-8", "replace") for t in chunk], 1)[0]
+                total += np.bincount(keys.astype(np.int64), minlength=len(total))
+        keys = np.nonzero(total)[0]
+        yield pd.DataFrame({"key": keys, "n": total[keys]})
 
-    return texts.select("text").mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
+        .toArrow().to_pandas()
+    return found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
 
 
-def count_strings(texts: DataFrame, order: int) -> DataFrame:
-    """The different byte strings of ``order + 1`` bytes of each part of the texts: part, key, n.
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of eight bytes each, compressed; their first bytes come first, then the second ones, and so on."""
+    return zlib.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    ``n`` is how often the training documents of the part have the string, which may be never.
-    """
 
-    def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        held = []
-        for learned in (True, False):
-            for chunk in text_chunks(rows["text"][rows["learned"] == learned].tolist()):
-                keys, n = np.unique(grams([t.encode("utf-8", "replace") for t in chunk], order)[0], return_counts=True)
-                held.append((keys, n * learned))
-        keys, n = merged(held)
-        return pd.DataFrame({"part": rows["part"].iloc[0], "key": keys.view(np.int64), "n": n})
-
-    return texts.select("part", "text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("learned")) \
-        .groupBy("part").applyInPandas(counted, "part int, key long, n long")
-
-
-def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-    """Keys with the largest counts, at most ``limit``; equally frequent ones go together."""
-    level = F.floor(F.log2("n") * 8).cast("int")
-    room, least = limit, None
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row.level
-    return counts.where(level >= least).select("key", "n").toArrow().to_pandas() if least is not None else \
-        pd.DataFrame({"key": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, which are small."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
 class Slots:
@@ -214,31 +202,61 @@ class ContextTrie:
         return score
 
 
-def string_costs(counts: DataFrame, order: int, parts: int) -> DataFrame:
-    """Log10 probability (key, cost) of the last byte of every string after the others.
+ASKED = "part int, words boolean, task int, keys binary, counts binary"
+ANSWERED = "part int, words boolean, keys binary, values binary, different long"
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, word_score double, score double, different long"
 
-    Strings are grouped by their last two context bytes, so that a group has all longer
-    contexts of its strings.  Only the counts of byte pairs, 65,536 at most, go to all groups.
-    """
-    found = counts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")) \
-        .agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    pairs = found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
 
-    def walked(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-        trie = ContextTrie(keys[n > 0], n[n > 0], order, pairs)
-        return pd.DataFrame({"key": rows["key"], "cost": trie.walk(keys)})
+def asked(texts: DataFrame, order: int, tasks: int) -> DataFrame:
+    """The different words and strings of ``order + 1`` bytes of each part, with their counts in its training documents.
 
-    ending = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
-    return counts.groupBy(F.pmod(F.xxhash64(ending), F.lit(parts))).applyInPandas(walked, "key long, cost double")
+    They come as sorted blocks, one for each task that answers.  All strings with the same
+    last two context bytes go to one task, so it has all longer contexts of its strings.
+    """
+
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        out, learned = [], ~rows["held_out"].to_numpy(bool)
+        for words in (False, True):
+            held = []
+            for chosen in (True, False):
+                for chunk in text_chunks(rows["text"][learned == chosen].tolist()):
+                    raw = [t.encode("utf-8", "replace") for t in chunk]
+                    keys, n = np.unique(word_hashes(raw)[0].view(np.uint64) if words else grams(raw, order)[0],
+                                        return_counts=True)
+                    held.append((keys, n * chosen))
+            keys, n = merged(held)
+            source = keys if words else keys >> np.uint64(8) & np.uint64(0xFFFF)
+            task = ((source * MIX >> np.uint64(32)) % np.uint64(tasks)).astype(np.int64)
+            by_task = np.argsort(task, kind="stable")
+            bounds = np.searchsorted(task[by_task], np.arange(tasks + 1))
+            for k in np.nonzero(np.diff(bounds))[0].tolist():
+                own = by_task[bounds[k]:bounds[k + 1]]
+                out.append((rows["part"].iloc[0], words, k, packed_keys(keys[own]), packed(n[own])))
+        return pd.DataFrame(out, columns=["part", "words", "task", "keys", "counts"])
+
+    return texts.groupBy("part").applyInPandas(counted, ASKED)
+
+
+def answered(blocks: DataFrame, order: int, pairs: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """For the keys of each block: the count of each word, or log10 probability of the last byte of each string.
+
+    ``different`` is the number of different training words of the task, at one of its blocks.
+    """
 
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        blocks = [unpacked_keys(k) for k in rows["keys"]]
+        keys, n = merged([(k, unpacked(c, np.int64)) for k, c in zip(blocks, rows["counts"])])
+        words = bool(rows["words"].iloc[0])
+        values = n.astype(float) if words else ContextTrie(keys[n > 0], n[n > 0], order, pairs).walk(keys)
+        different = np.zeros(len(rows), np.int64)
+        different[0] = words * np.count_nonzero(n)
+        return pd.DataFrame({"part": rows["part"], "words": words, "keys": rows["keys"], "different": different,
+                             "values": [packed(values[np.searchsorted(keys, k)]) for k in blocks]})
 
-SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, score double, "
-          "rare array<long>")
+    return blocks.groupBy("words", "task").applyInPandas(answer, ANSWERED)
 
 
-def score_documents(docs: DataFrame, unseen: Column, order: int = 5, common_words: int = 250_000,
-                    part_bytes: int = 16_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, unseen: Column, order: int = 5, part_bytes: int = 16_000_000) -> DataFrame:
     """Score every whole text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     The models learn from all documents for which ``unseen`` is false.  Tokens are
@@ -246,58 +264,45 @@ def score_documents(docs: DataFrame, unseen: Column, order: int = 5, common_word
     log10 of (count + 1) / (tokens + different tokens + 1).  ``score`` is the log10
     probability of the bytes of the text, from the counts of all contexts.  Texts are
     dealt into parts of about ``part_bytes``; a part asks once for each of its different
-    byte strings.  Counts of the ``common_words`` most frequent words are sent to every
-    task and those of others are joined.  A null text counts as empty; every row is
-    returned, also of repeated ids.
+    words and byte strings.  A null text counts as empty; every row is returned, also of
+    repeated ids.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text", unseen.alias("held_out"))
-    size = texts.agg(F.count_if(~F.col("held_out")).alias("train"),
-                     F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
-    n_train, parts = size.train, max(8, -(-size.bytes // part_bytes))
-    words = stored(count_words(texts.where(~F.col("held_out"))))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    tokens, different = total.n + n_train, total.v + (n_train > 0)
-    common = most_frequent(words, common_words)
-    table = spark.sparkContext.broadcast(
-        Slots(common["key"].to_numpy().view(np.uint64), np.log10(common["n"].to_numpy() + 1.0)))
-    del common
+    texts = docs.select("doc_id", "text", F.coalesce(unseen, F.lit(False)).alias("held_out"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    parts = max(8, -(-size.bytes // part_bytes))
+    pairs = count_pairs(texts.where(~F.col("held_out")))
     texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
-    strings = stored(count_strings(texts, order))
-    costs = string_costs(stored(strings.groupBy("key").agg(F.sum("n").alias("n"))), order, parts)
 
-    def scored(part: pd.DataFrame, strings: pd.DataFrame) -> pd.DataFrame:
-        known = Slots(strings["key"].to_numpy().view(np.uint64), strings["cost"].to_numpy())
+    def scored(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        tables = []
+        for words in (False, True):
+            own = answers[answers["words"] == words]
+            tables.append(Slots(np.concatenate([np.zeros(0, np.uint64), *map(unpacked_keys, own["keys"])]),
+                                np.concatenate([np.zeros(0), *[unpacked(v, np.float64) for v in own["values"]]])))
+        strings, counts = tables
         at, out = 0, []
         for chunk in text_chunks(part["text"].tolist()):
             raw = [t.encode("utf-8", "replace") for t in chunk]
             keys, n_words = word_hashes(raw)
-            value = table.value.get(keys.view(np.uint64))
+            count = counts.get(keys.view(np.uint64))
             bounds = np.concatenate(([0], np.cumsum(n_words)))
-            is_common = ~np.isnan(value)
-            summed = [np.diff(np.concatenate(([0], np.cumsum(v)))[bounds])
-                      for v in (is_common, np.where(is_common, value, 0.0))]
-            rare_bounds = np.concatenate(([0], np.cumsum(~is_common)))[bounds[1:-1]]
+            n_known, word_score = [np.diff(np.concatenate(([0], np.cumsum(v)))[bounds]) for v in (count > 0, np.log10(count + 1))]
             places, starts = grams(raw, order)
-            score = np.diff(np.concatenate(([0.0], np.cumsum(known.get(places))))[np.append(starts, len(places))])
+            score = np.diff(np.concatenate(([0.0], np.cumsum(strings.get(places))))[np.append(starts, len(places))])
             own = part.iloc[at:at + len(chunk)]
             at += len(chunk)
-            out.append(pd.DataFrame({
-                "row": own["row"], "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": n_words + 1,
-                "n_common": summed[0], "common_score": summed[1], "score": score,
-                "rare": pd.Series(np.split(keys[~is_common], rare_bounds), index=own.index, dtype=object)}))
-        return pd.concat(out)
-
-    priced = strings.select("part", "key").join(costs, "key")
-    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).groupBy("part")
-                  .cogroup(priced.groupBy("part")).applyInPandas(scored, SCORED))
-    table.destroy()
-    rare = rows.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
-    zero = F.lit(0)
-    base = (F.col("common_score") + F.coalesce("rare_score", zero) + float(np.log10(n_train + 1))
-            - F.col("n_tokens") * float(np.log10(tokens + different + 1)))
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", zero) + int(n_train > 0)).alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+            out.append(pd.DataFrame({"doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": n_words + 1,
+                                     "n_known": n_known, "word_score": word_score, "score": score, "different": 0}))
+        found = pd.concat(out, ignore_index=True)
+        found.loc[0, "different"] = answers["different"].sum()
+        return found
+
+    # Both uses of the texts are in one plan, so they share one shuffle.
+    answers = answered(asked(texts, order, parts), order, pairs)
+    rows = stored(texts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(scored, SCORED))
+    total = rows.agg(F.count_if(~F.col("held_out")).alias("train"), F.coalesce(F.sum("different"), F.lit(0)).alias("words"),
+                     F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)).alias("tokens")).first()
+    smoothed = total.tokens + total.words + (total.train > 0) + 1
+    base = F.col("word_score") + float(np.log10(total.train + 1)) - F.col("n_tokens") * float(np.log10(smoothed))
+    return rows.select("doc_id", "held_out", "n_tokens", (F.col("n_known") + int(total.train > 0)).alias("n_known"),
+                       F.lit(total.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

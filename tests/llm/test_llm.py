@@ -5,8 +5,10 @@ All texts, labels and pages are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -223,6 +225,23 @@ def test_scores_use_every_context_of_a_varied_corpus(spark):
     assert found == pytest.approx({k: trie.walk(scoring.grams([t], 5)[0]).sum() for k, t in enumerate(texts)})
 
 
+def test_word_frequency_scores_equal_direct_counts(spark):
+    texts = ["The cat, the CAT", "a cat sat\tthere", None, " ", "the dog sat", "the cat", "unseen words here"]
+    unseen = {4, 6}
+    words = [[w.decode() for w in (t or "").lower().encode().split()] + ["<end>"] for t in texts]
+    counts = Counter(w for k, own in enumerate(words) if k not in unseen for w in own)
+    n, v = sum(counts.values()), len(counts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for part_bytes in (16_000_000, 2):
+        found = scoring.score_documents(docs, F.col("doc_id").isin(*unseen), part_bytes=part_bytes).collect()
+        assert len(found) == len(texts)
+        for row in found:
+            own = words[row.doc_id]
+            assert (row.held_out, row.n_tokens, row.train_tokens) == (row.doc_id in unseen, len(own), n)
+            assert row.n_known == sum(counts[w] > 0 for w in own)
+            assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
+
+
 def test_page_text_leaves_out_template_and_furniture(spark):
     page = ("<body><div>My site</div><nav>menu %s</nav><div><h2>%s &amp; co</h2><p>one <b>t</b>wo</p></div>"
             "<div class='ad'>buy %s</div></body>")
