@@ -21,7 +21,7 @@ from coinfold.functions.dates import add_months, month_end
 from coinfold.learning.models import (bagged_predictions, complete_models, fit_and_predict, fit_models,
                                       score)
 from coinfold.learning.trees import BoostParams
-from coinfold.operators import alerts, drift, reselection
+from coinfold.operators import alerts, drift, indicators, promotion, reselection
 from coinfold.operators.folds import contiguous_folds as _contiguous
 from coinfold.operators.folds import expanding_folds as _expanding
 from coinfold.operators.folds import latest_rows
@@ -29,7 +29,7 @@ from coinfold.operators.importance import ensemble_importance as _ensemble
 from coinfold.operators.importance import top_k
 from coinfold.operators.stats import regression_metrics as _metrics
 from coinfold.operators.stats import standardised, threshold_screen
-from coinfold.plans import breakouts
+from coinfold.plans import breakouts, price_repair
 from coinfold.plans import features as fe
 from coinfold.plans import prices as pr
 from coinfold.plans import refresh as rf
@@ -276,6 +276,23 @@ def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
     return br.restatement_audit(_t(spark, root, "price_bars"))
 
 
+def price_gap_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spot prices with missing and unusable bars rebuilt from intraday snapshots."""
+    return price_repair.repaired_prices(snapshot_scan(spark, root), _t(spark, root, "price_bars"))
+
+
+def technical_indicators(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The stored daily table of technical indicators after the update from all spot bars.
+
+    An asset's rows are replaced as a whole in each year, as a restated bar changes later
+    indicators and may take a day out.
+    """
+    spot = br.resolved_bars(_t(spark, root, "price_bars").where("market = 'spot'"))
+    table = os.path.join(out_dir or work_path(spark, "indicators"), "indicators_daily")
+    return _store(spark, indicators.technical_indicators(spot), table, ["asset", "trade_date"], _month(),
+                  replace_groups_of=["asset"])
+
+
 def daily_price_table(spark: SparkSession, root: str) -> DataFrame:
     """The gap-aligned daily spot and futures table with premium (lazy)."""
     return pr.daily_prices(_t(spark, root, "price_bars"))
@@ -667,6 +684,14 @@ def reselection_check(spark: SparkSession, root: str) -> DataFrame:
     return reselection.reselection_check(_t(spark, root, "metric_samples"), _t(spark, root, "run_predictions"))
 
 
+def model_promotion(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every training run against the run then serving its asset; stores the run that serves now."""
+    rows = materialize(promotion.model_promotion(_t(spark, root, "run_predictions"), _t(spark, root, "metric_samples")))
+    table = os.path.join(out_dir or work_path(spark, "serving"), "serving_runs")
+    _store(spark, promotion.serving_runs(rows), table, ["asset"], F.lit(0))
+    return rows
+
+
 def _backtest_dates(end: dt.date = TRAINING_RUN_DATE, months: int = 6) -> list[dt.date]:
     first = end.replace(day=1)
     return [month_end(add_months(first, -k)) for k in range(months, 0, -1)]
