@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from coinfold.functions.columns import fear_greed_band, json_object
 from coinfold.schemas import MARKET_MEASURES, TABLE_SCHEMAS
-from coinfold.session import work_path
+from coinfold.session import materialize, work_path
 from coinfold.sources.sinks import is_folder, table_exists, write_partitioned_upsert
 from coinfold.sources.snapshots import classify_documents, file_name_fields, flatten_snapshot_fields, late_limit_micros
 
@@ -142,16 +142,17 @@ def latest_metrics_stream(spark: SparkSession, root: str, out_dir: str | None =
 # ------------------------------------------------------------ rolling drift alerts
 
 HOUR_US = 3_600_000_000
+SAMPLE_SCHEMA = "sample_id long, asset string, feature_name string, ts timestamp, value double, day date"
 
 
 def drift_alert_stream(spark: SparkSession, root: str, out_dir: str | None = None,
                        threshold: float = 0.3, metric: str = "data_drift_score") -> DataFrame:
     """Rolling one-hour mean of each drift gauge at every sample, as samples arrive.
 
-    Each batch appends its new samples to a sample store and recomputes the
-    window mean only for samples of the touched (asset, feature) series that
-    a new sample can affect (within one hour after it), so a late sample
-    still lands in the right windows.  Results are upserted by sample_id.
+    Samples and means are stored by day.  Each batch appends its new samples and
+    averages again only the series and days that they can affect, which includes the
+    next day for a sample of the last hour.  Other days are neither read nor rewritten,
+    and a late sample still lands in the right windows, however late it is.
     """
     out_dir = out_dir or work_path(spark, "drift-alerts")
     store, results = os.path.join(out_dir, "samples"), os.path.join(out_dir, "means")
@@ -159,25 +160,27 @@ def drift_alert_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     keys = ["asset", "feature_name"]
     samples = (table_stream(spark, root, "metric_samples").where(F.col("metric") == metric)
                .select("sample_id", *keys, "ts", "value"))
+    us = F.unix_micros("ts")
+    own_day = F.to_date("ts")
+    # The days whose windows hold a sample.
+    days = F.array_distinct(F.array(own_day, F.to_date(F.timestamp_micros(us + HOUR_US - 1))))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["sample_id"]).cache()
+        new = materialize(batch.dropDuplicates(["sample_id"]))
         if new.isEmpty():
             return
-        new.write.mode("append").parquet(store)
-        span = new.groupBy(*keys).agg(F.min(F.unix_micros("ts")).alias("lo"),
-                                      F.max(F.unix_micros("ts")).alias("hi"))
-        stored = spark.read.parquet(store).dropDuplicates(["sample_id"])
-        us = F.unix_micros("ts")
-        nearby = (stored.join(span, keys)
-                  .where((us >= F.col("lo") - HOUR_US) & (us <= F.col("hi") + HOUR_US)))
-        frame = Window.partitionBy(*keys).orderBy(us).rangeBetween(-(HOUR_US - 1), 0)
-        means = (nearby.withColumn("window_mean", F.avg("value").over(frame))
-                 .where(us >= F.col("lo"))
-                 .select("sample_id", *keys, "ts", "window_mean")
-                 .withColumn("bucket", F.lit(0)))
-        write_partitioned_upsert(spark, means, results, ["sample_id"], "bucket")
-        new.unpersist()
+        new.withColumn("day", own_day).hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(store)
+        changed = new.select(*keys, F.explode(days).alias("window_day")).distinct()
+        read = changed.select(F.explode(F.array("window_day", F.date_sub("window_day", 1))).alias("day")).distinct()
+        stored = batch.sparkSession.read.schema(SAMPLE_SCHEMA).parquet(store).join(read, "day", "left_semi") \
+            .dropDuplicates(["sample_id"])
+        # A null feature is a series too.
+        same = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in [*keys, "window_day"]]
+        nearby = stored.withColumn("window_day", F.explode(days)).alias("s").join(changed.alias("c"), same, "left_semi")
+        frame = Window.partitionBy(*keys, "window_day").orderBy(us).rangeBetween(-(HOUR_US - 1), 0)
+        means = (nearby.withColumn("window_mean", F.avg("value").over(frame)).where(F.col("window_day") == own_day)
+                 .select("sample_id", *keys, "ts", "window_mean", F.col("window_day").alias("day")))
+        write_partitioned_upsert(batch.sparkSession, means, results, ["sample_id"], "day")
 
     _run(samples.writeStream.foreachBatch(merge), ckpt)
     out = spark.read.parquet(results) if table_exists(spark, results) else None

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from coinfold import api
+from coinfold.operators import alerts
 from coinfold.sources.tables import read_table
 
+from compare import assert_same, rows_of
+
 MIN = dt.timedelta(minutes=1)
 
 
@@ -75,3 +80,21 @@ def test_alert_episodes_match_direct_evaluation(spark, sf0001):
                  for r in api.alert_episodes(spark, sf0001).collect())
     assert got, "the table should produce episodes"
     assert got == _expected(spark, sf0001)
+
+
+def test_alerts_do_not_depend_on_where_midnight_falls(spark, sf0001):
+    samples, rules = read_table(spark, sf0001, "metric_samples"), read_table(spark, sf0001, "alert_rules")
+    # Of a run's samples some now come before midnight and some after it.
+    first = samples.where("metric = 'data_drift_score'").agg(F.min(F.unix_micros("ts"))).first()[0]
+    shift = -(first // 60_000_000 + 10) * 60_000_000 % 86_400_000_000
+    found = []
+    for moved in (0, shift):
+        at = samples.withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + moved))
+        rolling = alerts.rolling_drift_alert(at, rules.withColumn("threshold", F.lit(0.1)))
+        conditions = alerts.drift_minute_conditions(rolling, rules).withColumn("hold_seconds", F.lit(120))
+        found.append([rows_of([tuple(r) for r in rows.collect()]) for rows in (
+            rolling.withColumn("t", F.unix_micros("t") - moved),
+            alerts.alert_episodes(conditions).withColumns({c: F.unix_micros(c) - moved for c in ("fired_at", "resolved_at")}))])
+    assert found[0][1]
+    for as_landed, shifted in zip(*found):
+        assert_same(as_landed, shifted)
