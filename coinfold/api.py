@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinfold.functions.columns import finite_or_null
-from coinfold.functions.dates import add_months, month_end
+from coinfold.functions.dates import add_months, forecast_month, month_end
+from coinfold.learning.explain import explain
 from coinfold.learning.models import (bagged_predictions, complete_models, fit_and_predict, fit_models,
                                       score)
 from coinfold.learning.trees import BoostParams
-from coinfold.operators import alerts, drift, indicators, promotion, reselection
+from coinfold.operators import alerts, drift, indicators, notifications, promotion, reselection
 from coinfold.operators.folds import contiguous_folds as _contiguous
 from coinfold.operators.folds import expanding_folds as _expanding
 from coinfold.operators.folds import latest_rows
@@ -44,7 +45,7 @@ from coinfold.sources import snapshots as sn
 from coinfold.sources.feature_sets import latest_feature_set as _latest_sets
 from coinfold.sources.feature_sets import selections_to_sets
 from coinfold.sources.run_store import store_run, stored_runs
-from coinfold.sources.sinks import table_exists, write_documents, write_partitioned_upsert
+from coinfold.sources.sinks import table_exists, upsert, write_documents, write_partitioned_upsert
 from coinfold.sources.tables import read_table
 
 RUN_DATE = dt.date(2025, 3, 31)
@@ -511,6 +512,12 @@ def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_episodes(conds)
 
 
+def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that alerting sends for all episodes up to the last sample."""
+    until = _t(spark, root, "metric_samples").agg(F.max(F.unix_micros("ts"))).first()[0]
+    return notifications.alert_notifications(alert_episodes(spark, root), until)
+
+
 def latest_feature_set(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored feature selection of each name."""
     return _latest_sets(_t(spark, root, "feature_sets"))
@@ -576,6 +583,14 @@ def one_step_forecast(spark: SparkSession, root: str) -> DataFrame:
     return tr.forecast(run.table, models)
 
 
+def forecast_explanation(spark: SparkSession, root: str) -> DataFrame:
+    """How much every feature moves each asset's forecast for next month up or down."""
+    run, models = _models(spark, root)
+    found = explain(tr.newest_rows(run.table), models, run.labelled, fe.FEATURES, fe.LABEL)
+    return found.select("asset", "feature", forecast_month("trade_date").alias("forecast_month"), "contribution", "rank",
+                        "base_value", "forecast")
+
+
 def model_save_load(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Save each asset's model with scaler and schema, reload it and score with both."""
     run, models = _models(spark, root)
@@ -617,9 +632,9 @@ def feature_selection_two_stage(spark: SparkSession, root: str,
 
 
 def _store_sets(spark: SparkSession, stored: DataFrame, new_sets: DataFrame) -> DataFrame:
-    table = os.path.join(work_path(spark, "feature-sets"), "feature_sets")
-    _store(spark, stored, table, ["name", "version_date"], F.col("name"))
-    return _store(spark, new_sets, table, ["name", "version_date"], F.col("name"))
+    """A table of all feature sets, by year of their version, in which new ones replace those of the same day."""
+    table, keys = os.path.join(work_path(spark, "feature-sets"), "feature_sets"), ["name", "version_date"]
+    return _store(spark, upsert(stored, materialize(new_sets), keys), table, keys, _month("version_date"))
 
 
 def feature_set_store(spark: SparkSession, root: str,

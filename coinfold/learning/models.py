@@ -110,6 +110,13 @@ def fit_and_predict(labelled: DataFrame, features: Sequence[str], label: str,
         "asset", "trade_date", "split", F.col(label).alias("y_true"), "y_pred")
 
 
+def average_rows(labelled: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The mean of all assets' training rows, one row per month (and ``keys``)."""
+    return (labelled.where("split = 'train'").groupBy(*keys, "trade_date")
+            .agg(*[F.avg(finite_or_null(c)).alias(c) for c in [*features, label]])
+            .withColumns({"asset": F.lit("all"), "split": F.lit("train")}))
+
+
 def complete_models(models: DataFrame, rows: DataFrame, labelled: DataFrame, features: Sequence[str],
                     label: str, params: BoostParams | None = None,
                     group_cols: Sequence[str] = ("asset",)) -> DataFrame:
@@ -125,10 +132,7 @@ def complete_models(models: DataFrame, rows: DataFrame, labelled: DataFrame, fea
     if missing.isEmpty():
         return models
     rest = [c for c in groups if c != "asset"]
-    average = (labelled.where("split = 'train'").groupBy(*rest, "trade_date")
-               .agg(*[F.avg(finite_or_null(c)).alias(c) for c in [*features, label]])
-               .withColumns({"asset": F.lit("all"), "split": F.lit("train")}))
-    fallback = fit_models(average, features, label, params, group_cols=groups).drop("asset")
+    fallback = fit_models(average_rows(labelled, features, label, rest), features, label, params, group_cols=groups).drop("asset")
     # One model for each of the other keys: at most one per run date.
     fallback = F.broadcast(fallback.withColumn("without_model", F.lit(True)))
     filled = missing.withColumn("without_model", F.lit(True)).join(fallback, [*rest, "without_model"])
