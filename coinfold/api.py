@@ -43,9 +43,9 @@ from coinfold.sources import macro as mc
 from coinfold.sources import payloads as pl
 from coinfold.sources import snapshots as sn
 from coinfold.sources.feature_sets import latest_feature_set as _latest_sets
-from coinfold.sources.feature_sets import selections_to_sets
+from coinfold.sources.feature_sets import selections_to_sets, store_feature_sets
 from coinfold.sources.run_store import store_run, stored_runs
-from coinfold.sources.sinks import table_exists, upsert, write_documents, write_partitioned_upsert
+from coinfold.sources.sinks import table_exists, write_documents, write_partitioned_upsert
 from coinfold.sources.tables import read_table
 
 RUN_DATE = dt.date(2025, 3, 31)
@@ -633,8 +633,8 @@ def feature_selection_two_stage(spark: SparkSession, root: str,
 
 def _store_sets(spark: SparkSession, stored: DataFrame, new_sets: DataFrame) -> DataFrame:
     """A table of all feature sets, by year of their version, in which new ones replace those of the same day."""
-    table, keys = os.path.join(work_path(spark, "feature-sets"), "feature_sets"), ["name", "version_date"]
-    return _store(spark, upsert(stored, materialize(new_sets), keys), table, keys, _month("version_date"))
+    table = os.path.join(work_path(spark, "feature-sets"), "feature_sets")
+    return _store(spark, store_feature_sets(stored, materialize(new_sets)), table, ["name", "version_date"], _month("version_date"))
 
 
 def feature_set_store(spark: SparkSession, root: str,
