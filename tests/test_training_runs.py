@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from coinfold import api
+from coinfold.learning import trees
 from coinfold.learning.trees import BoostParams, boost, fit_boosted, predict_boosted
 from coinfold.operators.reselection import reselection_check
 from coinfold.plans import training
@@ -118,6 +119,34 @@ def test_penalties_and_limits_of_trees():
     assert spread[2] < spread[0] and spread[3] == 0
 
 
+def test_predictions_without_trees_equal_those_of_the_trees():
+    numbers = np.random.default_rng(5)
+    x = np.round(numbers.normal(size=(30, 6)), 1)
+    x[:, 2] = np.arange(30) % 17 + np.arange(30) / 100
+    y = 20 * numbers.normal(size=30)
+    y[3:6] = y[3]
+    settings = [BoostParams(n_trees=60, max_depth=d, step=0.3, l2=l2) for d in (1, 3, 6, 12) for l2 in (0.0, 2.0)]
+    settings.append(BoostParams(n_trees=60, feature_fraction=0.5, l1=3.0))
+    new = numbers.normal(size=(4, 6))
+    assert np.array_equal(boost(x, y, settings, new)[1], boost(x, y, settings, new, keep_trees=False)[1])
+
+
+def test_nodes_without_new_rows_are_not_grown(monkeypatch):
+    numbers = np.random.default_rng(7)
+    x, y = numbers.normal(size=(32, 5)), 20 * numbers.normal(size=32)
+    nodes, grow = [], trees._grow
+
+    def counted(*args):
+        grown = grow(*args)
+        nodes.append(grown[0].tree.size)
+        return grown
+
+    monkeypatch.setattr(trees, "_grow", counted)
+    for keep in (True, False):
+        boost(x, y, [BoostParams(n_trees=1, max_depth=31)], x[:1], keep)
+    assert nodes[0] == 63 and nodes[1] < 30
+
+
 def test_reselection_looks_back_only(spark):
     start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     # Run, days after the start, error on the test months, and scores of two features.
