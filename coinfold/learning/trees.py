@@ -396,14 +396,13 @@ def fit_bagged(x: np.ndarray, y: np.ndarray, params: BoostParams, members: int =
     """
     if members <= 1 and fraction >= 1.0:
         return {"members": [fit_boosted(x, y, params)]}
-    out = []
-    n = y.shape[0]
-    for m in range(members):
-        rng = np.random.default_rng(params.seed + m)
-        idx = rng.integers(0, n, size=max(1, int(round(fraction * n))))
-        member_params = BoostParams(**{**params.to_dict(), "seed": params.seed + m})
-        out.append(fit_boosted(x[idx], y[idx], member_params))
-    return {"members": out}
+    n, own = y.shape[0], [BoostParams(**{**params.to_dict(), "seed": params.seed + m}) for m in range(members)]
+    size = max(1, int(round(fraction * n)))
+    drawn = [np.random.default_rng(p.seed).integers(0, n, size=size) for p in own]
+    # Each member imputes by the medians of its own sample; all grow their trees together.
+    samples = np.vstack([impute(x[idx], column_medians(x[idx])) for idx in drawn])
+    return {"members": boost(samples, np.concatenate([y[idx] for idx in drawn]), own,
+                             picks=np.arange(members * size).reshape(members, size))[0]}
 
 
 def predict_bagged(model: dict, x: np.ndarray) -> np.ndarray:

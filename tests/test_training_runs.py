@@ -147,6 +147,19 @@ def test_nodes_without_new_rows_are_not_grown(monkeypatch):
     assert nodes[0] == 63 and nodes[1] < 30
 
 
+def test_bagging_grows_all_members_together(monkeypatch):
+    numbers = np.random.default_rng(6)
+    x, y = numbers.normal(size=(20, 3)), numbers.normal(size=20)
+    x[4, 1] = np.nan
+    calls, boosted = [], trees.boost
+    monkeypatch.setattr(trees, "boost", lambda *args, **more: calls.append(1) or boosted(*args, **more))
+    members = trees.fit_bagged(x, y, BoostParams(n_trees=8, subsample=0.7), 4, 0.9)["members"]
+    assert len(calls) == 1
+    for k, member in enumerate(members):
+        rows = np.random.default_rng(42 + k).integers(0, 20, size=18)
+        assert member == fit_boosted(x[rows], y[rows], BoostParams(n_trees=8, subsample=0.7, seed=42 + k))
+
+
 def test_reselection_looks_back_only(spark):
     start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     # Run, days after the start, error on the test months, and scores of two features.
