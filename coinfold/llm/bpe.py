@@ -33,6 +33,11 @@ SYMBOLS = 1 << 15
 SLOT_BITS = 20
 CACHED_IDS = 4_000_000
 KNOWN_WORDS = 200_000
+#: Stretches up to this many bytes are hashed eight bytes at a time; masks of the first bytes of eight.
+SHORT = 32
+FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+#: Up to this many bytes, all nodes of a segment tree are renewed at once, not only those above a change.
+WHOLE_TREES = 32
 
 
 def byte_letters() -> list[str]:
@@ -42,6 +47,30 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in set(own) else chr(next(rest)) for b in range(256)]
 
 
+def mixed(key: np.ndarray) -> np.ndarray:
+    """Numbers in which every bit depends on all bits of ``key``; different keys stay different."""
+    key = (key ^ key >> np.uint64(33)) * np.uint64(0xFF51AFD7ED558CCD)
+    key = (key ^ key >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
+    return key ^ key >> np.uint64(33)
+
+
+def stretch_keys(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``raw``, from eight bytes at a time."""
+    lengths = ends - starts
+    eight = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=(1,))
+    key = mixed((lengths + 1).astype(np.uint64))
+    for at in range(0, SHORT, 8):
+        rows = np.flatnonzero(lengths > at)
+        kept = FIRST_BYTES[np.minimum(lengths[rows] - at, 8)]
+        key[rows] = mixed(key[rows] ^ eight[starts[rows] + at] & kept)
+    if len(rows := np.flatnonzero(lengths > SHORT)):
+        at, sizes = ragged(starts[rows], lengths[rows]), lengths[rows]
+        offset = at - np.repeat(starts[rows], sizes)
+        sums = np.add.reduceat(weighted(np.frombuffer(raw, np.uint8)[at], offset), np.cumsum(sizes) - sizes)
+        key[rows] = mixed(key[rows] ^ sums)
+    return key
+
+
 class Vocabulary:
     """A tokeniser file: symbols of single bytes, ranked merges and special tokens."""
 
@@ -60,10 +89,13 @@ class Vocabulary:
         self.merged = np.array([ids[a + b] for a, b in merges], np.int64)
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
+        # Ranks of pairs of single bytes, inside a word and at its end.
+        self.byte_ranks = np.stack([self.ranks(self.inner[:, None], right[None, :]) for right in (self.inner, self.last)])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") \
             if self.special else None
         self.pattern = regex.compile(WORD_LEVEL if self.words else BYTE_LEVEL)
+        self.split_stretches = regex.compile(WORD_LEVEL + "| ")
         byte_of = {c: b for b, c in enumerate(letters)}
         pieces = [b""] * self.base
         for token, i in ids.items():
@@ -111,49 +143,59 @@ class Vocabulary:
 
     def merge(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
               size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of words of at most ``size`` bytes, and how many each word has."""
-        n, at = len(starts), np.arange(size + 1)
-        inside = at[None, :] < lengths[:, None]
-        raw = words[np.minimum(starts[:, None] + at, len(words) - 1)]
+        """Token ids of words of at most ``size`` bytes, and how many each word has.
+
+        Arrays have a line for each position (or node) and a column for each word.  The line
+        ``size`` stands for both ends of a word, where nothing can be merged.
+        """
+        n, at, bits = len(starts), np.arange(size + 1)[:, None], size.bit_length() - 1
+        raw = words[np.minimum(starts + at, len(words) - 1)]
         wide = np.int32 if size < 1 << 15 else np.int64
         none = np.iinfo(wide).max
-        symbols = np.where(inside, self.inner[raw], -1)
+        ends = at == lengths - 1
+        symbols = np.where(at < lengths, np.where(ends, self.last[raw], self.inner[raw]), -1)
+        following = np.where(at + 1 < lengths, at + 1, size)
+        before = np.broadcast_to(np.where(at > 0, at - 1, size), (size + 1, n)).copy()
+        tree = np.full((2 * size + 1, n), none, wide)
+        found = self.byte_ranks[ends[1:].view(np.uint8), raw[:-1], raw[1:]]
+        tree[size:-1] = np.where((at[1:] < lengths) & (found < NONE), found.astype(wide) * size + at[:-1], none)
+
+        def refresh(width: int = size) -> None:
+            while width > 1:
+                width //= 2
+                np.minimum(tree[2 * width:4 * width:2], tree[2 * width + 1:4 * width:2], out=tree[width:2 * width])
+
+        refresh()
+        symbol, after, prior, node = (a.reshape(-1) for a in (symbols, following, before, tree))
         rows = np.arange(n)
-        symbols[rows, lengths - 1] = self.last[raw[rows, lengths - 1]]
-        following = np.where(at[None, :] + 1 < lengths[:, None], at + 1, size).astype(np.int64)
-        before = np.broadcast_to(at - 1, (n, size + 1)).copy()
-        tree = np.full((n, 2 * size), none, wide)
-        pairs = inside[:, 1:]
-        found = self.ranks(symbols[:, :-1][pairs], symbols[:, 1:][pairs])
-        tree[:, size:][pairs] = np.where(found < NONE, found * size + np.nonzero(pairs)[1], none)
-        width = size
-        while width > 1:
-            width //= 2
-            tree[:, width:2 * width] = np.minimum(tree[:, 2 * width:4 * width:2],
-                                                  tree[:, 2 * width + 1:4 * width:2])
         while True:
-            best = tree[rows, 1]
-            rows, best = rows[best < none], best[best < none]
+            best = tree[1, rows]
+            open_ = best < none
+            rows, best = rows[open_], best[open_]
             if not len(rows):
                 break
-            i, new = best % size, self.merged[best // size]
-            j = following[rows, i]
-            k, p = following[rows, j], before[rows, i]
-            symbols[rows, i], symbols[rows, j] = new, -1
-            following[rows, i], before[rows, k] = k, i
-            tree[rows, size + j] = none
-            right = self.ranks(new, symbols[rows, k])
-            tree[rows, size + i] = np.where((right < NONE) & (k < size), right * size + i, none)
-            has = p >= 0
-            left = self.ranks(symbols[rows[has], p[has]], new[has])
-            tree[rows[has], size + p[has]] = np.where(left < NONE, left * size + p[has], none)
-            row = np.concatenate((rows, rows, rows[has]))
-            node = np.concatenate((i, j, p[has])) + size
-            while node[0] > 1:
-                node >>= 1
-                tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
-        kept = symbols >= 0
-        return symbols[kept].astype(np.int32), kept.sum(1)
+            i, new = best & (size - 1), self.merged[best >> bits]
+            here = i * n + rows
+            j = after[here]
+            there = j * n + rows
+            k, p = after[there], prior[here]
+            behind, ahead = k * n + rows, p * n + rows
+            symbol[here], symbol[there] = new, -1
+            after[here], prior[behind] = k, i
+            node[there + size * n] = none
+            right, left = self.ranks(new, symbol[behind]), self.ranks(symbol[ahead], new)
+            node[here + size * n] = np.where(right < NONE, right.astype(wide) * size + i, none)
+            node[ahead + size * n] = np.where(left < NONE, left.astype(wide) * size + p, none)
+            if size <= WHOLE_TREES:
+                refresh()
+                continue
+            row, changed = np.tile(rows, 3), np.concatenate((i, j, np.minimum(p, size - 1))) + size
+            while changed[0] > 1:
+                changed >>= 1
+                below = 2 * changed * n + row
+                node[changed * n + row] = np.minimum(node[below], node[below + n])
+        kept = symbols.T >= 0
+        return symbols.T[kept].astype(np.int32), kept.sum(1)
 
     def learn(self, words: list[str]) -> None:
         """Encode words that the cache lacks."""
@@ -177,31 +219,35 @@ class Vocabulary:
         new = set(words).difference(self.known)
         for token in new & self.special.keys():
             self.known[token] = int(self.store(np.array([self.special[token]]), np.ones(1, np.int64))[0])
-        if new := list(new - self.special.keys()):
+        if self.words and " " in new:
+            self.known[" "] = int(self.store(np.zeros(0, np.int64), np.zeros(1, np.int64))[0])
+        if new := list(new.difference(self.known)):
             self.learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def split_unit(self, unit: str) -> list[str]:
-        """The words of a stretch between two spaces."""
-        lead = "" if self.words else " "
+        """The words of a stretch and the space before it, if the vocabulary has words with a space."""
         if unit.isascii():
             if unit.isalpha():
-                return [lead + (unit.lower() if self.words else unit)]
+                return [" " + unit]
             if unit[:-1].isalpha() and unit[-1:] in ".,;:!?":
-                return [lead + (unit[:-1].lower() if self.words else unit[:-1]), unit[-1]]
-        return self.pattern.findall(self.normal(lead + unit))
-
-    def learn_units(self, units: list[str]) -> np.ndarray:
-        """Encode stretches between two spaces; returns their places in the store."""
-        split = [self.split_unit(u) for u in units]
-        at = self.places([w for words in split for w in words])
-        n_words = np.array([len(words) for words in split], np.int64)
-        ends = np.cumsum(n_words)
-        places = np.empty(len(units), np.int64)
+                return [" " + unit[:-1], unit[-1]]
+        return self.pattern.findall(" " + unit)
+
+    def learn_units(self, units: str) -> np.ndarray:
+        """Encode stretches that each end in a space; returns their places in the store."""
+        if self.words:
+            # All are split in one go.  The spaces between them stay, as words without ids.
+            at = self.places(self.split_stretches.findall(self.normal(units)))
+            ends = np.flatnonzero(at == self.known[" "]) + 1
+        else:
+            split = [self.split_unit(u) for u in units.split(" ")[:-1]]
+            at = self.places([w for words in split for w in words])
+            ends = np.cumsum([len(words) for words in split])
+        n_words = np.diff(ends, prepend=0)
         # A stretch that is one word shares the place of that word.
-        single = n_words == 1
-        places[single] = at[ends[single] - 1]
-        many = np.nonzero(~single)[0]
+        places = at[ends - n_words]
+        many = np.flatnonzero(n_words > 1 + self.words)
         own = at[ragged(ends[many] - n_words[many], n_words[many])]
         sums = np.concatenate(([0], np.cumsum(self.lengths[own])))
         lengths = np.diff(sums[np.concatenate(([0], np.cumsum(n_words[many])))])
@@ -217,22 +263,20 @@ class Vocabulary:
     def unit_places(self, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the stretches of ``raw``, and which of them can't be encoded on their own.
 
-        A stretch is known by a 64-bit hash, so only new ones become Python strings.
+        A stretch is known by a 64-bit hash, so only new ones are split into words.
         """
-        data = np.frombuffer(raw + b" ", np.uint8)
-        offset = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-        key = np.add.reduceat(weighted(data, offset), starts) * np.uint64(0x9E3779B97F4A7C15) ^ (ends - starts).astype(np.uint64)
+        key = stretch_keys(raw, starts, ends)
         slot = (key >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         at = self.place[slot]
         new = np.nonzero(self.seen[slot] != key)[0]
         if len(new):
             _, first, back = np.unique(key[new], return_index=True, return_inverse=True)
             first = new[first]
-            units = [raw[s:e].decode("utf-8", "replace")
-                     for s, e in zip(starts[first].tolist(), ends[first].tolist())]
+            data = np.frombuffer(raw + b" ", np.uint8)
+            units = data[ragged(starts[first], ends[first] - starts[first] + 1)].tobytes().decode()
             places = self.learn_units(units)
             if not self.words:
-                odd = np.array([not u or u[0].isspace() or u[-1].isspace() for u in units])
+                odd = np.array([not u or u[0].isspace() or u[-1].isspace() for u in units.split(" ")[:-1]])
                 places[odd] = -1
             self.seen[slot[first]], self.place[slot[first]] = key[first], places
             at[new] = places[back]

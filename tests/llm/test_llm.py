@@ -5,8 +5,10 @@ All texts, labels and pages are made up for the tests.
 
 from __future__ import annotations
 
+import cProfile
 import math
 import os
+import pstats
 import random
 from collections import Counter
 
@@ -119,6 +121,24 @@ def test_a_common_string_does_not_fill_one_bucket():
     assert np.unique(buckets, return_counts=True)[1].max() == 1
 
 
+def test_new_words_are_encoded_together():
+    # Made-up words, none of which occurs twice.
+    texts = [" ".join(f"{a}{b}{c}{d}," for c in "abcdefghij" for d in "klmnopqrst") for a in "abcdefghij" for b in "uvwxyzaeio"]
+    vocab = bpe.Vocabulary(vocabulary_file("word_bpe_49k.json"))
+    calls = cProfile.Profile()
+    calls.runcall(vocab.encode, texts)
+    # Far fewer calls of Python functions than a few for each of the 10,000 words.
+    assert pstats.Stats(calls).total_calls < 20_000
+
+
+def test_stretches_are_known_by_all_their_bytes():
+    base = bytes(range(33, 113))
+    texts = [base[:n] for n in range(81)] + [base[:i] + b"~" + base[i + 1:] for i in range(80)] + [base[40:] + base[:40], base]
+    starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+    keys = bpe.stretch_keys(b" ".join(texts), starts, starts + [len(t) for t in texts])
+    assert len(set(keys.tolist())) == len(set(texts)) == len(texts) - 1 and keys[80] == keys[-1]
+
+
 def test_packing_places_every_token_once(spark, odd, empty):
     path = vocabulary_file("word_bpe_49k.json")
     pieces = packing.pack(packing.token_pieces(odd, path, 256, 1).drop("ids"), 256).toPandas()
