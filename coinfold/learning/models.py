@@ -13,7 +13,7 @@ the DataFrame saves model and scaler together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -227,16 +227,30 @@ def model_importances(models: DataFrame) -> DataFrame:
         F.col("fi.imp").alias("importance"))
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each group, from batches of rows sorted by ``keys`` that may end within a group."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        groups = [own for _, own in rows.groupby(keys, sort=False, dropna=False)]
+        rest = groups.pop() if groups else None
+        yield from groups
+    if rest is not None:
+        yield rest
+
+
 def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
                      params_list: Sequence[BoostParams] | None = None,
                      trial_col: str | None = None,
-                     feature_col: str | None = None, block: int = 100) -> DataFrame:
+                     feature_col: str | None = None, block: int = 100, together: int = 10) -> DataFrame:
     """Fit each (asset, fold) on its 'train' rows and predict its 'validate' row.
 
     ``fold_rows`` carries ``fold`` and ``role`` (from ``expanding_folds``).
     With ``trial_col`` every setting of ``params_list`` is fitted, and that column
     of the result holds its index.  A task fits ``block`` settings on one copy of
-    the rows, so the rows aren't shuffled once per setting.
+    the rows, so the rows aren't shuffled once per setting.  It reads its folds one after
+    the other and fits up to ``together`` at a time, as many small fits cost most of
+    their time in calls; predictions don't depend on the folds beside them.
     """
     params_list = list(params_list or [BoostParams()])
     group = ["asset", "fold"]
@@ -249,28 +263,42 @@ def fold_predictions(fold_rows: DataFrame, features: Sequence[str], label: str,
     schema = ("asset string, fold int, " + (f"{trial_col} int, " if trial_col else "")
               + "trade_date date, y_true double, y_pred double")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def prepare(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         train = (pdf["role"] == "train").to_numpy()
-        val = (pdf["role"] == "validate").to_numpy()
-        names = _names(pdf, features, feature_col)
-        first = int(pdf["trial_block"].iloc[0]) * block if trial_col else 0
-        parts = []
-        x, y = _matrix(pdf, names), pdf[label].to_numpy(dtype=float)
+        x, y = _matrix(pdf, _names(pdf, features, feature_col)), pdf[label].to_numpy(dtype=float)
         mean, sd = fit_scaler(x[train])
         keep, z = train & np.isfinite(y), (x - mean) / sd
-        # All settings of the block share the sorted features.
-        _, preds = trees.boost(z[keep], y[keep], params_list[first:first + block if trial_col else 1], z[val], False)
-        for trial, pred in enumerate(preds, first):
-            out = pd.DataFrame({"asset": pdf["asset"][val], "fold": pdf["fold"][val].astype("int32"),
-                                "trade_date": pdf["trade_date"][val], "y_true": pdf[label][val], "y_pred": pred})
+        return z[keep], y[keep], z[(pdf["role"] == "validate").to_numpy()]
+
+    def fit(waiting: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Folds of one block share their settings, and those of like width waste no columns.
+        first = int(waiting[0]["trial_block"].iloc[0]) * block if trial_col else 0
+        settings = params_list[first:first + block if trial_col else 1]
+        for pdf, preds in zip(waiting, trees.predict_folds([prepare(pdf) for pdf in waiting], settings)):
+            val = pdf[pdf["role"] == "validate"]
+            out = pd.concat([val] * len(settings), ignore_index=True)
+            found = pd.DataFrame({"asset": out["asset"], "fold": out["fold"].astype("int32"), "trade_date": out["trade_date"],
+                                  "y_true": out[label], "y_pred": preds.ravel()})
             if trial_col:
-                out.insert(2, trial_col, trial)
-            parts.append(out)
-        return pd.concat(parts)
+                found.insert(2, trial_col, np.repeat(np.arange(first, first + len(settings), dtype="int32"), len(val)))
+            yield found
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[tuple, list[pd.DataFrame]] = {}
+        for pdf in _whole_groups(batches, group):
+            if not (pdf["role"] == "validate").any():
+                continue
+            width = len(_names(pdf, features, feature_col))
+            alike = (pdf["trial_block"].iloc[0] if trial_col else 0, width.bit_length())
+            waiting.setdefault(alike, []).append(pdf)
+            if len(waiting[alike]) == together:
+                yield from fit(waiting.pop(alike))
+        for rest in waiting.values():
+            yield from fit(rest)
 
     ship_package(fold_rows.sparkSession)
-    return (spread_groups(fold_rows.select(*cols), group).groupBy(*group)
-            .applyInPandas(run, schema))
+    return (spread_groups(fold_rows.select(*cols), group).sortWithinPartitions(*group, "trade_date")
+            .mapInPandas(run, schema))
 
 
 def bagged_predictions(labelled: DataFrame, features: Sequence[str], label: str,

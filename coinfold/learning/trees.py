@@ -16,11 +16,16 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
 
+#: Stands for the sum of a split that isn't allowed; real sums are far smaller.
+_BARRED = 2**62
+
+
 @dataclass
 class BoostParams:
     n_trees: int = 100
@@ -92,7 +97,7 @@ def _apart(r: np.ndarray, own: np.ndarray, node: np.ndarray, sure: np.ndarray, s
 
 def _grow(rows: np.ndarray, x: np.ndarray, source: np.ndarray, r: np.ndarray, sizes: np.ndarray, settings: list[BoostParams],
           slots: np.ndarray | None, values: np.ndarray, tied: np.ndarray,
-          new: np.ndarray | None = None) -> tuple[Level, np.ndarray]:
+          new: np.ndarray | None = None, new_lines: np.ndarray | None = None) -> tuple[Level, np.ndarray]:
     """One tree for each setting, all level by level.
 
     ``rows`` has the training rows of all trees, tree after tree, sorted by each feature.
@@ -105,7 +110,7 @@ def _grow(rows: np.ndarray, x: np.ndarray, source: np.ndarray, r: np.ndarray, si
     summed as whole numbers of a small unit, so that a tree doesn't depend on those beside
     it, and splits that part the rows alike have equal gains.
 
-    If only predictions for the rows ``new`` are wanted, a node that none of them reaches
+    If only predictions for rows of ``new`` are wanted, which ``new_lines`` names by tree, a node that none of them reaches
     isn't grown when it is sure to end in leaves of one row.  The second result has the
     values of these leaves by row number, and NaN for all other rows.
     """
@@ -122,7 +127,7 @@ def _grow(rows: np.ndarray, x: np.ndarray, source: np.ndarray, r: np.ndarray, si
     if slots is not None or tied.size == lines or not plain.any():
         new = None
     if new is not None:
-        new_at, new_row = np.repeat(owner, len(new)), np.tile(np.arange(len(new)), len(settings))
+        new_at, new_row = np.repeat(owner, new_lines.shape[1]), new_lines.ravel()
     total, made, reached = np.add.reduceat(r[rows[0]], np.cumsum(sizes) - sizes), len(settings), 0
     nodes.tree[ids], nodes.value[ids] = owner, _shrunk(total, l1) / (sizes + l2) * unit
     while ids.size:
@@ -136,28 +141,34 @@ def _grow(rows: np.ndarray, x: np.ndarray, source: np.ndarray, r: np.ndarray, si
         before, whole, penalty = (np.cumsum(total) - total)[segment], total[segment], l1[tree]
         by_left, by_right = (np.where(ok, count + l2[tree], np.inf) for count in (n_left, n_right))
         unsplit = (_squared(total.astype(float), l1[owner]) / (sizes + l2[owner]))[segment]
-        left, gain = np.empty(rows.shape), np.empty(rows.shape)
+        left = np.empty(rows.shape, np.int64)
+        highest, lowest = np.full(segment.size, -_BARRED), np.full(segment.size, _BARRED)
         # A few lines at a time, which stay in the processor's cache.
         width = max(1, 2**15 // rows.shape[1])
         blocks = [slice(at, at + width) for at in range(0, lines, width)]
         for block in blocks:
-            sums = r[rows[block]]
-            np.cumsum(sums, axis=1, out=sums)
-            sums -= before
-            left[block] = sums
-            part = _squared(np.subtract(whole, sums, out=sums).astype(float), penalty)
-            part /= by_right
-            gain[block] = left[block]
-            own = _squared(gain[block], penalty)
-            own /= by_left
-            own += part
-            own -= unsplit
-        if tied.size:
-            own = np.take_along_axis(values, rows[tied], axis=1)
-            part = gain[tied]
-            part[:, :-1][own[:, 1:] == own[:, :-1]] = -np.inf
-            gain[tied] = part
-        best_here = gain.max(axis=0)
+            sums = left[block]
+            np.cumsum(r[rows[block]], axis=1, out=sums)
+            with_ties = slice(*np.searchsorted(tied, (block.start, block.stop)))
+            own = tied[with_ties]
+            if own.size:
+                value = values.take(rows[own] + np.arange(with_ties.start, with_ties.stop)[:, None] * r.size)
+                same = np.zeros(value.shape, bool)
+                np.equal(value[:, 1:], value[:, :-1], out=same[:, :-1])
+                at = own - block.start if own.size < len(sums) else slice(None)
+                part = sums[at]
+                np.putmask(part, same, -_BARRED)
+                sums[at] = part
+            np.maximum(highest, sums.max(axis=0), out=highest)
+            if own.size:
+                np.putmask(part, same, _BARRED)
+                sums[at] = part
+            np.minimum(lowest, sums.min(axis=0), out=lowest)
+        # The gain is a convex function of the left sum, so one of the two outermost sums has the best.
+        by_highest, by_lowest = (
+            (_squared((sums - before).astype(float), penalty) / by_left
+             + _squared((whole - (sums - before)).astype(float), penalty) / by_right) - unsplit for sums in (highest, lowest))
+        best_here = np.where(highest == -_BARRED, -np.inf, np.maximum(by_highest, by_lowest))
         best = np.maximum.reduceat(best_here, starts)
         scale = unit[owner]
         split = np.flatnonzero(best * scale ** 2 > 1e-12 * np.maximum(1.0, np.abs(total * scale)))
@@ -166,7 +177,9 @@ def _grow(rows: np.ndarray, x: np.ndarray, source: np.ndarray, r: np.ndarray, si
         # The first place of each node with its best gain.
         places = np.flatnonzero(best_here == best[segment])
         places = places[np.searchsorted(segment[places], split)]
-        line = gain[:, places].argmax(axis=0)
+        sums = left[:, places]
+        line = ((sums == np.where(by_highest >= by_lowest, highest, lowest)[places])
+                | (sums == np.where(by_lowest >= by_highest, lowest, highest)[places])).argmax(axis=0)
         chosen = line if slots is None else slots[line, owner[split]]
         low, high = x[source[rows[line, places]], chosen], x[source[rows[line, places + 1]], chosen]
         threshold = low + (high - low) / 2.0
@@ -177,7 +190,7 @@ def _grow(rows: np.ndarray, x: np.ndarray, source: np.ndarray, r: np.ndarray, si
         made += 2 * split.size
         nodes.feature[at], nodes.threshold[at], nodes.child[at] = chosen, threshold, child
         nodes.gain[at] = best[split] * scale[split] ** 2
-        half, size = left[line, places].astype(np.int64), n_left[places].astype(int)
+        half, size = left[line, places] - before[places], n_left[places].astype(int)
         ids, owner = np.concatenate([child, child + 1]), np.tile(owner[split], 2)
         total, sizes_below = np.concatenate([half, total[split] - half]), np.concatenate([size, sizes[split] - size])
         nodes.tree[ids] = owner
@@ -232,10 +245,9 @@ def _keep_best_leaves(nodes: Level, settings: list[BoostParams]) -> None:
         nodes.feature[undone], nodes.child[undone], nodes.gain[undone] = -1, -1, 0.0
 
 
-def _leaf_values(nodes: Level, trees: int, x: np.ndarray) -> np.ndarray:
-    """Value of the leaf that each row reaches in each tree."""
-    node = np.repeat(np.arange(trees)[:, None], x.shape[0], axis=1)
-    rows = np.arange(x.shape[0])
+def _leaf_values(nodes: Level, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Value of the leaf that each row of ``x`` named in a tree's line of ``rows`` reaches in that tree."""
+    node = np.repeat(np.arange(rows.shape[0])[:, None], rows.shape[1], axis=1)
     while True:
         child = nodes.child[node]
         inner = child >= 0
@@ -295,68 +307,89 @@ def column_medians(x: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(med), med, 0.0)
 
 
+def _only(rows: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """The row numbers of each line that are marked in ``drawn``."""
+    return rows if drawn.all() else np.compress(drawn.ravel()[rows].ravel(), rows).reshape(rows.shape[0], -1)
+
+
 def boost(x: np.ndarray, y: np.ndarray, settings: list[BoostParams], x_new: np.ndarray | None = None,
-          keep_trees: bool = True, picks: np.ndarray | None = None) -> tuple[list[dict], np.ndarray]:
+          keep_trees: bool = True, picks: np.ndarray | None = None, new_picks: np.ndarray | None = None,
+          widths: Sequence[int] | None = None) -> tuple[list[dict], np.ndarray]:
     """Fit a model for each setting; returns the models and their predictions for ``x_new``.
 
-    All are fitted on the same rows, or each on the rows that its line of ``picks`` names.  Every feature is sorted once for all settings and trees.  Missing values are imputed
+    All are fitted on the same rows, or on those that a line of ``picks`` names, which may end in
+    -1 to name fewer.  Each line serves as many settings, one after the other.  ``new_picks`` names
+    the rows to predict and ``widths`` the number of columns to use in the same way.  Every feature is sorted once for all settings and trees.  Missing values are imputed
     by training medians.  Without ``keep_trees`` there are only predictions.
     """
     medians = column_medians(x)
     x = impute(x, medians)
     (size, p), every = x.shape, len(settings)
     both = x if x_new is None else np.vstack([x, impute(x_new, medians)])
-    samples = [np.arange(size)] if picks is None else picks
-    base = np.array([float(np.mean(y[pick])) if pick.size else 0.0 for pick in samples])
-    pred = np.repeat(np.broadcast_to(base, every)[:, None], both.shape[0], axis=1)
-    # Lines by feature, setting and row; all settings share one if they share their rows.
-    order = np.stack([np.argsort(x[pick].T, axis=1, kind="mergesort") for pick in samples], axis=1)
-    has_ties = np.stack([(np.diff(np.sort(x[pick].T, axis=1)) == 0).any(axis=1) for pick in samples], axis=1)
-    n = order.shape[2]
-    order, has_ties = np.broadcast_to(order, (p, every, n)), np.broadcast_to(has_ties, (p, every))
-    samples = np.broadcast_to(np.array(samples), (every, n))
+    lines = np.arange(size)[None] if picks is None else np.asarray(picks)
+    share, n = every // len(lines), lines.shape[1]
+    samples = [line[line >= 0] for line in lines]
+    base = np.repeat([float(np.mean(y[pick])) if pick.size else 0.0 for pick in samples], share)
+    # Lines by feature, setting and row; absent rows come last.
+    order = np.empty((p, len(lines), n), int)
+    has_ties = np.empty((p, len(lines)), bool)
+    for k, pick in enumerate(samples):
+        order[:, k, :pick.size] = np.argsort(x[pick].T, axis=1, kind="mergesort")
+        order[:, k, pick.size:] = np.arange(pick.size, n)
+        has_ties[:, k] = (np.diff(np.sort(x[pick].T, axis=1)) == 0).any(axis=1)
+    if new_picks is None:
+        new_picks = np.broadcast_to(np.arange(both.shape[0] - size), (len(lines), both.shape[0] - size))
+    order, has_ties = np.repeat(order, share, axis=1), np.repeat(has_ties, share, axis=1)
+    present, new_lines = np.repeat(lines >= 0, share, axis=0), np.repeat(new_picks, share, axis=0)
+    samples, widths = np.repeat(np.maximum(lines, 0), share, axis=0), np.repeat([p] * len(lines) if widths is None else widths, share)
+    own_rows = np.hstack([samples, size + new_lines])
+    pred = np.repeat(base[:, None], own_rows.shape[1], axis=1)
     random = [np.random.default_rng(s.seed) for s in settings]
     trees: list[list[Tree]] = [[] for _ in settings]
     importance = np.zeros((len(settings), p))
     live: list[int] = []
     for turn in range(max(s.n_trees for s in settings) if n and p else 0):
         if not turn or any(settings[k].n_trees == turn for k in live):
-            live = [k for k, s in enumerate(settings) if s.n_trees > turn]
+            live = [k for k, s in enumerate(settings) if s.n_trees > turn and present[k].any()]
+            if not live:
+                break
             own = [settings[k] for k in live]
             step = np.array([s.step for s in own])[:, None]
             first = np.arange(len(live))[:, None] * n
-            source = samples[live]
-            every_row = np.ascontiguousarray(order[:, live] + first).reshape(p, -1)
+            source, here = samples[live], present[live]
+            every_row = _only(np.ascontiguousarray(order[:, live] + first).reshape(p, -1), here)
             every_tied = np.flatnonzero(has_ties[:, live].any(axis=1))
             every_value = x.T[every_tied][:, source.ravel()]
-        rows, sizes, slots, tied, values = every_row, np.full(len(live), n), None, every_tied, every_value
+        rows, sizes, slots, tied, values = every_row, here.sum(axis=1), None, every_tied, every_value
         if any(s.feature_fraction < 1.0 for s in own):
             allowed = np.ones((p, len(live)), bool)
             for k, s in enumerate(own):
+                width = widths[live[k]]
+                allowed[width:, k] = False
                 if s.feature_fraction < 1.0:
-                    left_out = p - max(1, int(round(s.feature_fraction * p)))
-                    allowed[random[live[k]].choice(p, size=left_out, replace=False), k] = False
+                    left_out = width - max(1, int(round(s.feature_fraction * width)))
+                    allowed[random[live[k]].choice(width, size=left_out, replace=False), k] = False
             # The line of a feature that is left out repeats the one before it, which wins all ties.
             slots = np.maximum.accumulate(np.where(allowed, np.arange(p)[:, None], -1), axis=0)
             slots = np.where(slots < 0, allowed.argmax(axis=0), slots)
-            rows = np.ascontiguousarray(order[slots, live] + first).reshape(p, -1)
+            rows = _only(np.ascontiguousarray(order[slots, live] + first).reshape(p, -1), here)
             tied = np.flatnonzero(has_ties[slots, live].any(axis=1))
             values = x.T[slots[tied][:, :, None], source].reshape(tied.size, len(live) * n)
         if any(s.subsample < 1.0 for s in own):
-            drawn = np.ones((len(live), n), bool)
+            drawn = here.copy()
             for k, s in enumerate(own):
                 if s.subsample < 1.0:
-                    left_out = n - max(1, int(round(s.subsample * n)))
-                    drawn[k, random[live[k]].choice(n, size=left_out, replace=False)] = False
-            sizes = drawn.sum(axis=1)
-            rows = np.compress(drawn.ravel()[rows].ravel(), rows).reshape(p, -1)
-        residuals = y[source] - np.take_along_axis(pred[live], source, axis=1)
+                    count = sizes[k]
+                    left_out = count - max(1, int(round(s.subsample * count)))
+                    drawn[k, random[live[k]].choice(count, size=left_out, replace=False)] = False
+            sizes, rows = drawn.sum(axis=1), _only(rows, drawn)
+        residuals = np.where(here, y[source] - pred[live, :n], 0.0)
         nodes, alone = _grow(rows, x, source.ravel(), residuals, sizes, own, slots, values, tied,
-                             None if keep_trees else both[size:])
+                             None if keep_trees else both[size:], new_lines[live])
         _keep_best_leaves(nodes, own)
-        found = _leaf_values(nodes, len(live), both)
-        tree, row = np.divmod(np.flatnonzero(~np.isnan(alone)), n)
-        found[tree, source[tree, row]] = alone[tree * n + row]
+        found = _leaf_values(nodes, both, own_rows[live])
+        alone = alone.reshape(len(live), n)
+        found[:, :n] = np.where(np.isnan(alone), found[:, :n], alone)
         pred[live] += step * found
         if keep_trees:
             gains, inner = np.zeros((len(live), p)), nodes.child >= 0
@@ -370,9 +403,33 @@ def boost(x: np.ndarray, y: np.ndarray, settings: list[BoostParams], x_new: np.n
     models = [{"base": float(pred_base), "step": s.step, "medians": own_medians.tolist(), "trees": [t.__dict__ for t in own],
                "importance": gain.tolist(), "params": s.to_dict()}
               for s, own, gain, pred_base, own_medians in zip(
-                  settings, trees, importance, np.broadcast_to(base, every),
+                  settings, trees, importance, base,
                   [medians] * every if picks is None else [column_medians(x[pick]) for pick in picks])] if keep_trees else []
-    return models, pred[:, size:]
+    return models, pred[:, n:]
+
+
+def predict_folds(folds: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]], settings: list[BoostParams]) -> list[np.ndarray]:
+    """Fit every setting on each of the ``folds`` (rows, labels, new rows); returns predictions for the new rows.
+
+    All trees of all folds grow together, which takes much less time than one fold after the
+    other and gives the same predictions.  Folds may differ in their columns.
+    """
+    widths = [x.shape[1] for x, _, _ in folds]
+
+    def stack(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        # Narrow folds repeat their last column, which never wins against itself.
+        rows = np.vstack([part[:, np.minimum(np.arange(max(widths)), part.shape[1] - 1)] for part in parts])
+        sizes = np.array([len(part) for part in parts])
+        places = np.arange(sizes.max())
+        return rows, np.where(places < sizes[:, None], (np.cumsum(sizes) - sizes)[:, None] + places, -1)
+
+    medians = [column_medians(x) for x, _, _ in folds]
+    x, picks = stack([impute(x, m) for (x, _, _), m in zip(folds, medians)])
+    new, new_picks = stack([impute(new, m) for (_, _, new), m in zip(folds, medians)])
+    # Missing places predict the fold's first new row again.
+    _, preds = boost(x, np.concatenate([y for _, y, _ in folds]), settings * len(folds), new, False, picks,
+                     np.where(new_picks < 0, new_picks[:, :1], new_picks), widths)
+    return [own[:, :len(fold[2])] for own, fold in zip(np.split(preds, len(folds)), folds)]
 
 
 def fit_boosted(x: np.ndarray, y: np.ndarray, params: BoostParams | None = None) -> dict:

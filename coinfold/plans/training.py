@@ -163,7 +163,8 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
                         params_list=params_list, trial_col="trial")
     models = complete_models(models, table, labelled, FEATURES, LABEL)
     preds = score(labelled, models, FEATURES, keep=(TIME, "split", LABEL))
-    preds = preds.withColumnRenamed(LABEL, "y_true")
+    # Scoring reads every tree again, so its few rows are kept for all results that need them.
+    preds = materialize(preds.withColumnRenamed(LABEL, "y_true"))
     metrics = regression_metrics(preds, ["asset", "split"])
     imp = (model_importances(models).groupBy("asset", "feature")
            .agg(F.avg("importance").alias("importance")))
@@ -181,7 +182,7 @@ def train_and_evaluate(bars: DataFrame, quotes: DataFrame, sets: DataFrame, as_o
               .withColumn("run_id", F.lit(run_id)))
     health = health.select(F.xxhash64("run_id", "asset", "metric", "feature_name").alias("sample_id"), "run_id", "asset",
                            F.current_timestamp().alias("ts"), "metric", "feature_name", "value")
-    fc = forecast(table, models)
+    fc = materialize(forecast(table, models))
     ds = dataset_drift(drift.join(
         labelled.select("asset", F.explode_outer("x_cols").alias("feature")).distinct()
         .unionByName(labelled.select("asset", F.lit(LABEL).alias("feature")).distinct()),

@@ -9,10 +9,11 @@ import datetime as dt
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from coinfold import api
-from coinfold.learning import trees
+from coinfold.learning import models, trees
 from coinfold.learning.trees import BoostParams, boost, fit_boosted, predict_boosted
 from coinfold.operators.reselection import reselection_check
 from coinfold.plans import training
@@ -147,6 +148,26 @@ def test_nodes_without_new_rows_are_not_grown(monkeypatch):
     assert nodes[0] == 63 and nodes[1] < 30
 
 
+def test_folds_grow_their_trees_together_and_predict_as_alone(monkeypatch):
+    numbers = np.random.default_rng(8)
+    folds = [(np.round(numbers.normal(size=(n, p)), digits), 9 * numbers.normal(size=n), numbers.normal(size=(new, p)))
+             for n, p, digits, new in ((30, 4, 9, 1), (29, 6, 0, 2), (1, 5, 9, 1), (0, 5, 9, 1), (12, 5, 1, 3))]
+    folds[0][0][3, 1] = np.nan
+    settings = [BoostParams(n_trees=7, max_depth=3), BoostParams(n_trees=12, max_depth=9),
+                BoostParams(n_trees=5, feature_fraction=0.5, subsample=0.6, l2=1.0)]
+    alone = [boost(x, y, settings, new, keep_trees=False)[1] for x, y, new in folds]
+    turns, grow = [], trees._grow
+    monkeypatch.setattr(trees, "_grow", lambda *args: turns.append(1) or grow(*args))
+    together = trees.predict_folds(folds, settings)
+    assert len(turns) == 12 and all(np.array_equal(a, b) for a, b in zip(alone, together, strict=True))
+
+
+def test_groups_that_go_on_in_the_next_batch_stay_whole():
+    rows = pd.DataFrame({"asset": ["A", "A", "A", None, None, "B"], "fold": [0, 0, 1, 1, 1, 1], "n": range(6)})
+    batches = [rows[:1], rows[1:1], rows[1:4], rows[4:]]
+    assert [g.n.tolist() for g in models._whole_groups(iter(batches), ["asset", "fold"])] == [[0, 1], [2], [3, 4], [5]]
+
+
 def test_bagging_grows_all_members_together(monkeypatch):
     numbers = np.random.default_rng(6)
     x, y = numbers.normal(size=(20, 3)), numbers.normal(size=20)
