@@ -9,25 +9,31 @@ occurrence form a run.  A q-gram may be very common, so its bucket is refined by
 of the other bytes of a string, those before it or those after it, whichever all
 strings of the run have; a run that has both kinds is split.  A bucket with one run has
 no repeat.  The others are refined by the identifier of all bytes of a run, and where
-whole runs differ, by the identifier of each string, in one aggregation of all strings.
+whole runs differ, by the identifier of each string.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinfold.llm.common import ragged, stored
+from coinfold.llm.scoring import packed, unpacked
 
 GRAM = 32
 #: Positions and lengths of runs are packed into one long.
 PLACE_BITS = np.uint64(24)
 PLACE = np.uint64((1 << 24) - 1)
 BYTES = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
+LOW = np.uint64(0xFFFFFFFF)
+#: What is known of an entry: nothing yet, that an equal one is earlier, that its bucket has other kinds.
+ASKS, LATER, MIXED = 0, 1, 2
+#: Kinds that one block has of a bucket; the strings of further ones are compared one by one in any case.
+CROWD = 100
 LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -86,79 +92,103 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return bucket, whole ^ number.astype(np.uint64), starts, number
 
 
-def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+def compared(bucket: np.ndarray, whole: np.ndarray, key: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each entry: whether an equal one is earlier, how many kinds its bucket has, and which of them it is."""
+    order = np.lexsort((place, key, whole, bucket))
+    bucket, whole, key, place = bucket[order], whole[order], key[order], place[order]
+    fresh = np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(order)]
+    new = fresh | np.concatenate(([True], whole[1:] != whole[:-1]))[:len(order)]
+    first = np.nonzero(new)[0][np.cumsum(new) - 1]
+    starts, own = np.nonzero(fresh)[0], np.cumsum(fresh) - 1
+    kind = np.cumsum(new) - np.cumsum(new)[starts][own]
+    kinds = np.maximum.reduceat(kind, starts)[own] + 1 if len(order) else kind
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return ((key != key[first]) | (place != place[first]))[back], kinds[back], kind[back]
+
+
+def repeats(texts: DataFrame, entries: Callable[..., tuple[np.ndarray, ...]], parts: int) -> DataFrame:
+    """Entries (id, place) with an equal one before them (later), or else in a bucket of several kinds.
+
+    ``entries`` gives bucket, identifier and place of all entries of a text.  They are
+    dealt to ``parts`` groups by their buckets, as packed blocks that take little disk.
+    """
+
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, held = [], 0
+            for key, *row in batch.itertuples(index=False):
+                bucket, whole, place = entries(*row)
+                found.append((bucket, whole, np.full(len(place), key, np.int64), place))
+                held += len(place)
+                if held > 500_000:
+                    yield blocks(found)
+                    found, held = [], 0
+            if held:
+                yield blocks(found)
+
+    def blocks(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        bucket, whole, key, place = [np.concatenate(c) for c in zip(*found)]
+        later, _, kind = compared(bucket, whole, key, place)
+        # What is known here asks no one, so it is spread: a very common string would fill one group.
+        state = np.where(later, LATER, np.where(kind >= CROWD, MIXED, ASKS))
+        part = np.where(state == ASKS, bucket & LOW, np.arange(len(key), dtype=np.uint64)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        columns = [np.where(state == ASKS, bucket >> np.uint64(32), 0)[order], np.where(state == ASKS, whole, 0)[order],
+                   key[order], place[order], state[order]]
+        return pd.DataFrame([(k, *(packed(c[bounds[k]:bounds[k + 1]]) for c in columns))
+                             for k in np.nonzero(np.diff(bounds))[0].tolist()],
+                            columns=["part", "bucket", "whole", "id", "place", "state"])
+
+    def answered(rows: pd.DataFrame) -> pd.DataFrame:
+        bucket, whole, key, place, state = [np.concatenate([unpacked(b, kind) for b in rows[c]]) for c, kind in (
+            ("bucket", np.uint64), ("whole", np.uint64), ("id", np.int64), ("place", np.int64), ("state", np.int64))]
+        asks = np.nonzero(state == ASKS)[0]
+        later, kinds, _ = compared(bucket[asks], whole[asks], key[asks], place[asks])
+        state[asks] = np.where(later, LATER, np.where(kinds > 1, MIXED, ASKS))
+        told = state != ASKS
+        return pd.DataFrame({"id": key[told], "place": place[told], "later": state[told] == LATER})
+
+    return texts.mapInPandas(asked, "part int, bucket binary, whole binary, id binary, place binary, state binary") \
+        .groupBy("part").applyInPandas(answered, "id long, place long, later boolean")
+
+
+def repeated_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
     """Places of runs with repeats, for each id: whole and mixed.
 
     All strings of a whole run also start earlier.  A mixed run is the first of its kind
     in a bucket of several kinds, so its strings have to be compared one by one.
     """
 
-    def all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            found, held = [], 0
-            for key, text in zip(part["id"], part["text"]):
-                data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                if len(data) >= length:
-                    bucket, whole, start, number = runs(data, length)
-                    found.append((np.full(len(bucket), key), bucket.view(np.int64), whole.view(np.int64),
-                                  start << 12 | number))
-                    held += len(bucket)
-                if held > 200_000:
-                    yield frame(found)
-                    found, held = [], 0
-            yield frame(found)
-
-    def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        key, bucket, whole, place = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
-        order = np.lexsort((place, key, whole, bucket))
-        key, bucket, whole, place = key[order], bucket[order], whole[order], place[order]
-        new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (whole[1:] != whole[:-1])))[:len(key)]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-        # Repeats found here need no bucket, so they are spread: a very common run would fill one.
-        known = (key != key[first]) | (place != place[first])
-        bucket = np.where(known, joined(key.view(np.uint64), place.view(np.uint64)).view(np.int64), bucket)
-        return pd.DataFrame({"id": key, "bucket": bucket, "whole": whole, "place": place, "known": known})
-
-    rows = texts.mapInPandas(all_runs, "id long, bucket long, whole long, place long, known boolean")
-    bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "whole")
-    rows = rows.withColumns({"low": F.min("whole").over(bucket), "high": F.max("whole").over(bucket)}) \
-        .withColumn("first", F.min(F.struct("id", "place")).over(same))
-    later = F.col("known") | (F.struct("id", "place") != F.col("first"))
-    return rows.where(later | (F.col("low") != F.col("high"))).groupBy("id").agg(
-        F.collect_set(F.when(later, F.col("place"))).alias("whole"),
-        F.collect_set(F.when(~later, F.col("place"))).alias("mixed"))
-
-
-def single_repeats(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """Positions (id, start) of the strings in mixed runs that also start earlier."""
+    def all_runs(text: str | None) -> tuple[np.ndarray, ...]:
+        data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+        if len(data) < length:
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        bucket, whole, start, number = runs(data, length)
+        return bucket, whole, start << 12 | number
 
-    def all_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            found, held = [], 0
-            for key, text, places in zip(part["id"], part["text"], part["mixed"]):
-                places = np.asarray(places, np.int64)
-                at = ragged(places >> 12, places & 4095)
-                grams = gram_ids(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
-                found.append((np.full(len(at), key), string_ids(grams, at, length).view(np.int64), at))
-                held += len(at)
-                if held > 200_000:
-                    yield frame(found)
-                    found, held = [], 0
-            if found:
-                yield frame(found)
+    return repeats(texts, all_runs, parts).groupBy("id").agg(
+        F.collect_set(F.when(F.col("later"), F.col("place"))).alias("whole"),
+        F.collect_set(F.when(~F.col("later"), F.col("place"))).alias("mixed"))
+
+
+def single_repeats(texts: DataFrame, marked: DataFrame, length: int, parts: int) -> DataFrame:
+    """Positions (id, start) of the strings in mixed runs that also start earlier."""
 
-    def frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("id", "string", "start"), (np.concatenate(c) for c in zip(*found)))))
+    def all_strings(text: str, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        places = np.asarray(places, np.int64)
+        at = ragged(places >> 12, places & 4095)
+        strings = string_ids(gram_ids(np.frombuffer(text.encode("utf-8", "replace"), np.uint8)), at, length)
+        return strings, strings, at
 
     mixed = marked.where(F.size("mixed") > 0).select("id", "mixed")
-    # Not stored: in one plan with the final join, all uses share one shuffle of the texts.
-    strings = texts.join(mixed, "id").select("id", "text", "mixed").mapInPandas(all_strings, "id long, string long, start int")
-    place = F.struct("id", "start")
-    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return strings.join(first, "string").where(place != F.col("first")).select("id", "start")
+    # Not stored: in one plan with the final join, both uses share one shuffle of the texts.
+    return repeats(texts.join(mixed, "id").select("id", "text", "mixed"), all_strings, parts) \
+        .where("later").select("id", F.col("place").alias("start"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, part_bytes: int = 16_000_000) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier is a smaller doc_id, or the same document before.  Strings are bytes of
@@ -166,14 +196,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     row doc_id, text, kept (binary), n_bytes, n_removed and n_spans, the number of
     separate removed stretches.  A null text counts as empty and a null doc_id as the
     smallest one.  Rows with one doc_id are one document: a repeated row isn't earlier
-    than itself.
+    than itself.  Strings are compared in groups, one for each ``part_bytes`` of text.
     """
     least = F.lit(-2**63)
     rows = docs.select(F.coalesce(F.col("doc_id"), least).cast("long").alias("id"), "text")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    parts = max(8, -(-size.bytes // part_bytes))
     # The texts are shuffled once, for both joins.
     spread = rows.repartition("id")
-    marked = stored(repeated_runs(rows, length))
-    singles = single_repeats(spread, marked, length).groupBy("id").agg(
+    marked = stored(repeated_runs(rows, length, parts))
+    singles = single_repeats(spread, marked, length, parts).groupBy("id").agg(
         F.collect_set("start").alias("singles"))
 
     @F.pandas_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")

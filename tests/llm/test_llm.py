@@ -121,6 +121,33 @@ def test_a_common_string_does_not_fill_one_bucket():
     assert np.unique(buckets, return_counts=True)[1].max() == 1
 
 
+def test_a_passage_with_many_surroundings_is_removed(spark):
+    pick = random.Random(5)
+    common, *ends = ["".join(pick.choices("abcdefgh", k=k)) for k in (110, *[60] * 500)]
+    texts = {k: ends[2 * k] + common + ends[2 * k + 1] for k in range(250)}
+    texts |= {k: texts[k - 250][20:] for k in range(250, 260)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (bytes(r.kept), r.n_removed) for r in substrings.remove_repeats(docs).collect()}
+    assert found == brute_repeats(texts, 100)
+
+
+def test_removing_repeats_takes_little_disk(spark):
+    pick = random.Random(11)
+    # Made-up texts, each with a passage of the one before.
+    texts = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=4000)) for _ in range(500)]
+    texts = [t + texts[k - 1][1000:1300] for k, t in enumerate(texts)]
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        files = blocks.getAllFiles()
+        return {files.apply(k).getPath(): files.apply(k).length() for k in range(files.size())}
+
+    docs, before = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), sizes()
+    assert substrings.remove_repeats(docs).where("n_removed > 0").count() == 499
+    written = sum(size for path, size in sizes().items() if path not in before)
+    assert 0 < written < 2.5 * sum(map(len, texts))
+
+
 def test_new_words_are_encoded_together():
     # Made-up words, none of which occurs twice.
     texts = [" ".join(f"{a}{b}{c}{d}," for c in "abcdefghij" for d in "klmnopqrst") for a in "abcdefghij" for b in "uvwxyzaeio"]
